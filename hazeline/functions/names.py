@@ -1,0 +1,13 @@
+"""Column names inside SQL expressions."""
+
+from collections.abc import Iterable
+
+
+def quote(name: str) -> str:
+    """``name`` as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_all(names: Iterable[str]) -> str:
+    """A comma-separated list of identifiers."""
+    return ", ".join(quote(name) for name in names)
