@@ -59,13 +59,14 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported JSON documents as one typed table. Broken lines are quarantined."""
-    lines = read_table(spark, data_dir, "collection_dump")
-    return documents.scan_documents(lines, "json_text", new_folder(spark, "broken-lines"))
+    scanned = documents.scan_documents(read_table(spark, data_dir, "collection_dump"))
+    new_collection(spark).quarantine.append(scanned.broken)
+    return scanned.documents
 
 
 def document_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the exported collection, as the union of its documents' keys, and which are numeric."""
-    return documents.profile_keys(read_table(spark, data_dir, "collection_dump"), "json_text")
+    return documents.profile_keys(read_table(spark, data_dir, "collection_dump"))
 
 
 def rows_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The storage queries in DuckDB SQL."""
 
 from hazeline.functions.csv_fields import MISSING_TOKENS
-from hazeline.queries.common_sql import ALL_NUMBERS, DECIMAL, LATE, NAN_AS_NULL, PLACED, each, interpolated
+from hazeline.queries.common_sql import ALL_NUMBERS, DECIMAL, LATE, NAN_AS_NULL, PLACED, TIMED, each, interpolated
 from hazeline.schema import NUMBERS, RECORD, SOURCE_NAMES
 
 # In Latin-1 every byte is the code point of its character.
@@ -111,3 +111,9 @@ REFRESH_AFTER_LATE_ROWS = f"""
 with {_WINNERS}
 select city, observed_at, bool_or(origin = 'late') over (partition by city) as refreshed, {ALL_NUMBERS}
 from ({interpolated("winners", "observed_at")})"""
+
+SORT_ENTITY_TIME = f"""
+with {TIMED}
+select reading_id, city, observed_at,
+    row_number() over (order by city nulls last, observed_at nulls last, reading_id) as row_no
+from timed"""

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("_metadata.file_path as file", "value as json_text")
 
 
-def scan_documents(lines: DataFrame, text: str, quarantine_folder: str) -> DataFrame:
+class ScannedDocuments(NamedTuple):
+    """The typed ``documents``, and the ``broken`` lines, which are no complete JSON objects."""
+
+    documents: DataFrame
+    broken: DataFrame
+
+
+def scan_documents(lines: DataFrame, text: str = "json_text") -> ScannedDocuments:
     """Turn each document into ``doc_id``, the record and ``other_keys``, beside the other columns of ``lines``.
 
-    A value of the wrong JSON type is null. Lines that are no complete objects go to the new ``quarantine_folder``.
+    A value of the wrong JSON type is null: the text ``"12.5"`` is no number.
     """
     keep = [quote(name) for name in lines.columns if name != text]
     known_keys = ", ".join(f"'{key}'" for key in (DOCUMENT_ID, *SOURCE_NAMES.values()))
@@ -62,16 +70,15 @@ def scan_documents(lines: DataFrame, text: str, quarantine_folder: str) -> DataF
             f"if(document is null, {quote(text)}, null) as {quote(text)}",
         )
     )
-    scanned.where("not _complete").select(*keep, text).write.parquet(quarantine_folder)
     documents = scanned.where("_complete").drop("_complete", text)
     loaded = documents.count()
     log.info("%d documents loaded", loaded)
     if not loaded:
         log.warning("the export holds no complete document")
-    return documents
+    return ScannedDocuments(documents, scanned.where("not _complete").select(*keep, text))
 
 
-def profile_keys(lines: DataFrame, text: str) -> DataFrame:
+def profile_keys(lines: DataFrame, text: str = "json_text") -> DataFrame:
     """Per key of any complete document: how often it is absent, null, a number or something else, and so its ``kind``."""
     # Each document is counted at its first entry, or at its one null row if it is empty, which saves a second parse.
     documents = lines.select(parse_document(text).alias("document"))
