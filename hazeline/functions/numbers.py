@@ -1,9 +1,11 @@
 """Numbers as people and spreadsheets write them, and what counts as a missing one."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote
 
 # An ASCII decimal with optional sign and exponent. Possessive, so long junk is refused in linear time.
 DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
@@ -14,14 +16,13 @@ def present(number: str) -> Column:
     return F.expr(f"if(isnan({quote(number)}), null, {quote(number)})")
 
 
-def typed_number(field: str) -> Column:
-    """The finite decimal typed into a text column, ignoring white space around it; null for anything else."""
-    text = quote(field)
-    number = f"try_cast({text} as double)"
-    return F.expr(rf"if({text} rlike r'\A\s*+{DECIMAL}\s*+\z' and abs({number}) < double('inf'), {number}, null)")
+def typed_numbers(texts: Column) -> Column:
+    """For an array of texts, the finite decimal in each, ignoring white space around it; null for anything else."""
+    decimal = rf"\A\s*+{DECIMAL}\s*+\z"
+    numbers = F.transform(texts, lambda text: F.when(text.rlike(decimal), text.try_cast("double")))
+    return F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))
 
 
-def left_blank(field: str) -> Column:
-    """Whether a text column is null, empty or ``nan`` in any case. White space alone is not blank."""
-    text = quote(field)
-    return F.expr(rf"{text} is null or {text} = '' or {text} rlike r'(?i)\A\s*+[+-]?nan\s*+\z'")
+def left_blank(text: Column) -> Column:
+    """Whether a text is null, empty or ``nan`` in any case. White space alone is not blank."""
+    return text.isNull() | text.rlike(r"\A(?:\s*+[+-]?(?i:nan)\s*+)?\z")

@@ -1,4 +1,4 @@
-"""Column names inside SQL expressions."""
+"""Column names and fitted numbers inside SQL expressions."""
 
 from collections.abc import Iterable
 
@@ -11,3 +11,8 @@ def quote(name: str) -> str:
 def quote_all(names: Iterable[str]) -> str:
     """A comma-separated list of identifiers."""
     return ", ".join(quote(name) for name in names)
+
+
+def literal(value: float | None) -> str:
+    """A double that keeps every bit of ``value``. Written plainly, SQL would read it as a decimal."""
+    return "double(null)" if value is None else f"double('{value}')"

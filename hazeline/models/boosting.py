@@ -8,8 +8,8 @@ booster takes 20, by separating the two halves of fitting a tree, as stochastic
 * Leaf values are fitted on all rows. Every block tallies its rows for the group proposed in the pass before. The
   tallies are added up by a tree of shuffles, and give exactly the leaves that one pass per tree would.
 
-Rows stay on the executors, binned to one byte per value, in reliable checkpoints. Only finished trees are collected.
-Several models, such as those of a grid search, can share the same passes.
+Rows stay on the executors, binned to one byte per value, in reliable checkpoints. Only trees and tallies, whose
+size does not grow with the data, are collected. Several models, such as those of a grid search, can share the same passes.
 """
 
 import math
@@ -25,20 +25,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import settings
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote
 from hazeline.models.boosting_steps import BINS, Tally, add_tallies, fit_leaves, propose_splits, tally_rows
 from hazeline.models.symmetric_trees import MOST_LEAVES, SymmetricTrees
 from hazeline.models.tree_arrays import MAX_DEPTH, TreeArrays, as_matrix, summed_outputs
-from hazeline.operators.columns import as_doubles, nan_to_null
+from hazeline.operators.columns import aggregate, as_doubles, nan_to_null
 from hazeline.workspace import materialize
 
+_SAMPLED_ROWS_PER_BIN = 100
 _PROPOSERS = 4
 _TALLIES_PER_MERGE = 16
 _PARTITION_BYTES = 256 * 1024 * 1024
-_LEAST_PARTITION_ROWS = 100
+_LEAST_PROPOSER_ROWS = 100
+_LEAST_ROWS_WORTH_A_CORE = 16_000
 
-# Tasks subtract the newest trees from the stored residuals on the fly. After this many, the residuals are stored anew.
-_TREES_PER_CHECKPOINT = 128
+# Tasks subtract the newest trees from the stored residuals on the fly. The residuals are stored anew once there are
+# enough such trees, and enough work in them (trees times rows of a shard), to outweigh writing a checkpoint.
+_TREES_PER_CHECKPOINT = 64
+_WORK_PER_CHECKPOINT = 5_000_000
 
 _BLOCKS = "shard int, block int, size int, bins binary, residuals binary"
 _REPORTS = "model int, shard int, payload binary"
@@ -72,6 +76,7 @@ class _Layout(NamedTuple):
 
     shards: int
     blocks: int
+    trees_per_checkpoint: int
 
 
 class _Order(NamedTuple):
@@ -99,6 +104,15 @@ class _Progress:
     def missing_trees(self) -> int:
         return self.target.tree_count - sum(len(group.leaves) for group in self.stored + self.unstored)
 
+    @property
+    def unstored_trees(self) -> int:
+        return sum(len(group.leaves) for group in self.unstored)
+
+    def advance(self, leaves: np.ndarray, proposed: np.ndarray) -> None:
+        if len(leaves):
+            self.unstored.append(TreeArrays(*self.proposed, leaves))
+        self.proposed = proposed
+
     def next_order(self) -> _Order:
         to_propose = min(self.group_size, self.missing_trees - self.proposed.shape[1])
         return _Order(self.model, self.target.learning_rate, list(self.unstored), self.proposed, to_propose)
@@ -109,8 +123,11 @@ def fit_together(
 ) -> list[SymmetricTrees]:
     """Fit several models on the same rows, sharing the binning and every pass over the data."""
     labelled = nan_to_null(as_doubles(rows, [*features, label])).dropna(subset=[label])
-    row_count, mean_label, borders = _describe(labelled, features, label)
-    layout = _choose_layout(labelled, row_count, row_bytes=len(features) + 8 * len(targets))
+    row_count, mean_label = labelled.agg(F.count("*"), F.avg(label)).first()
+    if not row_count:
+        raise ValueError("there are no labelled rows to fit")
+    borders = _bin_borders(labelled, features, row_count, seed)
+    layout = _choose_layout(labelled, row_count, len(features), len(targets))
     models = [
         _Progress(model, target, _group_size(target, len(targets)), np.zeros((2, 0, target.tree_depth), int))
         for model, target in enumerate(targets)
@@ -120,40 +137,36 @@ def fit_together(
     try:
         pass_no = 0
         while unfinished := [progress for progress in models if progress.missing_trees]:
-            if any(len(progress.unstored) * progress.group_size >= _TREES_PER_CHECKPOINT for progress in unfinished):
+            if any(progress.unstored_trees >= layout.trees_per_checkpoint for progress in unfinished):
                 blocks = _store_residuals(blocks, unfinished)
             orders = [progress.next_order() for progress in unfinished]
-            for model, _, payload in _run_pass(blocks, orders, layout, seed, pass_no).collect():
-                leaves, proposed = pickle.loads(payload)
-                progress = models[model]
-                if len(leaves):
-                    progress.unstored.append(TreeArrays(*progress.proposed, leaves))
-                progress.proposed = proposed
+            for model, outcome in _run_pass(blocks, orders, layout, seed, pass_no).items():
+                models[model].advance(*outcome)
             pass_no += 1
     finally:
         blocks.unpersist()
     return [_finished(progress.stored + progress.unstored, features, borders, mean_label) for progress in models]
 
 
-def _describe(labelled: DataFrame, features: Sequence[str], label: str) -> tuple[int, float, np.ndarray]:
-    """The row count, the mean label, and each feature's bin borders. The first border sets missing values apart."""
-    shares = ", ".join(f"{step / (BINS - 1)}d" for step in range(1, BINS - 1))
-    row_count, mean_label, *quantiles = labelled.selectExpr(
-        "count(*)",
-        f"avg({quote(label)})",
-        *[f"approx_percentile({quote(name)}, array({shares}), {4 * BINS})" for name in features],
-    ).first()
-    if not row_count:
-        raise ValueError("there are no labelled rows to fit")
-    return row_count, mean_label, np.array([[-np.inf, *(inner or [np.inf] * (BINS - 2)), np.inf] for inner in quantiles])
+def _bin_borders(labelled: DataFrame, features: Sequence[str], row_count: int, seed: int) -> np.ndarray:
+    """Each feature's candidate borders: quantiles of a sample, after a first border that sets missing values apart."""
+    shares = f"from_json('{[step / (BINS - 1) for step in range(1, BINS - 1)]}', 'array<double>')"
+    sample = labelled.sample(fraction=min(1.0, _SAMPLED_ROWS_PER_BIN * BINS / row_count), seed=seed)
+    sketches = aggregate(sample, [], {name: f"approx_percentile({quote(name)}, {shares}, 1000)" for name in features})
+    return np.array([[-np.inf, *(quantiles or [np.inf] * (BINS - 2)), np.inf] for quantiles in sketches.first()])
 
 
-def _choose_layout(rows: DataFrame, row_count: int, row_bytes: int) -> _Layout:
-    """Use every core that can be given enough rows, and more partitions still if they would grow too large."""
+def _choose_layout(rows: DataFrame, row_count: int, features: int, models: int) -> _Layout:
+    """A shard for every proposer and every core that can be given enough rows, and more if they would grow too large."""
     spark = rows.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _LEAST_PARTITION_ROWS)
-    shards = max(busy_cores, math.ceil(row_count * row_bytes / _PARTITION_BYTES))
-    return _Layout(shards, math.ceil(row_count / shards / settings.BLOCK_ROWS.of(spark)))
+    shards = max(
+        min(_PROPOSERS, row_count // _LEAST_PROPOSER_ROWS),
+        min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_WORTH_A_CORE),
+        math.ceil(row_count * (features + 8 * models) / _PARTITION_BYTES),
+    )
+    shard_rows = math.ceil(row_count / shards)
+    trees_per_checkpoint = max(_TREES_PER_CHECKPOINT, _WORK_PER_CHECKPOINT // (max(shard_rows, _LEAST_ROWS_WORTH_A_CORE) * models))
+    return _Layout(shards, math.ceil(shard_rows / settings.BLOCK_ROWS.of(spark)), trees_per_checkpoint)
 
 
 def _group_size(target: Boosting, model_count: int) -> int:
@@ -225,8 +238,10 @@ def _store_residuals(blocks: DataFrame, models: Sequence[_Progress]) -> DataFram
     return updated
 
 
-def _run_pass(blocks: DataFrame, orders: Sequence[_Order], layout: _Layout, seed: int, pass_no: int) -> DataFrame:
-    """One row per model, whose payload holds the leaves of the tallied trees and the splits of the next ones."""
+def _run_pass(
+    blocks: DataFrame, orders: Sequence[_Order], layout: _Layout, seed: int, pass_no: int
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each model, the leaves of the tallied trees and the splits of the next ones."""
     learning_rates = {order.model: order.learning_rate for order in orders}
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +271,12 @@ def _run_pass(blocks: DataFrame, orders: Sequence[_Order], layout: _Layout, seed
     while per_model > _TALLIES_PER_MERGE:
         per_model = math.ceil(per_model / _TALLIES_PER_MERGE)
         reports = reports.withColumn("shard", F.col("shard") % per_model).groupBy("model", "shard").applyInArrow(merge, _REPORTS)
-    return reports.groupBy("model").applyInArrow(conclude, _REPORTS)
+    if len(orders) > 1:
+        outcomes = reports.groupBy("model").applyInArrow(conclude, _REPORTS).collect()
+        return {model: pickle.loads(payload) for model, _, payload in outcomes}
+    # The last few tallies of a single model are not worth another shuffle.
+    tallies, splits = _opened(reports.toArrow())
+    return {orders[0].model: (fit_leaves(tallies, orders[0].learning_rate), splits)}
 
 
 def _share_of_proposals(

@@ -15,6 +15,10 @@ LEAF_PENALTY = 3.0
 # A tree tries every eighth border, from a random offset. Successive trees cover the rest at an eighth of the cost.
 _BORDER_STRIDE = 8
 
+# Searching for splits costs several times more per row than tallying, and the whole pass waits for it.
+_STRETCHES_PER_BLOCK = 4
+_LEAST_STRETCH_ROWS = 4_000
+
 
 class Tally(NamedTuple):
     """What some rows say about a group of trees. Its size is bounded by the trees, and tallies add up.
@@ -75,11 +79,14 @@ def propose_splits(
     proposers: int,
     random: np.random.Generator,
 ) -> np.ndarray:
-    """The splits of ``count`` further trees, grown greedily on one block.
+    """The splits of ``count`` further trees, grown greedily on a random stretch of one block.
 
     The block anticipates what it cannot know yet: the leaves of the ``tallied`` trees, and the progress that the other
     ``proposers`` make between two of its own trees.
     """
+    size = max(len(residuals) // _STRETCHES_PER_BLOCK, min(len(residuals), _LEAST_STRETCH_ROWS))
+    start = random.integers(len(residuals) - size + 1)
+    bins, residuals = bins[:, start : start + size], residuals[start : start + size]
     for leaf in leaf_numbers(bins, *tallied):
         residuals = _after_step(residuals, leaf, learning_rate)
     depth = tallied.shape[2]

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote
 from hazeline.models.tree_arrays import MAX_DEPTH, TreeArrays, as_matrix, leaf_numbers, summed_outputs, tree_outputs
 from hazeline.operators.columns import aggregate, as_doubles
 from hazeline.operators.joins import join_on

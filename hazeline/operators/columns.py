@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote
 from hazeline.functions.numbers import present
 
 _KINDS = {

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import literal, quote
 from hazeline.functions.numbers import present
 from hazeline.operators.columns import aggregate, columns_of_kind, nan_to_null, with_expressions
 from hazeline.operators.joins import join_on, measured
@@ -38,7 +38,7 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         scaled = {
-            name: f"({quote(name)} - double('{mean}')) / double('{self.deviations[name]}')"
+            name: f"({quote(name)} - {literal(mean)}) / {literal(self.deviations[name])}"
             for name, mean in self.means.items()
         }
         return with_expressions(rows, scaled)

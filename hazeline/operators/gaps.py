@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote, quote_all
 from hazeline.functions.times import month_start
 from hazeline.operators.columns import aggregate, one_row_per_column, with_expressions
 from hazeline.operators.interpolation import with_anchors
@@ -11,6 +11,7 @@ from hazeline.operators.joins import lookup
 from hazeline.operators.medians import middle_values
 from hazeline.operators.ordered import with_neighbours
 from hazeline.operators.panel import Panel
+from hazeline.session import small_table
 
 
 def gap_runs(rows: DataFrame, panel: Panel) -> DataFrame:
@@ -72,30 +73,29 @@ def backtest_fills(rows: DataFrame, panel: Panel) -> DataFrame:
     out moves the middle by at most one rank, so each month's three middle values answer for all its rows.
     """
     placed = panel.select(rows).where(panel.placed).withColumn("_month", month_start(F.col(panel.time)))
-    month_keys = [panel.entity, "_month"]
-    months = {name: f"{alias}_month" for name, alias in panel.aliases.items()}
-    middles = middle_values(placed, month_keys, panel.values).withColumnsRenamed(months)
+    month_keys, values = [panel.entity, "_month"], f"array({quote_all(panel.values)})"
     anchored, anchors = with_anchors(placed, panel)
+    on_line = ", ".join(
+        f"if({quote(name)} + {around.v0} + {around.v1} is null, null, {around.estimate()})"
+        for name, around in anchors.items()
+    )
+    estimated = anchored.selectExpr(*map(quote, month_keys), f"{values} as value", f"array({on_line}) as on_line")
+    months = middle_values(placed, month_keys, panel.values).selectExpr(*map(quote, month_keys), f"{values} as month")
+    names = F.lit(list(panel.values)).alias("column_name")
+    arrays = lookup(estimated, months, month_keys).select(names, "value", "on_line", "month")
+    cases = arrays.select(F.inline(F.arrays_zip(*arrays.columns)))
 
-    errors = {}
-    for name, around in anchors.items():
-        value, month = quote(name), months[name]
-        lower = f"if({value} > {month}.below, {month}.below, {month}.middle)"
-        upper = f"if({value} > {month}.middle, {month}.middle, {month}.above)"
-        is_case = f"{value} is not null and {around.v0} is not null and {around.v1} is not null and {month}.count > 1"
-        errors[name] = f"""struct(
-            {is_case} as _is_case,
-            {around.estimate()} - {value} as _interpolation,
-            if({month}.count % 2 = 0, {lower}, ({lower} + {upper}) / 2) - {value} as _median)"""
-    cells = one_row_per_column(with_expressions(lookup(anchored, middles, month_keys), errors), [], panel.values)
-    scores = aggregate(
-        cells.where("_is_case"),
-        ["column_name"],
-        {
-            "case_count": "count(*)",
-            "interpolation_rmse": "sqrt(avg(_interpolation * _interpolation))",
-            "month_median_rmse": "sqrt(avg(_median * _median))",
-        },
+    lower = "if(value > month.below, month.below, month.middle)"
+    upper = "if(value > month.middle, month.middle, month.above)"
+    errors = cases.where("on_line is not null and month.count > 1").selectExpr(
+        "column_name",
+        "on_line - value as by_line",
+        f"if(month.count % 2 = 0, {lower}, ({lower} + {upper}) / 2) - value as by_median",
     )
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(list(panel.values))).alias("column_name"))
-    return every_column.join(scores, "column_name", "left").fillna(0, "case_count")
+    scores = {
+        "case_count": "count(*)",
+        "interpolation_rmse": "sqrt(avg(by_line * by_line))",
+        "month_median_rmse": "sqrt(avg(by_median * by_median))",
+    }
+    every_column = small_table(rows.sparkSession, [(name,) for name in panel.values], "column_name string")
+    return every_column.join(aggregate(errors, ["column_name"], scores), "column_name", "left").fillna(0, "case_count")

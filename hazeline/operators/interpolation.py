@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote
 from hazeline.functions.times import epoch_seconds
 from hazeline.operators.columns import nan_to_null, with_expressions
 from hazeline.operators.ordered import with_neighbours
@@ -23,12 +23,10 @@ class Anchors(NamedTuple):
     def estimate(self) -> str:
         """SQL for the value on the line between the anchors, or that of the only anchor."""
         t0, v0, t1, v1 = self
-        return f"""case
-            when {v0} is null then {v1}
-            when {v1} is null or _seconds = {t0} then {v0}
-            when _seconds = {t1} then {v1}
-            else {v0} + ({v1} - {v0}) * (_seconds - {t0}) / ({t1} - {t0})
-        end"""
+        line = f"{v0} + ({v1} - {v0}) * (_t - {t0}) / ({t1} - {t0})"
+        between = f"case when _t = {t0} then {v0} when _t = {t1} then {v1} else {line} end"
+        # The lambda makes Spark compile a small method per column, not one for all that is too long for the JVM's JIT.
+        return f"coalesce(transform(array(_seconds), _t -> {between})[0], {v0}, {v1})"
 
 
 def with_anchors(rows: DataFrame, panel: Panel) -> tuple[DataFrame, dict[str, Anchors]]:
@@ -51,7 +49,7 @@ def interpolate(rows: DataFrame, panel: Panel) -> DataFrame:
     """
     anchored, anchors = with_anchors(rows, panel)
     fills = {
-        name: f"coalesce({quote(name)}, if({panel.placed}, {around.estimate()}, null))"
+        name: f"if({quote(name)} is null and {panel.placed}, {around.estimate()}, {quote(name)})"
         for name, around in anchors.items()
     }
     return with_expressions(anchored, fills).selectExpr(*map(quote, rows.columns))

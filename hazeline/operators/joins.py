@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import settings
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote
 from hazeline.operators.columns import columns_of_kind
 from hazeline.workspace import materialize
 
@@ -14,9 +14,8 @@ _SLOT_BYTES = 8
 _MOST_LISTED_VALUES = 1_000
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """Compute a lookup table once, and mark it for broadcast only if its measured size allows."""
-    table = materialize(table)
+def sized(table: DataFrame) -> DataFrame:
+    """Mark a table that is cheap to read for broadcast if its measured size allows, and for a shuffle if not."""
     row_bytes = [str(_SLOT_BYTES * (len(table.columns) + 1))] + [
         f"coalesce(octet_length(cast({quote(name)} as string)), 0)" for name in columns_of_kind(table, "non_numeric")
     ]
@@ -24,17 +23,24 @@ def measured(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if size <= settings.BROADCAST_BYTES.of(table.sparkSession) else "merge")
 
 
-def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equal keys, null being equal to null. Without keys, ``table`` has one row, which every row gets.
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a lookup table once, and mark it as ``sized`` does.
 
-    Null-safe keys also give each side a shuffle of its own, even if ``table`` was just grouped by these keys.
-    Adaptive execution needs that to split a hot key's partition over many tasks.
+    A large one is then shuffled anew by its join, which adaptive execution needs in order to split the other side's
+    hot keys over many tasks. It would not split them against a table that had just been grouped by the same keys.
     """
+    return sized(materialize(table))
+
+
+def join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on equal keys, null being equal to null. Without keys, ``table`` has one row, which every row gets."""
     if not keys:
         only_row = table.select(F.struct("*")).scalar()
         return rows.withColumn("_only_row", only_row).select("*", "_only_row.*").drop("_only_row")
     aliases = {key: f"_join_key{position}" for position, key in enumerate(keys)}
-    condition = " and ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
+    condition = " and ".join(
+        f"{quote(key)} {'<=>' if rows.schema[key].nullable else '='} {alias}" for key, alias in aliases.items()
+    )
     return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 

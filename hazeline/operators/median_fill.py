@@ -6,22 +6,18 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from hazeline.functions.names import quote, quote_all
+from hazeline.functions.sql_text import literal, quote, quote_all
 from hazeline.functions.times import calendar_parts
 from hazeline.operators.columns import nan_to_null, with_expressions
 from hazeline.operators.joins import lookup
-from hazeline.operators.medians import column_medians, divide_by_group_size, estimated_medians, middle_of_large_groups
+from hazeline.operators.medians import ESTIMATE_RANK_ERROR, column_medians, counted_middles, divide_by_group_size
 from hazeline.operators.panel import Panel
-from hazeline.workspace import materialize
+from hazeline.workspace import stored
 
 
 def fill_with_values(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
     """Replace null and NaN in each named column by a fixed number. It keeps no state, so it also suits streams."""
-    fills = {
-        name: f"coalesce(nanvl(double({quote(name)}), null), double('{value}'))"
-        for name, value in values.items()
-        if value is not None
-    }
+    fills = {name: f"coalesce(nanvl({quote(name)}, null), {literal(value)})" for name, value in values.items()}
     return with_expressions(rows, fills)
 
 
@@ -30,22 +26,27 @@ def fill_with_table_medians(rows: DataFrame, columns: Sequence[str]) -> DataFram
     return fill_with_values(nan_to_null(rows), column_medians(rows, columns))
 
 
-def fill_with_group_medians(rows: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]]) -> DataFrame:
-    """Fill gaps with exact group medians, level by level, each level counting the fills of those before it.
+def fill_with_group_medians(
+    rows: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]], rank_error: float = 0.0
+) -> DataFrame:
+    """Fill gaps with group medians, level by level, each level counting the fills of those before it.
 
     ``levels`` lists the group keys from the narrowest groups to the widest, each a subset of the one before. A row
     with a null key is in no group of that level. Where the widest group is small, all levels share one shuffle.
+    Medians are exact unless a ``rank_error`` is allowed.
     """
     if not levels or not all(levels) or any(not set(wide) <= set(narrow) for narrow, wide in pairwise(levels)):
         raise ValueError("levels must be non-empty lists of keys, each a subset of the one before")
     rows = nan_to_null(rows)
     *narrower, widest = levels
-    groups = divide_by_group_size(rows.where(_in_group(widest)), widest)
-    parts = [rows.where(f"not {_in_group(widest)}"), _fill_small_groups(groups.small, columns, levels)]
-    if groups.large is not None:
-        large = materialize(fill_with_group_medians(groups.large, columns, narrower)) if narrower else groups.large
-        middles = middle_of_large_groups(large, widest, columns, groups.largest_group)
-        parts.append(_fill_from_summaries(large, columns, widest, middles))
+    small, large = divide_by_group_size(rows.where(_in_group(widest)), widest)
+    parts = [rows.where(f"not {_in_group(widest)}")]
+    if small is not None:
+        parts.append(_fill_small_groups(small, columns, levels))
+    if large is not None:
+        if narrower:
+            large = stored(fill_with_group_medians(large, columns, narrower, rank_error))
+        parts.append(_fill_large_groups(large, columns, widest, rank_error))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -54,15 +55,15 @@ def fill_with_median_cascade(rows: DataFrame, panel: Panel) -> DataFrame:
     parts = {f"_{name}": part for name, part in calendar_parts(panel.time).items()}
     by_month = [panel.entity, *parts]
     filled = fill_with_group_medians(rows.withColumns(parts), panel.values, [by_month, by_month[:2], by_month[:1]])
-    return fill_with_table_medians(materialize(filled.drop(*parts)), panel.values)
+    return fill_with_table_medians(stored(filled.drop(*parts)), panel.values)
 
 
-def fill_with_estimated_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Fill gaps with the group's sketched median or, failing that, the table's. Fills never enter a median."""
-    overall = estimated_medians(rows, [], columns).first()
-    by_group = estimated_medians(rows.where(_in_group(keys)), keys, columns)
-    filled = _fill_from_summaries(nan_to_null(rows), columns, keys, by_group)
-    return fill_with_values(filled, {name: overall[name]["median"] for name in columns})
+def fill_with_estimated_medians(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], rank_error: float = ESTIMATE_RANK_ERROR
+) -> DataFrame:
+    """Fill gaps with the group's estimated median or, failing that, the table's. Fills never enter a median."""
+    by_group = fill_with_group_medians(rows, columns, [keys], rank_error)
+    return fill_with_values(by_group, column_medians(rows, columns, rank_error))
 
 
 def _in_group(keys: Sequence[str]) -> str:
@@ -79,8 +80,10 @@ def _fill_small_groups(rows: DataFrame, columns: Sequence[str], levels: Sequence
     return rows
 
 
-def _fill_from_summaries(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], summaries: DataFrame) -> DataFrame:
+def _fill_large_groups(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], rank_error: float) -> DataFrame:
     aliases = {name: f"_median{position}" for position, name in enumerate(columns)}
-    medians = summaries.selectExpr(*map(quote, keys), *[f"{quote(name)}.median as {aliases[name]}" for name in columns])
+    medians = counted_middles(rows, keys, columns, rank_error).selectExpr(
+        *map(quote, keys), *[f"{quote(name)}.median as {alias}" for name, alias in aliases.items()]
+    )
     fills = {name: f"coalesce({quote(name)}, {alias})" for name, alias in aliases.items()}
     return with_expressions(lookup(rows, medians, keys), fills).drop(*aliases.values())

@@ -1,105 +1,123 @@
-"""Exact and estimated medians of groups of any size.
+"""Medians of groups of any size.
 
-Spark's own ``median`` keeps every distinct value of a group in one task's memory. That is used only for groups known
-to be small. For a large group, quantile sketches first narrow down a bracket around the middle; a last pass counts
-the values outside the bracket and sorts the few inside. The sketches decide only how much is sorted, so the median
-is still exact.
+Spark's own ``median`` keeps every distinct value of a group in one task's memory, so sorting is used here only for
+groups known to be small. A large group is counted into a histogram instead, which each task does for its own rows.
+The counts show which buckets hold the middle ranks, and the next pass divides only those. A bucket is settled once
+it holds a single value, however often. That takes two passes for ordinary data and at most four for any.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline import settings
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote, quote_all
 from hazeline.operators.columns import aggregate, nan_to_null, with_expressions
-from hazeline.operators.joins import join_on, lookup, measured
+from hazeline.operators.joins import join_on, measured, sized
+from hazeline.workspace import materialize
 
-# The sketches behind all estimates are off by at most one rank in this many.
-SKETCH_ACCURACY = 10_000
+# The share of a group's ranks by which an estimated median may be off.
+ESTIMATE_RANK_ERROR = 0.001
 
-# A narrowing pass lays this many quantile steps over a bracket and keeps five of them at most.
-_STEPS = 2_000
-_NARROWING = _STEPS // 5
+# The first histogram is logarithmic, 1,024 buckets per doubling, so it needs no range and outliers do not blunt it.
+_FIRST_BUCKET = "floor(signum(_value) * 1024 * (log2(abs(_value)) + 1100))"
+
+# Such a bucket holds fewer than 2^44 distinct doubles, which three further divisions by this many tell apart.
+_DIVISIONS = 2**16
 
 
 class GroupsBySize(NamedTuple):
-    """A table's rows, divided by whether their group can be sorted in one task."""
+    """A table's rows, divided by whether their group can be sorted in one task. A side without groups is None."""
 
-    small: DataFrame
+    small: DataFrame | None
     large: DataFrame | None
-    largest_group: int
 
 
 def divide_by_group_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
     """Count the groups and set the rows of the large ones apart."""
     limit = settings.MEDIAN_ROWS.of(rows.sparkSession)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest = sizes.agg(F.max("_size")).first()[0] or 0
+    sizes = aggregate(rows, keys, {"_size": "count(*)"})
+    smallest, largest = sizes.selectExpr("coalesce(min(_size), 0)", "coalesce(max(_size), 0)").first()
     if largest <= limit:
-        return GroupsBySize(rows, None, largest)
-    if not keys:
-        return GroupsBySize(rows.limit(0), rows, largest)
+        return GroupsBySize(rows, None)
+    if smallest > limit:
+        return GroupsBySize(None, rows)
     large_keys = measured(sizes.where(F.col("_size") > limit).select(*keys))
-    return GroupsBySize(join_on(rows, large_keys, keys, "anti"), join_on(rows, large_keys, keys, "semi"), largest)
+    return GroupsBySize(join_on(rows, large_keys, keys, "anti"), join_on(rows, large_keys, keys, "semi"))
 
 
 def middle_values(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], also: Mapping[str, str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    also: Mapping[str, str] | None = None,
+    rank_error: float = 0.0,
 ) -> DataFrame:
     """One row per group, with a struct for each column that describes the middle of its non-missing values.
 
     ``count`` is their number n. ``below``, ``middle`` and ``above`` are the values of rank n div 2 and the next two
-    ranks, counted from 1 and null where there is no such rank. ``median`` is the exact median. ``also`` names SQL
-    aggregates to compute in the same pass.
+    ranks, counted from 1 and null where there is no such rank. ``median`` is the median. All are exact, unless
+    ``rank_error`` lets them be off by that share of n, which usually saves the second pass over large groups.
+    ``also`` names further SQL aggregates to return.
     """
-    groups = divide_by_group_size(nan_to_null(rows), keys)
-    if groups.large is None:
-        return _middle_of_small_groups(groups.small, keys, columns, also or {})
-    large = middle_of_large_groups(groups.large, keys, columns, groups.largest_group, also)
-    return large.unionByName(_middle_of_small_groups(groups.small, keys, columns, also or {})) if keys else large
+    small, large = divide_by_group_size(nan_to_null(rows), keys)
+    if large is None:
+        return _sorted_middles(small, keys, columns, also or {})
+    counted = counted_middles(large, keys, columns, rank_error)
+    if also:
+        counted = join_on(aggregate(large, keys, also), counted, keys)
+    return counted if small is None else counted.unionByName(_sorted_middles(small, keys, columns, also or {}))
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column over the whole table; None for a column without values."""
+def column_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> dict[str, float | None]:
+    """The median of each column over the whole table; None for a column without values."""
     if not columns:
         return {}
-    middles = middle_values(rows, [], columns).first()
-    return {name: middles[name]["median"] for name in columns}
+    middles = middle_values(rows, [], columns, rank_error=rank_error)
+    return dict(zip(columns, middles.selectExpr(*[f"{quote(name)}.median" for name in columns]).first()))
 
 
-def estimated_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group, with a struct for each column: the exact ``count`` and a sketched ``median``, in one pass."""
-    estimate = "struct(count({0}) as count, approx_percentile(double({0}), 0.5, {1}) as median)"
-    return aggregate(nan_to_null(rows), keys, {name: estimate.format(quote(name), SKETCH_ACCURACY) for name in columns})
+def counted_middles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+    """``middle_values`` of NaN-free rows by histograms, in memory that does not grow with the groups."""
+    series = [*keys, "_column"]
+    values = f"posexplode(cast(array({quote_all(columns)}) as array<double>)) as (_column, _value)"
+    cells = rows.selectExpr(*map(quote, keys), values)
 
+    first = _histogram(cells, series, _FIRST_BUCKET)
+    counted = first.withColumns({"_count": F.sum("_size").over(Window.partitionBy(*series)), "_before": F.lit(0)})
+    buckets = materialize(_around_the_middle(counted, series))
 
-def middle_of_large_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    largest_group: int,
-    also: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """``middle_values`` for NaN-free rows in groups of up to ``largest_group`` rows, in bounded memory."""
-    limit = settings.MEDIAN_ROWS.of(rows.sparkSession)
-    brackets = [_Bracket(name, f"_bracket{position}") for position, name in enumerate(columns)]
-    bracketed = with_expressions(rows, {bracket.name: _Bracket.UNBOUNDED for bracket in brackets})
-    for _ in range(math.ceil(math.log(largest_group / limit, _NARROWING))):
-        sketches = aggregate(bracketed, keys, {bracket.name: bracket.sketched() for bracket in brackets})
-        narrower = with_expressions(sketches, {bracket.name: bracket.narrowed() for bracket in brackets})
-        bracketed = lookup(rows, narrower, keys)
-    tallies = aggregate(bracketed, keys, {bracket.name: bracket.listed() for bracket in brackets} | dict(also or {}))
-    middles = with_expressions(tallies, {bracket.column: bracket.middle() for bracket in brackets})
-    return middles.drop(*[bracket.name for bracket in brackets])
-
-
-def _middle_of_small_groups(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], also: Mapping[str, str]
-) -> DataFrame:
+    is_open = f"_low < _high and _size > _count * {rank_error}d"
+    finer_bucket = f"if(_size <= {_DIVISIONS}, _value, rint((_value - _low) / (_high - _low) * {_DIVISIONS}))"
+    while not buckets.where(is_open).isEmpty():
+        inside = join_on(cells, sized(buckets.where(is_open)), series, "inner").where("_value between _low and _high")
+        finer = _around_the_middle(_histogram(inside, [*series, "_count", "_before"], finer_bucket), series)
+        buckets = materialize(finer.unionByName(buckets.where(f"({is_open}) is not true")))
+
+    # Up to three buckets are left of each column: their first rank is one past ``_before``.
+    at_ranks = [f"max(if({rank} - _before between 1 and _size, _low, null))" for rank in _middle_ranks("_count")]
+    middles = aggregate(buckets, series, {"_middle": _middle("max(_count)", at_ranks)})
+    by_column = {name: f"any_value(_middle) filter (where _column = {position})" for position, name in enumerate(columns)}
+    return aggregate(middles, keys, by_column)
+
+
+def _histogram(cells: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    summary = {"_size": "count(_value)", "_low": "min(_value)", "_high": "max(_value)"}
+    return aggregate(cells.withColumn("_bucket", F.expr(bucket)), [*keys, "_bucket"], summary).drop("_bucket")
+
+
+def _around_the_middle(buckets: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Keep the buckets with a middle rank. ``_before`` comes in as the values below the divided range, and goes out
+    as the values below the bucket."""
+    in_order = Window.partitionBy(*series, "_before").orderBy("_low")
+    placed = buckets.withColumn("_before", F.col("_before") + F.sum("_size").over(in_order) - F.col("_size"))
+    first, _, last = _middle_ranks("_count")
+    return placed.where(f"_before < {last} and _before + _size >= {first}")
+
+
+def _sorted_middles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], also: Mapping[str, str]) -> DataFrame:
     lists = {name: f"sort_array(collect_list(double({quote(name)})))" for name in columns}
     middles = {}
     for name in columns:
@@ -116,60 +134,3 @@ def _middle(count: str, values: Sequence[str]) -> str:
     below, middle, above = values
     median = f"if({count} % 2 = 1, {middle}, {below} / 2 + {middle} / 2)"
     return f"struct({count} as count, {below} as below, {middle} as middle, {above} as above, {median} as median)"
-
-
-class _Bracket(NamedTuple):
-    """SQL for the range, ``low`` to ``high``, that holds the middle ranks of one column in each group.
-
-    Values equal to either end are only counted, so a value repeated a billion times costs no memory.
-    """
-
-    column: str
-    name: str
-
-    UNBOUNDED = "struct(double('-inf') as low, double('inf') as high)"
-
-    def _tally(self, of_inside: str) -> str:
-        value, low, high = f"double({quote(self.column)})", f"{self.name}.low", f"{self.name}.high"
-        inside = f"if({value} > {low} and {value} < {high}, {value}, null)"
-        return f"""struct(
-            first({low}) as low, first({high}) as high, count({value}) as count,
-            count_if({value} < {low}) as under_low, count_if({value} <= {low}) as up_to_low,
-            count({inside}) as inside, count_if({value} <= {high}) as up_to_high,
-            {of_inside.format(inside)} as values)"""
-
-    def sketched(self) -> str:
-        """The aggregate that counts around the bracket and lays quantile steps over the values inside."""
-        shares = [step / _STEPS for step in range(_STEPS + 1)]
-        return self._tally(f"approx_percentile({{}}, from_json('{shares}', 'array<double>'), {SKETCH_ACCURACY})")
-
-    def listed(self) -> str:
-        """The aggregate that counts around the bracket and sorts the values inside."""
-        return self._tally("sort_array(collect_list({}))")
-
-    def narrowed(self) -> str:
-        """The next bracket, from a sketched tally. One spare step on each side absorbs the sketch's error."""
-        tally = self.name
-        first, _, last = (
-            f"least(greatest(try_divide({rank} - {tally}.up_to_low, {tally}.inside), 0), 1) * {_STEPS}"
-            for rank in _middle_ranks(f"{tally}.count")
-        )
-        return f"""struct(
-            coalesce(get({tally}.values, int(floor({first}) - 1)), {tally}.low) as low,
-            coalesce(get({tally}.values, int(ceil({last}) + 1)), {tally}.high) as high)"""
-
-    def middle(self) -> str:
-        """The middle values, from a listed tally. The exact counts confirm that the bracket holds them."""
-        tally = self.name
-        values = [
-            f"""case
-                when {rank} not between 1 and {tally}.count then null
-                when {rank} <= {tally}.under_low or {rank} > {tally}.up_to_high
-                    then raise_error('the rows changed while their median was being computed')
-                when {rank} <= {tally}.up_to_low then {tally}.low
-                when {rank} > {tally}.up_to_low + {tally}.inside then {tally}.high
-                else element_at({tally}.values, int({rank} - {tally}.up_to_low))
-            end"""
-            for rank in _middle_ranks(f"{tally}.count")
-        ]
-        return _middle(f"{tally}.count", values)

@@ -9,10 +9,12 @@ from hazeline.functions import bands
 from hazeline.functions.numbers import present
 from hazeline.operators.columns import aggregate
 from hazeline.operators.joins import lookup
-from hazeline.operators.medians import SKETCH_ACCURACY
 
 HISTOGRAM_BINS = 30
 
+# Sketched percentiles are off by at most one rank in this many.
+SKETCH_ACCURACY = 10_000
+
 
 def residual(actual: str, predicted: str) -> Column:
     """Actual minus predicted; null unless the row is a pair."""

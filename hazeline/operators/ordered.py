@@ -1,71 +1,68 @@
 """Running windows over series of any length.
 
-A plain window sorts a whole series in one task. Here a long series is cut into slices of about equal size, along
-its full sort key, so that even rows sharing one timestamp are spread out. Each slice is windowed on its own and
-reduced to one summary row. The same window, run over those few summaries, gives what each slice inherits from the
-others. Where the cuts fall affects only the balance of the work, never the result.
+A plain window sorts a whole series in one task. Here a long series is cut into slices of about equal size, along its
+full sort key, so that even rows sharing one timestamp are spread out. Each slice is reduced to a summary, and a window
+over those few summaries gives what a slice inherits from the slices on either side. That inheritance joins the slice
+as a stand-in row at its edge, after which every slice can be windowed on its own. Where the cuts fall affects only
+the balance of the work, never the result.
 
 Everywhere in this module ``series`` names the columns that identify a series (none for a table-wide order), and
 ``order`` the columns that sort it, ascending with nulls first. Together they must be unique.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline import settings
-from hazeline.functions.names import quote, quote_all
+from hazeline.functions.sql_text import quote, quote_all
 from hazeline.operators.columns import aggregate, with_expressions
 from hazeline.operators.joins import join_on
 from hazeline.workspace import materialize
 
-# Bounds the cuts, and with them the summaries: a series with k cuts has k + 1 slices.
+# About the most cuts there can be, which bounds what is broadcast: a series with k cuts has k + 1 slices.
 MOST_CUTS = 32_768
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_LARGE_SLICE_ROWS = 2_000_000
+_LONG_SERIES_ROWS = 8_000_000
 
+# A side is also the sort position of the stand-in row for that side; real rows lie between, at 0.
+_BEFORE, _AFTER = -1, 1
 
-@dataclass(frozen=True)
-class _Scan:
-    """One output column: ``fold`` of ``value`` over the rows strictly before a row, or strictly after it."""
 
-    name: str
-    value: str
-    fold: str
-    summary: str
-    combine: str
-    backward: bool = False
+class _Fold(NamedTuple):
+    """A window function, the sides it looks to with their output suffixes, and how it summarises whole slices."""
 
-    def window(self, value: str, series: Sequence[str], order: Sequence[str]) -> str:
+    function: str
+    sides: Mapping[int, str]
+    summarise: Callable[[DataFrame, Sequence[str], Sequence[str], Mapping[str, str]], DataFrame]
+
+    def over(self, value: str, side: int, keys: Sequence[str], order: Sequence[str]) -> str:
+        """SQL for the function of ``value`` over the rows strictly on one side of a row."""
         # A frame that ends at "unbounded following" is recomputed for every row, so look ahead by sorting backward.
-        partition = f"partition by {quote_all(series)}" if series else ""
-        sort = ", ".join(f"{quote(name)} {'desc' if self.backward else 'asc'}" for name in order)
+        partition = f"partition by {quote_all(keys)}" if keys else ""
+        sort = ", ".join(f"{quote(name)} {'asc' if side == _BEFORE else 'desc'}" for name in order)
         frame = "rows between unbounded preceding and 1 preceding"
-        return f"{self.fold.format(value)} over ({partition} order by {sort} {frame})"
+        return f"{self.function.format(value)} over ({partition} order by {sort} {frame})"
 
 
-def with_neighbours(rows: DataFrame, series: Sequence[str], order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], values: Mapping[str, str]
+) -> DataFrame:
     """For each named SQL expression, add ``<name>_before`` and ``<name>_after``: its nearest non-null values."""
-    scans = []
-    for name, value in values.items():
-        placed = f"if(({value}) is null, null, struct({quote_all(order)}, {value} as _value))"
-        nearest = {"value": value, "fold": "last({}, true)", "combine": "coalesce({own}, {inherited})"}
-        scans.append(_Scan(f"{name}_before", summary=f"max({placed})._value", **nearest))
-        scans.append(_Scan(f"{name}_after", summary=f"min({placed})._value", backward=True, **nearest))
-    return _scan(rows, series, order, scans)
+    nearest = _Fold("last({}, true)", {_BEFORE: "_before", _AFTER: "_after"}, _outermost_values)
+    return _scan(rows, series, order, values, nearest)
 
 
 def with_earlier_totals(
     rows: DataFrame, series: Sequence[str], order: Sequence[str], values: Mapping[str, str]
 ) -> DataFrame:
     """For each named SQL expression, add its sum over the earlier rows of the series, or 0 if there is none."""
-    combine = "coalesce({own}, 0) + coalesce({inherited}, 0)"
-    scans = [_Scan(name, value, "sum({})", f"sum({value})", combine) for name, value in values.items()]
-    return with_expressions(_scan(rows, series, order, scans), {name: f"coalesce({quote(name)}, 0)" for name in values})
+    totals = _scan(rows, series, order, values, _Fold("sum({})", {_BEFORE: ""}, _slice_totals))
+    return with_expressions(totals, {name: f"coalesce({quote(name)}, 0)" for name in values})
 
 
 def with_positions(rows: DataFrame, order: Sequence[str], name: str, first: int = 0) -> DataFrame:
@@ -73,37 +70,79 @@ def with_positions(rows: DataFrame, order: Sequence[str], name: str, first: int
     return with_earlier_totals(rows, [], order, {name: "1"}).withColumn(name, F.col(name) + first)
 
 
-def _scan(rows: DataFrame, series: Sequence[str], order: Sequence[str], scans: Sequence[_Scan]) -> DataFrame:
+def _slice_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    return aggregate(rows, keys, {name: f"sum({value})" for name, value in values.items()})
+
+
+def _outermost_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str]
+) -> DataFrame:
+    """Each slice's last and first non-null values.
+
+    They can only be in the last or first row of some pattern of nulls, so just those rows are searched value by value.
+    """
+    fields = ", ".join(f"{value} as {quote(name)}" for name, value in values.items())
+    pattern = ", ".join(f"({value}) is null" for value in values.values())
+    packed = rows.selectExpr(
+        *map(quote, keys), f"array({pattern}) as _nulls", f"struct(struct({quote_all(order)}) as _at, {fields}) as _row"
+    )
+    ends = aggregate(packed, [*keys, "_nulls"], {"_ends": "array(min(_row), max(_row))"})
+    outermost = {
+        f"{name}{suffix}": f"{pick}({quote(name)}, _at) filter (where {quote(name)} is not null)"
+        for name in values
+        for suffix, pick in (("_before", "max_by"), ("_after", "min_by"))
+    }
+    return aggregate(ends.select(*keys, F.inline("_ends")), keys, outermost)
+
+
+def _scan(
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], values: Mapping[str, str], fold: _Fold
+) -> DataFrame:
     cuts = _choose_cuts(rows, series, order)
     if cuts is None:
-        return with_expressions(rows, {scan.name: scan.window(scan.value, series, order) for scan in scans})
+        return _windowed(rows, series, order, values, fold)
 
-    sliced = _with_slice(rows, [*series, *order], cuts)
-    slice_keys = [*series, "_slice"]
-    own = with_expressions(sliced, {scan.name: scan.window(scan.value, slice_keys, order) for scan in scans})
-
-    inherits = {f"_inherited{position}": scan for position, scan in enumerate(scans)}
+    sliced, slice_keys = _with_slice(rows, [*series, *order], cuts), [*series, "_slice"]
     in_cut_series = join_on(sliced, F.broadcast(cuts.select(*series).distinct()), series, "semi") if series else sliced
-    summaries = aggregate(in_cut_series, slice_keys, {name: scan.summary for name, scan in inherits.items()})
-    inherited = with_expressions(
-        summaries, {name: scan.window(name, series, ["_slice"]) for name, scan in inherits.items()}
+    edges = []
+    for side, suffix in fold.sides.items():
+        inherited = [f"{fold.over(quote(name + suffix), side, series, ['_slice'])} as {quote(name)}" for name in values]
+        edges.append(f"struct({side} as _side, struct({', '.join(inherited)}) as _inherited)")
+    stand_ins = (
+        fold.summarise(in_cut_series, slice_keys, order, values)
+        .withColumn("_edges", F.expr(f"array({', '.join(edges)})"))
+        .select(*slice_keys, F.inline("_edges"))
     )
-    combined = {scan.name: scan.combine.format(own=quote(scan.name), inherited=name) for name, scan in inherits.items()}
-    return with_expressions(join_on(own, F.broadcast(inherited), slice_keys), combined).drop("_slice", *inherits)
+
+    padded = sliced.withColumn("_side", F.lit(0)).unionByName(stand_ins, allowMissingColumns=True)
+    padded_values = {name: f"if(_side = 0, {value}, _inherited.{quote(name)})" for name, value in values.items()}
+    windowed = _windowed(padded, slice_keys, ["_side", *order], padded_values, fold)
+    return windowed.where("_side = 0").drop("_slice", "_side", "_inherited")
 
 
-def _slice_rows(spark: SparkSession, row_count: int) -> int:
-    """A slice size that gives every shuffle partition a few slices."""
-    even_share = row_count // (_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(settings.SLICE_ROWS.of(spark), min(even_share, _LARGE_SLICE_ROWS), row_count // MOST_CUTS + 1)
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str], fold: _Fold
+) -> DataFrame:
+    # Left to itself, Spark would compute every window's input first and shuffle those columns too.
+    if keys:
+        rows = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    inputs = {f"_input{position}": value for position, value in enumerate(values.values())}
+    windows = {
+        name + suffix: fold.over(column, side, keys, order)
+        for side, suffix in fold.sides.items()
+        for name, column in zip(values, inputs)
+    }
+    return with_expressions(with_expressions(rows, inputs), windows).drop(*inputs)
 
 
 def _choose_cuts(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The sort keys at which new slices start, or None if every series is short enough for one task."""
-    lengths = rows.groupBy(*series).agg(F.count("*").alias("_length"))
+    """The sort keys at which new slices start, or None if no series is longer than one task's fair share."""
+    spark = rows.sparkSession
+    lengths = aggregate(rows, series, {"_length": "count(*)"})
     row_count, longest = lengths.selectExpr("coalesce(sum(_length), 0)", "coalesce(max(_length), 0)").first()
-    slice_rows = _slice_rows(rows.sparkSession, row_count)
-    if longest <= slice_rows:
+    fair_share = min(row_count // int(spark.conf.get("spark.sql.shuffle.partitions")), _LONG_SERIES_ROWS)
+    slice_rows = max(settings.SLICE_ROWS.of(spark), fair_share // _SLICES_PER_PARTITION, row_count // MOST_CUTS)
+    if longest <= max(fair_share, slice_rows):
         return None
     spacing = min(_SAMPLES_PER_SLICE, slice_rows)
     keys = rows.select(*series, *order).sample(fraction=spacing / slice_rows, seed=settings.SEED)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote
 from hazeline.functions.times import parse_time
 from hazeline.operators.columns import nan_to_null
 from hazeline.schema import NUMBERS

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.names import quote, quote_all
+from hazeline.functions.sql_text import quote, quote_all
 from hazeline.functions.times import calendar_parts
 from hazeline.operators.columns import aggregate, nan_to_null, one_row_per_column, with_expressions
 from hazeline.operators.medians import middle_values

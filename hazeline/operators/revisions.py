@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.names import quote, quote_all
+from hazeline.functions.sql_text import quote, quote_all
 from hazeline.operators.columns import aggregate, nan_to_null, with_expressions
 from hazeline.operators.interpolation import interpolate
 from hazeline.operators.joins import join_on, lookup, measured, rows_sharing

@@ -85,7 +85,7 @@ def median_fill_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw readings, filled with sketched city medians or else table medians; ``filled_count`` counts the fills."""
+    """The raw readings, filled with estimated city medians or else table medians; ``filled_count`` counts the fills."""
     gap_count = F.expr(" + ".join(f"int({name} is null)" for name in NUMBERS))
     filled = fill_with_estimated_medians(_series(spark, data_dir).withColumn("gaps", gap_count), NUMBERS, ["city"])
     return filled.select("reading_id", "city", (F.col("gaps") - gap_count).alias("filled_count"), *NUMBERS)

@@ -10,6 +10,7 @@ from hazeline.schema import RECORD, RECORD_SCHEMA, SOURCE_NAMES
 from hazeline.sources import documents, uploads
 from hazeline.sources.collection import Collection
 from hazeline.sources.csv_tables import SplitFolders, read_split, write_splits
+from hazeline.sources.landing import land_files
 from hazeline.sources.sorted_folder import read_numbered, write_sorted
 from hazeline.sources.tables import read_table
 from hazeline.workspace import new_folder
@@ -23,7 +24,7 @@ def new_collection(spark: SparkSession) -> Collection:
 def land_uploads(spark: SparkSession, data_dir: str) -> str:
     """Write the uploaded files to a new landing folder. They are named by id, since their own names repeat."""
     folder = new_folder(spark, "landing")
-    uploads.land_files(read_table(spark, data_dir, "csv_files"), F.expr("file_id || '.csv'"), "file_bytes", folder)
+    land_files(read_table(spark, data_dir, "csv_files"), F.expr("file_id || '.csv'"), "file_bytes", folder)
     return folder
 
 
@@ -39,6 +40,25 @@ def land_splits(spark: SparkSession, data_dir: str) -> SplitFolders:
     return write_splits(train, test, new_folder(spark, "splits"))
 
 
+def _uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.lines_of_bytes(read_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
+
+
+def csv_scan_latin1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that an ingest would load from the uploads, without storing anything."""
+    return uploads.parse_records(_uploaded_lines(spark, data_dir)).records.withColumnRenamed("file", "file_id")
+
+
+def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that an ingest would quarantine, with every reason, so that their senders can correct them."""
+    return uploads.parse_records(_uploaded_lines(spark, data_dir)).rejected.withColumnRenamed("file", "file_id")
+
+
+def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header names that the uploads use, and the store-safe names they become."""
+    return uploads.count_header_names(_uploaded_lines(spark, data_dir))
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload, what would break or double an ingest: encoding, ragged lines, clashing names, repeated files."""
     return uploads.audit_files(read_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
@@ -46,8 +66,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's inferred schema, with store-safe names, which shows the files whose columns or types differ."""
-    lines = uploads.lines_of_bytes(read_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
-    return uploads.infer_column_types(lines).withColumnRenamed("file", "file_id")
+    return uploads.infer_column_types(_uploaded_lines(spark, data_dir)).withColumnRenamed("file", "file_id")
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,16 +47,32 @@ select file_id, column_no, raw_names[column_no] as raw_name, safe_names[column_n
          else 'string' end as inferred_type
 from numbered group by all"""
 
-INGEST_JOB = f"""
-with {_UPLOADS}, records as (
-    select file_id, name_clash or len(fields) > width as malformed,
+_BAD_NUMBERS = ", ".join(
+    f"if(bool_or(not regexp_full_match({name}, '{DECIMAL}')), 'not a number in {SOURCE_NAMES[name]}', null)"
+    for name in sorted(NUMBERS, key=SOURCE_NAMES.get)
+)
+
+_RECORDS = f"""{_UPLOADS}, records as (
+    select file_id, name_clash, len(fields) > width as too_long,
         {", ".join(f"cells[list_position(safe_names, '{SOURCE_NAMES[name]}')] as {name}" for name in RECORD)}
     from data_lines
 ), rejected as (
-    select file_id from records where malformed or {each(f"not regexp_full_match(@, '{DECIMAL}')", NUMBERS, " or ")})
+    select file_id, concat_ws('; ', if(bool_or(too_long), 'a line has more fields than the header', null),
+        {_BAD_NUMBERS}, if(bool_or(name_clash), 'two column names clash', null)) as reason
+    from records group by file_id having reason != '')"""
+
+CSV_SCAN_LATIN1 = INGEST_JOB = f"""
+with {_RECORDS}
 select file_id, city, date_text, {each("try_cast(@ as double) as @")}, aqi_bucket
 from records anti join rejected using (file_id)"""
 
+REJECTED_UPLOADS = f"with {_RECORDS} select * from rejected"
+
+SANITIZE_COLUMN_NAMES = f"""
+with {_UPLOADS}
+select raw_name, replace(raw_name, '.', '_') as column_name, count(distinct file_id) as file_count
+from (select file_id, unnest(raw_names) as raw_name from headers) group by all"""
+
 _DOCUMENTS = """documents as materialized (
     select line_id, json_text::json as document from collection_dump
     where if(json_valid(json_text), json_type(json_text) = 'OBJECT', false))"""

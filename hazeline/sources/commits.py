@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from hazeline.workspace import hadoop_path
+
 _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _NUMBER_DIGITS = 8
@@ -26,9 +28,7 @@ class Commits:
     """The commits under one folder of any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self._folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._folder = spark, folder.rstrip("/")
 
     def finished(self, label: str | None = None) -> list[Commit]:
         """The complete commits, oldest first; with ``label``, only those that bear it."""
@@ -49,9 +49,14 @@ class Commits:
         number = max((commit.number for commit in self._listed("")), default=-1) + 1
         commit = Commit(number, label, f"{self._folder}/{number:0{_NUMBER_DIGITS}d}-{label}")
         yield commit
-        self._files.create(self._path(f"{commit.path}/{_MARKER}"), False).close()
+        file_system, marker = hadoop_path(self._spark, f"{commit.path}/{_MARKER}")
+        file_system.create(marker, False).close()
 
     def _listed(self, suffix: str) -> list[Commit]:
-        matches = self._files.globStatus(self._path(f"{self._folder}/{'[0-9]' * _NUMBER_DIGITS}-*{suffix}"))
-        names = sorted(status.getPath().toString().removesuffix(suffix).rpartition("/")[2] for status in matches or [])
-        return [Commit(int(name[:_NUMBER_DIGITS]), name[_NUMBER_DIGITS + 1 :], f"{self._folder}/{name}") for name in names]
+        file_system, pattern = hadoop_path(self._spark, f"{self._folder}/{'[0-9]' * _NUMBER_DIGITS}-*{suffix}")
+        commits = []
+        for match in file_system.globStatus(pattern) or []:
+            name = match.getPath().toString().removesuffix(suffix).rpartition("/")[2]
+            number, _, label = name.partition("-")
+            commits.append(Commit(int(number), label, f"{self._folder}/{name}"))
+        return sorted(commits)

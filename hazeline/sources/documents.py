@@ -1,15 +1,15 @@
 """Flat JSON documents with uneven keys, as document stores export and import them."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.names import quote
+from hazeline.functions.sql_text import quote
 from hazeline.operators.columns import aggregate, nan_to_null
-from hazeline.schema import NUMBERS, RECORD, SOURCE_NAMES
+from hazeline.schema import NUMBERS, SOURCE_NAMES
 from hazeline.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -30,15 +30,18 @@ def parse_document(text: str) -> Column:
     return F.when(F.rtrim(line, F.lit(" \t\r\n")).endswith("}"), only_member)
 
 
-def _is_number(value: str) -> str:
-    return f"substring_index(schema_of_variant({value}), '(', 1) in ('BIGINT', 'DECIMAL', 'DOUBLE')"
+def _is_number(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, len("DECIMAL")).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
-def _typed(key: str, numeric: bool) -> str:
-    value = f"document['{key}']"
-    if numeric:
-        return f"if({_is_number(value)}, try_cast({value} as double), null)"
-    return f"if(schema_of_variant({value}) = 'STRING', try_cast({value} as string), null)"
+def _is_text(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
+
+
+def _values(keys: Sequence[str], has_type: Callable[[Column], Column], data_type: str) -> Column:
+    """An array of the document's values for ``keys``, with null for those that are absent or of another type."""
+    found = F.transform(F.lit(list(keys)), lambda key: F.col("document")[key])
+    return F.transform(found, lambda value: F.when(has_type(value), value.try_cast(data_type)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,13 +62,21 @@ def scan_documents(lines: DataFrame, text: str = "json_text") -> ScannedDocument
     A value of the wrong JSON type is null: the text ``"12.5"`` is no number.
     """
     keep = [quote(name) for name in lines.columns if name != text]
-    known_keys = ", ".join(f"'{key}'" for key in (DOCUMENT_ID, *SOURCE_NAMES.values()))
+    keys = {"doc_id": DOCUMENT_ID} | SOURCE_NAMES
+    texts = [name for name in keys if name not in NUMBERS]
+    parsed = lines.withColumn("document", parse_document(text)).withColumns(
+        {
+            "_numbers": _values([keys[name] for name in NUMBERS], _is_number, "double"),
+            "_texts": _values([keys[name] for name in texts], _is_text, "string"),
+            "_others": F.array_except(F.map_keys("document"), F.lit(list(keys.values()))),
+        }
+    )
+    fields = {name: f"_texts[{texts.index(name)}]" if name in texts else f"_numbers[{NUMBERS.index(name)}]" for name in keys}
     scanned = materialize(
-        lines.withColumn("document", parse_document(text)).selectExpr(
+        parsed.selectExpr(
             *keep,
-            f"{_typed(DOCUMENT_ID, numeric=False)} as doc_id",
-            *[f"{_typed(SOURCE_NAMES[name], name in NUMBERS)} as {name}" for name in RECORD],
-            f"array_join(sort_array(array_except(map_keys(document), array({known_keys}))), ',') as other_keys",
+            *[f"{field} as {name}" for name, field in fields.items()],
+            "array_join(sort_array(_others), ',') as other_keys",
             "document is not null as _complete",
             f"if(document is null, {quote(text)}, null) as {quote(text)}",
         )
@@ -85,13 +96,14 @@ def profile_keys(lines: DataFrame, text: str = "json_text") -> DataFrame:
     entries = documents.selectExpr("document is not null as complete", "document").selectExpr(
         "complete", "posexplode_outer(document) as (position, key_name, value)"
     )
-    counts = {
-        "documents": "count_if(complete and coalesce(position, 0) = 0)",
-        "present": "count(*)",
-        "null_count": "count_if(is_variant_null(value))",
-        "number_count": f"count_if({_is_number('value')})",
-    }
-    keys = materialize(aggregate(entries, ["key_name"], counts))
+    keys = materialize(
+        entries.groupBy("key_name").agg(
+            F.expr("count_if(complete and coalesce(position, 0) = 0) as documents"),
+            F.count("*").alias("present"),
+            F.count_if(F.is_variant_null("value")).alias("null_count"),
+            F.count_if(_is_number(F.col("value"))).alias("number_count"),
+        )
+    )
     totalled = keys.withColumn("document_count", keys.agg(F.sum("documents")).scalar())
     return totalled.dropna(subset=["key_name"]).selectExpr(
         "key_name",

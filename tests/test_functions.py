@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import bands
 from hazeline.functions.csv_fields import split_fields
-from hazeline.functions.numbers import left_blank, typed_number
+from hazeline.functions.numbers import left_blank, typed_numbers
 from hazeline.functions.times import epoch_seconds, hour_start, parse_time
 from hazeline.operators import columns
 from hazeline.operators.forms import project_fields
@@ -50,8 +50,8 @@ def test_typed_fields_are_numbers_blanks_or_neither(spark):
     blanks = [None, "", "nan", " -NAN "]
     junk = [" ", "abc", "1d", "7f", "12,5", "N/A", "inf", "1e999", "0x1A", "1_0", "٣", " 5"]
     fields = [*numbers, *blanks, *junk]
-    assert evaluate(spark, typed_number("v"), fields, "string") == [numbers.get(field) for field in fields]
-    assert evaluate(spark, left_blank("v"), fields, "string") == [field in blanks for field in fields]
+    assert evaluate(spark, typed_numbers(F.array("v"))[0], fields, "string") == [numbers.get(field) for field in fields]
+    assert evaluate(spark, left_blank(F.col("v")), fields, "string") == [field in blanks for field in fields]
 
 
 def test_upper_band_bounds_are_inclusive(spark):

@@ -18,9 +18,9 @@ from hazeline.sources.collection import Collection
 from hazeline.sources.csv_tables import read_csv, write_csv
 from hazeline.sources.documents import scan_documents, to_documents, write_documents
 from hazeline.sources.keyed_table import KeyedTable
+from hazeline.sources.landing import land_files
 from hazeline.sources.sorted_folder import read_numbered, write_sorted
 from hazeline.sources.tables import read_table
-from hazeline.sources.uploads import land_files
 from tests.support import column_of, configured, read_arrow, table_of
 
 
