@@ -1,51 +1,43 @@
 """Squared-error gradient boosting of symmetric trees, many trees per pass over the data.
 
 Growing trees level by level takes one Spark job per level: 2,400 passes over the data for 300 trees of depth 8. This
-booster takes 20, by separating the two halves of fitting a tree, as stochastic gradient boosting does (Friedman, 2002):
+booster takes 20, by separating the two halves of fitting a tree:
 
-* Splits are chosen on a random subsample. The rows are dealt at random into blocks, and the blocks take turns at
-  proposing the splits of the next group of trees.
+* Splits are chosen on random subsamples, as in stochastic gradient boosting (Friedman, 2002). The rows are dealt at
+  random into blocks, and the blocks take turns at proposing the splits of the next group of trees.
 * Leaf values are fitted on all rows. Every block tallies its rows for the group proposed in the pass before. The
   tallies are added up by a tree of shuffles, and give exactly the leaves that one pass per tree would.
 
-Rows stay on the executors, binned to one byte per value, in reliable checkpoints. Only trees and tallies, whose
-size does not grow with the data, are collected. Several models, such as those of a grid search, can share the same passes.
+The rows stay on the executors, cached over reliable checkpoints. Only trees and tallies, whose size does not grow
+with the data, are collected. Several models, such as those of a grid search, can share the same passes.
 """
 
-import math
-import pickle
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline import settings
-from hazeline.functions.sql_text import quote
-from hazeline.models.boosting_steps import BINS, Tally, add_tallies, fit_leaves, propose_splits, tally_rows
+from hazeline.models.boosting_blocks import bin_borders, choose_layout, pack, subtract_trees
+from hazeline.models.boosting_passes import Assignment, run_pass
 from hazeline.models.symmetric_trees import MOST_LEAVES, SymmetricTrees
-from hazeline.models.tree_arrays import MAX_DEPTH, TreeArrays, as_matrix, summed_outputs
-from hazeline.operators.columns import aggregate, as_doubles, nan_to_null
+from hazeline.models.tree_arrays import MAX_DEPTH, TreeArrays
+from hazeline.operators.columns import as_doubles, nan_to_null
+from hazeline.settings import SEED
 from hazeline.workspace import materialize
 
-_SAMPLED_ROWS_PER_BIN = 100
-_PROPOSERS = 4
-_TALLIES_PER_MERGE = 16
-_PARTITION_BYTES = 256 * 1024 * 1024
-_LEAST_PROPOSER_ROWS = 100
-_LEAST_ROWS_WORTH_A_CORE = 16_000
+# A tally grows with the square of a group's leaves. Large groups pay off less when several models share a pass.
+_GROUP_LEAVES = 1 << MAX_DEPTH
+_GROUP_TREES_ALONE = 32
+_GROUP_TREES_SHARED = 8
 
 # Tasks subtract the newest trees from the stored residuals on the fly. The residuals are stored anew once there are
-# enough such trees, and enough work in them (trees times rows of a shard), to outweigh writing a checkpoint.
+# enough such trees per model, and enough work in them (trees times rows of a shard), to outweigh a checkpoint.
 _TREES_PER_CHECKPOINT = 64
-_WORK_PER_CHECKPOINT = 5_000_000
-
-_BLOCKS = "shard int, block int, size int, bins binary, residuals binary"
-_REPORTS = "model int, shard int, payload binary"
+_WORK_PER_CHECKPOINT = 8_000_000
+_OVERHEAD_ROWS = 10_000
 
 
 @dataclass(frozen=True, order=True)
@@ -62,7 +54,7 @@ class Boosting:
         if not 0 < self.learning_rate <= 1:
             raise ValueError(f"the learning rate must be above 0 and at most 1, not {self.learning_rate}")
 
-    def fit(self, rows: DataFrame, features: Sequence[str], label: str, seed: int = settings.SEED) -> SymmetricTrees:
+    def fit(self, rows: DataFrame, features: Sequence[str], label: str, seed: int = SEED) -> SymmetricTrees:
         """Fit this model on all rows that have a label. Features may be missing."""
         return fit_together([self], rows, features, label, seed)[0]
 
@@ -71,242 +63,69 @@ PRODUCTION = Boosting(tree_depth=8, tree_count=300, learning_rate=0.1)
 UNTUNED = Boosting(tree_depth=6, tree_count=1000, learning_rate=0.05)
 
 
-class _Layout(NamedTuple):
-    """The rows are dealt into ``shards`` partitions of ``blocks`` blocks each."""
-
-    shards: int
-    blocks: int
-    trees_per_checkpoint: int
-
-
-class _Order(NamedTuple):
-    """What one pass does for one model."""
-
-    model: int
-    learning_rate: float
-    unstored: list[TreeArrays]
-    to_tally: np.ndarray
-    to_propose: int
-
-
-@dataclass
 class _Progress:
     """One model between passes: its fitted groups of trees, and the splits that await their leaves."""
 
-    model: int
-    target: Boosting
-    group_size: int
-    proposed: np.ndarray
-    stored: list[TreeArrays] = field(default_factory=list)
-    unstored: list[TreeArrays] = field(default_factory=list)
-
-    @property
-    def missing_trees(self) -> int:
-        return self.target.tree_count - sum(len(group.leaves) for group in self.stored + self.unstored)
+    def __init__(self, target: Boosting, group_trees: int):
+        self.target, self.missing_trees = target, target.tree_count
+        self.group_trees = min(group_trees, _GROUP_LEAVES >> target.tree_depth)
+        self.proposed = np.zeros((2, 0, target.tree_depth), int)
+        self.stored: list[TreeArrays] = []
+        self.unstored: list[TreeArrays] = []
 
-    @property
-    def unstored_trees(self) -> int:
-        return sum(len(group.leaves) for group in self.unstored)
+    def assignment(self) -> Assignment:
+        to_propose = min(self.group_trees, self.missing_trees - self.proposed.shape[1])
+        return Assignment(self.target.learning_rate, self.unstored, self.proposed, to_propose)
 
     def advance(self, leaves: np.ndarray, proposed: np.ndarray) -> None:
-        if len(leaves):
-            self.unstored.append(TreeArrays(*self.proposed, leaves))
+        self.unstored.append(TreeArrays(*self.proposed, leaves))
+        self.missing_trees -= len(leaves)
         self.proposed = proposed
 
-    def next_order(self) -> _Order:
-        to_propose = min(self.group_size, self.missing_trees - self.proposed.shape[1])
-        return _Order(self.model, self.target.learning_rate, list(self.unstored), self.proposed, to_propose)
+    def take_unstored(self) -> list[TreeArrays]:
+        taken, self.unstored = self.unstored, []
+        self.stored += taken
+        return taken
+
+    def finished(self, features: Sequence[str], borders: np.ndarray, start: float) -> SymmetricTrees:
+        """Turn bin numbers back into values, and let the first tree carry the value that boosting started from."""
+        columns, bin_numbers, leaves = map(np.concatenate, zip(*self.stored, *self.unstored))
+        leaves[0] += start
+        arrays = TreeArrays(columns, borders[columns, bin_numbers], leaves)
+        return SymmetricTrees(tuple(features), arrays, range(len(leaves)))
 
 
 def fit_together(
-    targets: Sequence[Boosting], rows: DataFrame, features: Sequence[str], label: str, seed: int = settings.SEED
+    targets: Sequence[Boosting], rows: DataFrame, features: Sequence[str], label: str, seed: int = SEED
 ) -> list[SymmetricTrees]:
     """Fit several models on the same rows, sharing the binning and every pass over the data."""
     labelled = nan_to_null(as_doubles(rows, [*features, label])).dropna(subset=[label])
     row_count, mean_label = labelled.agg(F.count("*"), F.avg(label)).first()
     if not row_count:
         raise ValueError("there are no labelled rows to fit")
-    borders = _bin_borders(labelled, features, row_count, seed)
-    layout = _choose_layout(labelled, row_count, len(features), len(targets))
-    models = [
-        _Progress(model, target, _group_size(target, len(targets)), np.zeros((2, 0, target.tree_depth), int))
-        for model, target in enumerate(targets)
-    ]
+    borders = bin_borders(labelled, features, row_count, seed)
+    layout = choose_layout(rows.sparkSession, row_count, len(features), len(targets))
+    models = [_Progress(target, _GROUP_TREES_SHARED if len(targets) > 1 else _GROUP_TREES_ALONE) for target in targets]
 
-    blocks = materialize(_pack(labelled, borders, mean_label, len(models), layout, seed)).persist()
+    blocks = materialize(pack(labelled, borders, mean_label, len(models), layout, seed)).persist()
     try:
-        pass_no = 0
-        while unfinished := [progress for progress in models if progress.missing_trees]:
-            if any(progress.unstored_trees >= layout.trees_per_checkpoint for progress in unfinished):
-                blocks = _store_residuals(blocks, unfinished)
-            orders = [progress.next_order() for progress in unfinished]
-            for model, outcome in _run_pass(blocks, orders, layout, seed, pass_no).items():
-                models[model].advance(*outcome)
-            pass_no += 1
+        for pass_no in count():
+            unfinished = {number: model for number, model in enumerate(models) if model.missing_trees}
+            if not unfinished:
+                break
+            if _worth_a_checkpoint(list(unfinished.values()), layout.shard_rows):
+                newest = {number: model.take_unstored() for number, model in unfinished.items()}
+                previous, blocks = blocks, materialize(subtract_trees(blocks, newest)).persist()
+                previous.unpersist()
+            assignments = {number: model.assignment() for number, model in unfinished.items()}
+            for number, outcome in run_pass(blocks, assignments, layout, seed, pass_no).items():
+                models[number].advance(*outcome)
     finally:
         blocks.unpersist()
-    return [_finished(progress.stored + progress.unstored, features, borders, mean_label) for progress in models]
-
-
-def _bin_borders(labelled: DataFrame, features: Sequence[str], row_count: int, seed: int) -> np.ndarray:
-    """Each feature's candidate borders: quantiles of a sample, after a first border that sets missing values apart."""
-    shares = f"from_json('{[step / (BINS - 1) for step in range(1, BINS - 1)]}', 'array<double>')"
-    sample = labelled.sample(fraction=min(1.0, _SAMPLED_ROWS_PER_BIN * BINS / row_count), seed=seed)
-    sketches = aggregate(sample, [], {name: f"approx_percentile({quote(name)}, {shares}, 1000)" for name in features})
-    return np.array([[-np.inf, *(quantiles or [np.inf] * (BINS - 2)), np.inf] for quantiles in sketches.first()])
-
-
-def _choose_layout(rows: DataFrame, row_count: int, features: int, models: int) -> _Layout:
-    """A shard for every proposer and every core that can be given enough rows, and more if they would grow too large."""
-    spark = rows.sparkSession
-    shards = max(
-        min(_PROPOSERS, row_count // _LEAST_PROPOSER_ROWS),
-        min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_WORTH_A_CORE),
-        math.ceil(row_count * (features + 8 * models) / _PARTITION_BYTES),
-    )
-    shard_rows = math.ceil(row_count / shards)
-    trees_per_checkpoint = max(_TREES_PER_CHECKPOINT, _WORK_PER_CHECKPOINT // (max(shard_rows, _LEAST_ROWS_WORTH_A_CORE) * models))
-    return _Layout(shards, math.ceil(shard_rows / settings.BLOCK_ROWS.of(spark)), trees_per_checkpoint)
-
-
-def _group_size(target: Boosting, model_count: int) -> int:
-    """Trees per pass. A tally grows with the square of their leaves, and pays off less when models share a pass."""
-    return min(32 if model_count == 1 else 8, (1 << MAX_DEPTH) >> target.tree_depth)
-
-
-def _row(**values: int | bytes) -> pa.RecordBatch:
-    return pa.record_batch(
-        {name: pa.array([value], pa.binary() if isinstance(value, bytes) else pa.int32()) for name, value in values.items()}
-    )
-
-
-def _pack(labelled: DataFrame, borders: np.ndarray, mean_label: float, models: int, layout: _Layout, seed: int) -> DataFrame:
-    """Deal the rows evenly, whatever their values, into blocks of bin numbers and one residual per model."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        binned, residuals = [], []
-        for batch in batches:
-            *values, labels = as_matrix(batch.columns)
-            bins = [np.where(np.isnan(column), 0, edges.searchsorted(column)) for edges, column in zip(borders, values)]
-            binned.append(np.array(bins, np.uint8))
-            residuals.append(labels - mean_label)
-        if not binned:
-            return
-        binned, residuals = np.hstack(binned), np.hstack(residuals)
-        shard = TaskContext.get().partitionId()
-        shuffled = np.random.default_rng([seed, shard]).permutation(len(residuals))
-        for block, members in enumerate(np.array_split(shuffled, min(layout.blocks, len(shuffled)))):
-            yield _packed(shard, block, binned[:, members], np.tile(residuals[members], (models, 1)))
-
-    return labelled.repartition(layout.shards).mapInArrow(pack, _BLOCKS)
-
-
-def _packed(shard: int, block: int, bins: np.ndarray, residuals: np.ndarray) -> pa.RecordBatch:
-    return _row(shard=shard, block=block, size=bins.shape[1], bins=bins.tobytes(), residuals=residuals.tobytes())
-
-
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for shard, block, size, bins, residuals in zip(*batch.columns):
-            yield (
-                shard.as_py(),
-                block.as_py(),
-                np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, size.as_py()),
-                np.frombuffer(residuals.as_buffer(), np.float64).reshape(-1, size.as_py()),
-            )
-
-
-def _current_residuals(bins: np.ndarray, stored: np.ndarray, order: _Order) -> np.ndarray:
-    return stored[order.model] - sum(summed_outputs(bins, group) for group in order.unstored)
-
-
-def _store_residuals(blocks: DataFrame, models: Sequence[_Progress]) -> DataFrame:
-    """Checkpoint the blocks with the models' newest trees subtracted, and release the blocks before them."""
-    orders = [progress.next_order() for progress in models]
-
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, block, bins, stored in _unpacked(batches):
-            residuals = stored.copy()
-            for order in orders:
-                residuals[order.model] = _current_residuals(bins, stored, order)
-            yield _packed(shard, block, bins, residuals)
-
-    updated = materialize(blocks.mapInArrow(update, _BLOCKS)).persist()
-    blocks.unpersist()
-    for progress in models:
-        progress.stored, progress.unstored = progress.stored + progress.unstored, []
-    return updated
-
-
-def _run_pass(
-    blocks: DataFrame, orders: Sequence[_Order], layout: _Layout, seed: int, pass_no: int
-) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each model, the leaves of the tallied trees and the splits of the next ones."""
-    learning_rates = {order.model: order.learning_rate for order in orders}
-
-    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reports = {}
-        for shard, block, bins, stored in _unpacked(batches):
-            for order in orders:
-                residuals = _current_residuals(bins, stored, order)
-                tally = tally_rows(bins, residuals, order.to_tally)
-                splits = _share_of_proposals(bins, residuals, order, layout, (seed, pass_no, shard, block))
-                if order.model in reports:
-                    _, earlier_tally, earlier_splits = reports[order.model]
-                    tally, splits = add_tallies([earlier_tally, tally]), earlier_splits + splits
-                reports[order.model] = shard, tally, splits
-        for model, report in reports.items():
-            yield _report(model, *report)
-
-    def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        tallies, splits = _opened(group)
-        return pa.Table.from_batches([_report(key[0].as_py(), key[1].as_py(), add_tallies(tallies), splits)])
-
-    def conclude(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        model, (tallies, splits) = key[0].as_py(), _opened(group)
-        payload = pickle.dumps((fit_leaves(tallies, learning_rates[model]), splits))
-        return pa.Table.from_batches([_row(model=model, shard=0, payload=payload)])
-
-    reports, per_model = blocks.mapInArrow(read_blocks, _REPORTS), layout.shards
-    while per_model > _TALLIES_PER_MERGE:
-        per_model = math.ceil(per_model / _TALLIES_PER_MERGE)
-        reports = reports.withColumn("shard", F.col("shard") % per_model).groupBy("model", "shard").applyInArrow(merge, _REPORTS)
-    if len(orders) > 1:
-        outcomes = reports.groupBy("model").applyInArrow(conclude, _REPORTS).collect()
-        return {model: pickle.loads(payload) for model, _, payload in outcomes}
-    # The last few tallies of a single model are not worth another shuffle.
-    tallies, splits = _opened(reports.toArrow())
-    return {orders[0].model: (fit_leaves(tallies, orders[0].learning_rate), splits)}
-
-
-def _share_of_proposals(
-    bins: np.ndarray, residuals: np.ndarray, order: _Order, layout: _Layout, turn: tuple[int, int, int, int]
-) -> np.ndarray:
-    """The next group's splits, zero except for the trees that it is this block's turn to propose, so shares add up."""
-    _, pass_no, shard, block = turn
-    splits = np.zeros((2, order.to_propose, order.to_tally.shape[2]), int)
-    proposers = min(_PROPOSERS, layout.shards)
-    seat = (shard - (pass_no + order.model) * proposers) % layout.shards
-    own = splits[:, seat::proposers]
-    if seat < proposers and own.size and block == pass_no * proposers // layout.shards % layout.blocks:
-        random = np.random.default_rng([*turn, order.model])
-        own[:] = propose_splits(bins, residuals, order.to_tally, own.shape[1], order.learning_rate, proposers, random)
-    return splits
-
-
-def _report(model: int, shard: int, tally: Tally, splits: np.ndarray) -> pa.RecordBatch:
-    return _row(model=model, shard=shard, payload=pickle.dumps((tuple(tally), splits)))
-
-
-def _opened(reports: pa.Table) -> tuple[list[Tally], np.ndarray]:
-    """The tallies of some reports, in a fixed order so that sums are reproducible, and their combined proposals."""
-    in_order = np.argsort(reports["shard"].to_numpy())
-    tallies, splits = zip(*(pickle.loads(reports["payload"][position].as_buffer()) for position in in_order))
-    return [Tally(*tally) for tally in tallies], sum(splits)
+    return [model.finished(features, borders, mean_label) for model in models]
 
 
-def _finished(groups: list[TreeArrays], features: Sequence[str], borders: np.ndarray, mean_label: float) -> SymmetricTrees:
-    """Turn bin numbers back into values, and let the first tree carry the mean that boosting started from."""
-    columns, bin_borders, leaves = map(np.concatenate, zip(*groups))
-    leaves[0] += mean_label
-    return SymmetricTrees(tuple(features), TreeArrays(columns, borders[columns, bin_borders], leaves), range(len(leaves)))
+def _worth_a_checkpoint(models: Sequence[_Progress], shard_rows: int) -> bool:
+    trees = sum(len(group.leaves) for model in models for group in model.unstored)
+    work = trees * (shard_rows + _OVERHEAD_ROWS)
+    return trees >= _TREES_PER_CHECKPOINT * len(models) and work >= _WORK_PER_CHECKPOINT

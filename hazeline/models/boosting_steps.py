@@ -9,6 +9,9 @@ from hazeline.models.tree_arrays import leaf_numbers
 
 BINS = 256
 
+# How many blocks propose a group's trees between them. More would work on staler residuals and repeat each other.
+PROPOSERS = 4
+
 # Added to a leaf's row count, which shrinks the values of nearly empty leaves toward zero.
 LEAF_PENALTY = 3.0
 
@@ -101,7 +104,9 @@ def _after_step(residuals: np.ndarray, leaf: np.ndarray, rate: float) -> np.ndar
     return residuals - (rate * np.bincount(leaf, residuals) / (np.bincount(leaf) + LEAF_PENALTY)).take(leaf)
 
 
-def _grow(bins: np.ndarray, residuals: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _grow(
+    bins: np.ndarray, residuals: np.ndarray, depth: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Choose, level by level, the split that most reduces the squared error. Also return each row's node."""
     features, width = len(bins), BINS // _BORDER_STRIDE + 1
     offsets = random.integers(_BORDER_STRIDE, size=(features, 1))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial, reduce
 from itertools import product
 from statistics import fmean
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from hazeline.models.adaboost import fit_adaboost
 from hazeline.models.boosting import UNTUNED, Boosting, fit_together
+from hazeline.models.diagnostics import error_curves
 from hazeline.models.linear import fit_linear
 from hazeline.models.mllib import fit_decision_tree, fit_gradient_boosting, fit_random_forest
-from hazeline.models.symmetric_trees import SymmetricTrees, error_curves
+from hazeline.models.symmetric_trees import SymmetricTrees
 from hazeline.operators.metrics import error_summary
 from hazeline.operators.splitting import with_folds
 from hazeline.session import side_by_side, small_table
@@ -58,7 +59,7 @@ def fit_all(
 def evaluate(models: Mapping[str, Regressor], tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The errors of every named model on every named table, keyed by ``model`` and ``split_name``."""
     summaries = [
-        error_summary(model.transform(rows), label).select(F.lit(name).alias("model"), F.lit(split).alias("split_name"), "*")
+        error_summary(model.transform(rows), label).withColumns({"model": F.lit(name), "split_name": F.lit(split)})
         for name, model in models.items()
         for split, rows in tables.items()
     ]
@@ -93,22 +94,18 @@ def grid_search(
     """
     if rows.count() < 2 * folds:
         raise ValueError(f"{folds} folds need at least {2 * folds} rows to be scored")
-    longest = {(setting.tree_depth, setting.learning_rate): setting for setting in sorted(grid)}
-    model_numbers = {family: number for number, family in enumerate(longest)}
+    longest = list({(setting.tree_depth, setting.learning_rate): setting for setting in sorted(grid)}.values())
     folded = with_folds(rows, row_id, folds)
 
-    def score_fold(fold: int) -> dict[tuple[int, int], float]:
+    def score_fold(fold: int) -> dict[Boosting, float]:
         held_out = F.col("fold_no") == fold
-        models = fit_together(list(longest.values()), folded.where(~held_out), features, label)
+        models = fit_together(longest, folded.where(~held_out), features, label)
         curves = error_curves(models, folded.where(held_out), label)
         stages = curves.where(F.col("tree_count").isin({setting.tree_count for setting in grid}))
-        return {(stage.model_no, stage.tree_count): stage.r2 for stage in stages.collect()}
+        return {replace(longest[stage.model_no], tree_count=stage.tree_count): stage.r2 for stage in stages.collect()}
 
     by_fold = side_by_side(rows.sparkSession, score_fold, range(1, folds + 1))
-    mean_r2 = {
-        setting: fmean(r2[model_numbers[setting.tree_depth, setting.learning_rate], setting.tree_count] for r2 in by_fold)
-        for setting in grid
-    }
+    mean_r2 = {setting: fmean(scores[setting] for scores in by_fold) for setting in grid}
     best = max(mean_r2, key=mean_r2.get)
     log.info("best setting: %s, mean R2 %.4f", best, mean_r2[best])
     return Search(mean_r2, best, best.fit(rows, features, label))

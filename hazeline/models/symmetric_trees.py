@@ -1,6 +1,6 @@
-"""A fitted sum of symmetric trees: scoring, the error after each tree, and feature importances."""
+"""A fitted sum of symmetric trees, as a table and as a scorer."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.sql_text import quote
-from hazeline.models.tree_arrays import MAX_DEPTH, TreeArrays, as_matrix, leaf_numbers, summed_outputs, tree_outputs
-from hazeline.operators.columns import aggregate, as_doubles
-from hazeline.operators.joins import join_on
-from hazeline.operators.metrics import r2_from_errors
+from hazeline.models.tree_arrays import MAX_DEPTH, TreeArrays, as_matrix, summed_outputs
 from hazeline.schema import TABLE_SCHEMAS
 from hazeline.session import small_table
 
@@ -46,7 +43,8 @@ class SymmetricTrees:
         if unknown:
             raise ValueError(f"the trees use unknown features: {sorted(unknown, key=str)}")
         # No value exceeds an infinite border, so levels added to a shallower tree change nothing.
-        arrays = TreeArrays(np.zeros((count, depth), int), np.full((count, depth), np.inf), np.zeros((count, 1 << depth)))
+        shape = (count, depth)
+        arrays = TreeArrays(np.zeros(shape, int), np.full(shape, np.inf), np.zeros((count, 1 << depth)))
         for position, tree in enumerate(ordered):
             levels = len(tree["features"])
             arrays.columns[position, :levels] = [features.index(name) for name in tree["features"]]
@@ -68,73 +66,5 @@ class SymmetricTrees:
         def predict(*columns: pa.Array) -> pa.Array:
             return pa.array(summed_outputs(as_matrix(columns), arrays))
 
-        return rows.withColumn("prediction", predict(*[F.expr(f"double({quote(name)})") for name in self.features]))
-
-    def error_curve(self, rows: DataFrame, label: str) -> DataFrame:
-        """The ``error_curves`` of this one model, with the ``tree_id`` of each stage's last tree."""
-        stages = small_table(rows.sparkSession, enumerate(self.tree_ids, 1), "tree_count int, tree_id bigint")
-        return stages.join(error_curves([self], rows, label).drop("model_no"), "tree_count", "left")
-
-    def importances(self, rows: DataFrame) -> DataFrame:
-        """Each feature's percentage of the change in prediction that the splits cause over ``rows``, and its ``place``.
-
-        A level's split separates pairs of leaves. A pair with c1 and c2 rows and values v1 and v2 counts
-        c1 * c2 * (v1 - v2)^2 / (c1 + c2): the squared change that merging the two would make.
-        """
-        spark = rows.sparkSession
-        leaves = aggregate(self._occupied_leaves(rows), ["tree", "leaf", "value"], {"row_count": "double(sum(row_count))"})
-        levels = small_table(spark, enumerate(self.arrays.columns.tolist()), "tree int, columns array<int>")
-        sides = leaves.join(levels, "tree").selectExpr("*", "posexplode(columns) as (level, column)")
-        pairs = aggregate(
-            sides.withColumn("pair", F.expr("leaf | shiftleft(1, level)")),
-            ["tree", "level", "pair", "column"],
-            {"change": "min(row_count) * max(row_count) * pow(max(value) - min(value), 2) / sum(row_count)"},
-        )
-        features = small_table(spark, enumerate(self.features), "column int, feature_name string")
-        changes = features.join(aggregate(pairs, ["column"], {"change": "sum(change)"}), "column", "left")
-        shares = changes.selectExpr("feature_name", "coalesce(100 * try_divide(change, sum(change) over ()), 0) as importance")
-        return shares.selectExpr("*", "row_number() over (order by importance desc, feature_name) as place")
-
-    def _occupied_leaves(self, rows: DataFrame) -> DataFrame:
-        arrays = self.arrays
-
-        def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(arrays.leaves.shape, np.int64)
-            for batch in batches:
-                for tree, leaf in enumerate(leaf_numbers(as_matrix(batch.columns), arrays.columns, arrays.borders)):
-                    counts[tree] += np.bincount(leaf, minlength=counts.shape[1])
-            occupied = counts.nonzero()
-            yield pa.record_batch([*occupied, arrays.leaves[occupied], counts[occupied]], ["tree", "leaf", "value", "row_count"])
-
-        inputs = as_doubles(rows, self.features)
-        return inputs.mapInArrow(count_rows, "tree bigint, leaf bigint, value double, row_count bigint")
-
-
-def error_curves(models: Sequence[SymmetricTrees], rows: DataFrame, label: str) -> DataFrame:
-    """``rmse``, ``r2`` and ``label_variance`` per ``model_no`` and ``tree_count``, for models with the same features.
-
-    Each task follows its rows' residuals through all trees and passes on one sum per tree.
-    """
-    ensembles = [model.arrays for model in models]
-
-    def sum_squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(len(trees.leaves)) for trees in ensembles]
-        for batch in batches:
-            matrix = as_matrix(batch.columns)
-            for trees, total in zip(ensembles, totals):
-                residuals = matrix[-1].copy()
-                for stage, output in enumerate(tree_outputs(matrix, trees)):
-                    residuals -= output
-                    total[stage] += np.square(residuals).sum()
-        for model_no, total in enumerate(totals):
-            stages = np.arange(1, len(total) + 1, dtype=np.int32)
-            yield pa.record_batch([np.full_like(stages, model_no), stages, total], ["model_no", "tree_count", "errors"])
-
-    labelled = as_doubles(rows, [*models[0].features, label]).dropna(subset=[label])
-    partial = labelled.mapInArrow(sum_squared_errors, "model_no int, tree_count int, errors double")
-    y = quote(label)
-    labels = aggregate(labelled, [], {"pairs": "count(*)", "label_variance": f"var_pop({y})", "constant": f"min({y}) = max({y})"})
-    curves = join_on(aggregate(partial, ["model_no", "tree_count"], {"errors": "sum(errors)"}), labels, [])
-    squared_error = F.try_divide("errors", "pairs")
-    r2 = r2_from_errors(F.col("pairs"), squared_error, F.col("label_variance"), F.col("constant"))
-    return curves.select("model_no", "tree_count", F.sqrt(squared_error).alias("rmse"), r2.alias("r2"), "label_variance")
+        inputs = [F.expr(f"double({quote(name)})") for name in self.features]
+        return rows.withColumn("prediction", predict(*inputs))

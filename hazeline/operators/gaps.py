@@ -26,11 +26,11 @@ def gap_runs(rows: DataFrame, panel: Panel) -> DataFrame:
     observed_ids = {aliases[name]: f"if({quote(name)} is null, null, {quote(panel.row_id)})" for name in panel.values}
     marked = with_neighbours(panel.select(rows).where(panel.placed), [panel.entity], panel.order, observed_ids)
     cells = {
-        name: f"struct({quote(name)} is null as _missing, {alias}_before as _follows, {alias}_after is not null as _ends)"
+        name: f"struct({quote(name)} is null as _gap, {alias}_before as _follows, {alias}_after is not null as _ends)"
         for name, alias in aliases.items()
     }
     gaps = one_row_per_column(with_expressions(marked, cells), [panel.entity, *panel.order], panel.values)
-    runs = gaps.where("_missing").groupBy(panel.entity, "column_name", "_follows", "_ends").agg(
+    runs = gaps.where("_gap").groupBy(panel.entity, "column_name", "_follows", "_ends").agg(
         F.min(F.struct(*panel.order)).alias("_first"),
         F.max(panel.time).alias("last_at"),
         F.count("*").alias("row_count"),

@@ -99,8 +99,8 @@ def counted_middles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     # Up to three buckets are left of each column: their first rank is one past ``_before``.
     at_ranks = [f"max(if({rank} - _before between 1 and _size, _low, null))" for rank in _middle_ranks("_count")]
     middles = aggregate(buckets, series, {"_middle": _middle("max(_count)", at_ranks)})
-    by_column = {name: f"any_value(_middle) filter (where _column = {position})" for position, name in enumerate(columns)}
-    return aggregate(middles, keys, by_column)
+    pivoted = {name: f"first(_middle) filter (where _column = {position})" for position, name in enumerate(columns)}
+    return aggregate(middles, keys, pivoted)
 
 
 def _histogram(cells: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
@@ -109,8 +109,10 @@ def _histogram(cells: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
 
 
 def _around_the_middle(buckets: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Keep the buckets with a middle rank. ``_before`` comes in as the values below the divided range, and goes out
-    as the values below the bucket."""
+    """Keep the buckets that hold a middle rank.
+
+    ``_before`` comes in as the number of values below the range that was divided, and leaves as that below the bucket.
+    """
     in_order = Window.partitionBy(*series, "_before").orderBy("_low")
     placed = buckets.withColumn("_before", F.col("_before") + F.sum("_size").over(in_order) - F.col("_size"))
     first, _, last = _middle_ranks("_count")
@@ -132,5 +134,5 @@ def _middle_ranks(count: str) -> list[str]:
 
 def _middle(count: str, values: Sequence[str]) -> str:
     below, middle, above = values
-    median = f"if({count} % 2 = 1, {middle}, {below} / 2 + {middle} / 2)"
+    median = f"if({count} % 2 = 1, {middle}, ({below} + {middle}) / 2)"
     return f"struct({count} as count, {below} as below, {middle} as middle, {above} as above, {median} as median)"

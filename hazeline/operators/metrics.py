@@ -26,8 +26,11 @@ def r2_from_errors(pair_count: Column, squared_error: Column, variance: Column,
 
     It is null below two pairs. Against a constant label, a perfect fit scores 1 and any other 0.
     """
-    r2 = F.when(constant_label, (squared_error == 0).cast("double")).otherwise(1 - F.try_divide(squared_error, variance))
-    return F.when(pair_count >= 2, r2)
+    return (
+        F.when(pair_count < 2, None)
+        .when(constant_label, (squared_error == 0).cast("double"))
+        .otherwise(1 - F.try_divide(squared_error, variance))
+    )
 
 
 def error_aggregates(actual: str, predicted: str) -> list[Column]:
@@ -101,7 +104,8 @@ def residual_quantiles(
 ) -> DataFrame:
     """Sketched percentiles of each group's residuals. One sketch serves them all, so they never cross."""
     sketch = F.percentile_approx("_residual", [percent / 100 for percent in percents], SKETCH_ACCURACY)
-    groups = _pairs(rows, actual, predicted).groupBy(*keys).agg(F.count("*").alias("pair_count"), sketch.alias("_values"))
+    pairs = _pairs(rows, actual, predicted)
+    groups = pairs.groupBy(*keys).agg(F.count("*").alias("pair_count"), sketch.alias("_values"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "_values")).alias("pct", "residual_estimate")
     return groups.select(*keys, "pair_count", by_percent).select(*keys, "pct", "pair_count", "residual_estimate")
 

@@ -140,7 +140,7 @@ def _choose_cuts(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -
     spark = rows.sparkSession
     lengths = aggregate(rows, series, {"_length": "count(*)"})
     row_count, longest = lengths.selectExpr("coalesce(sum(_length), 0)", "coalesce(max(_length), 0)").first()
-    fair_share = min(row_count // int(spark.conf.get("spark.sql.shuffle.partitions")), _LONG_SERIES_ROWS)
+    fair_share = min(row_count // settings.shuffle_partitions(spark), _LONG_SERIES_ROWS)
     slice_rows = max(settings.SLICE_ROWS.of(spark), fair_share // _SLICES_PER_PARTITION, row_count // MOST_CUTS)
     if longest <= max(fair_share, slice_rows):
         return None

@@ -44,7 +44,8 @@ def column_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """The rows per non-null value, with ``place`` 1 for the most frequent; ties go to the smaller value."""
     counts = materialize(aggregate(rows.dropna(subset=[column]), [column], {"row_count": "count(*)"}))
-    return with_positions(counts.withColumn("_rarity", -F.col("row_count")), ["_rarity", column], "place", 1).drop("_rarity")
+    ranked = with_positions(counts.withColumn("_rarity", -F.col("row_count")), ["_rarity", column], "place", first=1)
+    return ranked.drop("_rarity")
 
 
 def head(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:

@@ -44,7 +44,9 @@ def interpolate_reversibly(rows: DataFrame, panel: Panel) -> DataFrame:
 
 def without_fills(rows: DataFrame, panel: Panel) -> DataFrame:
     """Undo ``interpolate_reversibly``, so that an earlier fill is never mistaken for an observation."""
-    observed = {name: f"if(getbit(observed_flags, {bit}) = 1, {quote(name)}, null)" for bit, name in enumerate(panel.values)}
+    observed = {
+        name: f"if(getbit(observed_flags, {bit}) = 1, {quote(name)}, null)" for bit, name in enumerate(panel.values)
+    }
     return with_expressions(rows, observed).drop("observed_flags")
 
 

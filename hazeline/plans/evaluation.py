@@ -20,7 +20,7 @@ def score_holdout(model: Regressor, rows: DataFrame, keep: list[str], label: str
 
 
 def errors_by_label_origin(readings: DataFrame, model: Regressor) -> DataFrame:
-    """The model's errors on the cleaned readings, by whether the label was ``observed``, ``interpolated`` or ``median``."""
+    """The model's errors on the cleaned readings, per ``label_origin``: observed, interpolated or median."""
     cleaned = clean_readings(readings.withColumn("_observed", present(LABEL).isNotNull()))
     origin = F.when(F.col("_observed"), "observed").when(F.col(LABEL).isNull(), "median").otherwise("interpolated")
     rows = fill_with_values(cleaned.interpolated.withColumn("label_origin", origin), cleaned.medians)

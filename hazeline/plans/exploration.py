@@ -31,7 +31,8 @@ def run_exploration(collection: DataFrame, report_folder: str) -> DataFrame:
         column_means(rows, NUMBERS).toDF("column_name", f"rows_{point}", f"missing_{point}", f"mean_{point}")
         for point, rows in points.items()
     )
-    return before.join(interpolated.select("column_name", "missing_interpolated"), "column_name").join(after, "column_name")
+    left_by_interpolation = interpolated.select("column_name", "missing_interpolated")
+    return before.join(left_by_interpolation, "column_name").join(after, "column_name")
 
 
 def _describe(rows: DataFrame, point: str, report_folder: str) -> None:

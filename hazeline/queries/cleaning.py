@@ -39,7 +39,8 @@ def parse_date_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's year and month, the keys of the median fills."""
-    return _timed_readings(spark, data_dir).select("reading_id", "observed_at").withColumns(times.calendar_parts("observed_at"))
+    rows = _timed_readings(spark, data_dir).select("reading_id", "observed_at")
+    return rows.withColumns(times.calendar_parts("observed_at"))
 
 
 def fill_entity_key(spark: SparkSession, data_dir: str) -> DataFrame:

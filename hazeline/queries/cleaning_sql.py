@@ -12,11 +12,13 @@ from hazeline.queries.common_sql import (
     stacked,
 )
 
-_DATED = f"{TIMED}, dated as (select *, year(observed_at)::int as year_no, month(observed_at)::int as month_no from timed)"
+_DATED = f"""{TIMED}, dated as (
+    select *, year(observed_at)::int as year_no, month(observed_at)::int as month_no from timed)"""
 
 
 def _median_fill(*keys: str) -> str:
-    return f"with {_DATED} select {', '.join(['reading_id', *keys])}, {ALL_NUMBERS} from ({median_filled('dated', *keys)})"
+    columns = ", ".join(["reading_id", *keys, ALL_NUMBERS])
+    return f"with {_DATED} select {columns} from ({median_filled('dated', *keys)})"
 
 
 PARSE_DATE_LENIENT = f"with {TIMED} select reading_id, date_text, observed_at from timed"

@@ -61,13 +61,14 @@ def median_filled(table: str, *keys: str) -> str:
     """A select of ``table`` with its gaps filled by the medians of each group, or of the whole table."""
     in_group = each("@ is not null", keys, " and ") or "true"
     window = f"partition by {', '.join(keys)}" if keys else ""
-    return f"select * replace ({each(f'coalesce(@, if({in_group}, median(@) over ({window}), null)) as @')}) from {table}"
+    fills = each(f"coalesce(@, if({in_group}, median(@) over ({window}), null)) as @")
+    return f"select * replace ({fills}) from {table}"
 
 
 def tree_leaves(table: str, row_id: str) -> str:
     """A select of the ``leaf`` and its ``output`` for each row of ``table`` in each deployed tree."""
     columns = f"list_transform(features, lambda name: list_position({list(MEASURES)}, name))"
-    leaf = " + ".join(f"(inputs[positions[{level + 1}]] > borders[{level + 1}])::int * {2**level}" for level in range(8))
+    leaf = " + ".join(f"(inputs[positions[{bit + 1}]] > borders[{bit + 1}])::int * {2**bit}" for bit in range(8))
     return f"""select {row_id}, tree_id, {leaf} as leaf, leaves[leaf + 1] as output
         from (select {row_id}, [{each('@', MEASURES)}] as inputs from {table}),
              (select *, {columns} as positions from deployed_trees)"""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.models.diagnostics import error_curve, importances
 from hazeline.operators import metrics
 from hazeline.plans.evaluation import errors_by_label_origin
 from hazeline.queries.scoring import deployed_predictor, deployed_trees
@@ -64,10 +65,10 @@ def filled_label_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployed_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's test error after each of its trees, which shows how many are worth keeping."""
-    curve = deployed_trees(spark, data_dir).error_curve(read_table(spark, data_dir, "test_split"), LABEL)
+    curve = error_curve(deployed_trees(spark, data_dir), read_table(spark, data_dir, "test_split"), LABEL)
     return curve.select("tree_id", "tree_count", "rmse", "r2")
 
 
 def deployed_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each pollutant changes the deployed model's predictions over the training rows."""
-    return deployed_trees(spark, data_dir).importances(read_table(spark, data_dir, "train_split"))
+    return importances(deployed_trees(spark, data_dir), read_table(spark, data_dir, "train_split"))

@@ -52,7 +52,8 @@ with {CLEANED}, complete as (select * from cleaned where {each("@ is not null",
     select reading_id, case when timed.aqi is not null then 'observed' when interpolated.aqi is null then 'median'
         else 'interpolated' end as label_origin
     from timed join interpolated using (reading_id))
-select label_origin, {_ERRORS} from ({predicted("complete", "reading_id")}) join origins using (reading_id) group by all"""
+select label_origin, {_ERRORS}
+from ({predicted("complete", "reading_id")}) join origins using (reading_id) group by all"""
 
 DEPLOYED_ERROR_CURVE = f"""
 with staged as (

@@ -107,8 +107,10 @@ def document_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both splits as the training job reads them, after they were saved as CSV."""
-    folders = land_splits(spark, data_dir)._asdict()
-    train, test = (read_split(spark, path).select(F.lit(name).alias("split_name"), "*") for name, path in folders.items())
+    train, test = (
+        read_split(spark, path).select(F.lit(name).alias("split_name"), "*")
+        for name, path in land_splits(spark, data_dir)._asdict().items()
+    )
     return train.unionByName(test)
 
 

@@ -11,7 +11,8 @@ _LATIN_1 = """coalesce(array_to_string(
 _UPLOADS = rf"""texts as (
     select file_id, string_split({_LATIN_1}, chr(10)) as parts from csv_files
 ), raw_lines as (
-    select file_id, generate_subscripts(parts, 1) as line_no, regexp_replace(unnest(parts), '\r$', '') as line from texts
+    select file_id, generate_subscripts(parts, 1) as line_no, regexp_replace(unnest(parts), '\r$', '') as line
+    from texts
 ), lines as (
     select file_id, line_no, line_no = min(line_no) over (partition by file_id) as is_header,
         list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
@@ -101,7 +102,8 @@ with {_DOCUMENTS}, entries as (
     from documents, json_each(document) as entry)
 select key_name, (select count(*) from documents) as document_count,
     (select count(*) from documents) - count(*) as absent_count,
-    count(*) filter (value_type = 'NULL') as null_count, count(*) filter (value_type in {_NUMBER_TYPES}) as number_count,
+    count(*) filter (value_type = 'NULL') as null_count,
+    count(*) filter (value_type in {_NUMBER_TYPES}) as number_count,
     count(*) - null_count - number_count as other_count,
     case when other_count > 0 then 'other' when number_count > 0 then 'numeric' else 'empty' end as kind
 from entries group by key_name"""
@@ -119,7 +121,8 @@ _WINNERS = f"""{PLACED}, {LATE}, winners as (
         select *, 'stored' as origin, reading_id as source_id from placed
         union all by name
         select *, 'late' as origin, update_id as source_id from late where city is not null and observed_at is not null)
-    qualify row_number() over (partition by city, observed_at order by delivered_at desc nulls last, source_id desc) = 1)"""
+    qualify row_number() over (
+        partition by city, observed_at order by delivered_at desc nulls last, source_id desc) = 1)"""
 
 UPSERT_READINGS = f"with {_WINNERS} select * from winners"
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.models.boosting import PRODUCTION, UNTUNED
+from hazeline.models.diagnostics import importances
 from hazeline.models.linear import cross_validate_linear
 from hazeline.models.predictor import Predictor
 from hazeline.models.selection import LEARNERS, Regressor, evaluate, grid_search
@@ -73,7 +74,7 @@ def boosting_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The production booster, fitted on the raw readings with the city as a category, scoring the labelled late rows."""
+    """The labelled late rows, scored by the production booster fitted on raw readings with the city as a category."""
     train = read_table(spark, data_dir, "readings").dropna(subset=[LABEL])
     late = read_table(spark, data_dir, "late_readings").dropna(subset=[LABEL]).dropDuplicates(["update_id"])
     predictor = Predictor.fit(train, [*MEASURES, "city"], LABEL)
@@ -113,7 +114,7 @@ def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pollutants, ranked by how much the untuned booster relies on them."""
     train = read_table(spark, data_dir, "train_split")
-    return UNTUNED.fit(train, MEASURES, LABEL).importances(train)
+    return importances(UNTUNED.fit(train, MEASURES, LABEL), train)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The production model's test predictions before saving and after loading, with and without the optional measures."""
+    """Test predictions before saving the production model and after loading it, with and without optional measures."""
     train, test = _splits(spark, data_dir)
     path = new_folder(spark, "model")
     fitted = Predictor.fit(train, MEASURES, LABEL)

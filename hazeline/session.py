@@ -22,6 +22,8 @@ TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles more classes than the default cache holds, so its streams and loops would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # By default a stream spends one task on each new file just to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams accept rows however late, so their state has to be able to outgrow the heap.

@@ -32,3 +32,9 @@ BROADCAST_BYTES = Limit("spark.hazeline.broadcastBytes", 32 * 1024 * 1024)
 
 # The most training rows in one packed block of the booster.
 BLOCK_ROWS = Limit("spark.hazeline.blockRows", 250_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,7 +1,7 @@
 """Numbered sub-folders that count only once they are completely written.
 
 A writer fills a new sub-folder and then adds an empty marker file. Readers skip folders without the marker, so a job
-that stops midway leaves nothing visible, and its rerun has nothing to delete or rename. One writer at a time is assumed.
+that stops midway leaves nothing visible, and its rerun has nothing to delete or rename. It takes one writer at a time.
 """
 
 import re

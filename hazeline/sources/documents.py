@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.sql_text import quote
-from hazeline.operators.columns import aggregate, nan_to_null
+from hazeline.operators.columns import nan_to_null
 from hazeline.schema import NUMBERS, SOURCE_NAMES
 from hazeline.workspace import materialize
 
@@ -21,7 +21,7 @@ _BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 
 def parse_document(text: str) -> Column:
-    """A map from keys to typed values, or null unless the text is one complete JSON object. A bare NaN reads as null."""
+    """A map from keys to typed values, or null unless the text is one complete JSON object. A bare NaN is null."""
     line = F.col(text)
     strict = F.when(line.contains("NaN"), F.regexp_replace(line, _BARE_NAN, "$1null")).otherwise(line)
     # The parser ignores whatever follows the first value. As the only member of a list, nothing may follow it.
@@ -71,7 +71,9 @@ def scan_documents(lines: DataFrame, text: str = "json_text") -> ScannedDocument
             "_others": F.array_except(F.map_keys("document"), F.lit(list(keys.values()))),
         }
     )
-    fields = {name: f"_texts[{texts.index(name)}]" if name in texts else f"_numbers[{NUMBERS.index(name)}]" for name in keys}
+    fields = {
+        name: f"_texts[{texts.index(name)}]" if name in texts else f"_numbers[{NUMBERS.index(name)}]" for name in keys
+    }
     scanned = materialize(
         parsed.selectExpr(
             *keep,
@@ -90,7 +92,7 @@ def scan_documents(lines: DataFrame, text: str = "json_text") -> ScannedDocument
 
 
 def profile_keys(lines: DataFrame, text: str = "json_text") -> DataFrame:
-    """Per key of any complete document: how often it is absent, null, a number or something else, and so its ``kind``."""
+    """Per key of the complete documents: how often it is absent, null, a number or other, and so its ``kind``."""
     # Each document is counted at its first entry, or at its one null row if it is empty, which saves a second parse.
     documents = lines.select(parse_document(text).alias("document"))
     entries = documents.selectExpr("document is not null as complete", "document").selectExpr(

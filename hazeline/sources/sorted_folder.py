@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.joins import lookup
 from hazeline.operators.ordered import with_earlier_totals
+from hazeline.settings import shuffle_partitions
 from hazeline.workspace import materialize
 
 # Spark pads the task number in a file name to five digits; beyond that, name order is not task order.
@@ -19,9 +20,8 @@ def write_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> None:
     Ranges are drawn on the whole of ``order``, so if it ends in a row id, a hot leading key spreads over many files.
     """
     sort = [F.asc_nulls_last(name) for name in order]
-    conf = rows.sparkSession.conf
-    tasks = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(_MOST_FILES, *sort) if int(tasks) > _MOST_FILES else rows.repartitionByRange(*sort)
+    too_many = shuffle_partitions(rows.sparkSession) > _MOST_FILES
+    ranged = rows.repartitionByRange(_MOST_FILES, *sort) if too_many else rows.repartitionByRange(*sort)
     ranged.sortWithinPartitions(*sort).write.option("maxRecordsPerFile", 0).parquet(folder)
 
 

@@ -1,4 +1,4 @@
-"""Live summaries of streams. Each is a running aggregate with a few numbers of state per key, and no row is too late."""
+"""Live summaries: running aggregates with a few numbers of state per key, for which no row is too late."""
 
 from typing import NamedTuple
 
@@ -47,10 +47,9 @@ def city_status(readings: DataFrame) -> Monitor:
     """Per city, its latest measured index with that value's band, and how many measured rows it has sent."""
     measured = timed(readings).dropna(subset=["city", "observed_at", LABEL])
     latest = F.max(F.struct("observed_at", "reading_id", LABEL)).alias("latest")
-    board = measured.groupBy("city").agg(F.count("*").alias("row_count"), latest)
-    index = F.col(f"latest.{LABEL}")
-    columns = ["city", "row_count", "latest.reading_id", "latest.observed_at", index]
-    return Monitor(board.select(*columns, bands.category(index).alias("category"), bands.color(index).alias("color")), ["city"])
+    totals = measured.groupBy("city").agg(F.count("*").alias("row_count"), latest)
+    board = totals.select("city", "row_count", "latest.reading_id", "latest.observed_at", f"latest.{LABEL}")
+    return Monitor(board.withColumns(bands.band_columns(F.col(LABEL))).drop("message"), ["city"])
 
 
 def hourly_band_counts(requests: DataFrame, predictor: Predictor) -> Monitor:

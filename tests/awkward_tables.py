@@ -85,7 +85,9 @@ def _tree(chance: random.Random, tree_id: int) -> dict:
 
 
 def _request(chance: random.Random, request_id: int) -> dict:
-    fields = {name: chance.choice(FORM_FIELDS) if chance.random() < 0.1 else str(chance.randrange(100)) for name in MEASURES}
+    fields = {
+        name: chance.choice(FORM_FIELDS) if chance.random() < 0.1 else str(chance.randrange(100)) for name in MEASURES
+    }
     received_at = datetime(2024, 3, 10, 1) + timedelta(minutes=2 * request_id)
     return fields | {"request_id": request_id, "received_at": received_at, "nh3": "", "remark": "ignored"}
 
@@ -104,7 +106,8 @@ def _log(chance: random.Random) -> list[dict]:
 def awkward_tables() -> dict[str, list[dict]]:
     chance = random.Random(7)
     readings = [_record(chance) | {"reading_id": reading_id} for reading_id in chance.sample(range(-500, 500), 400)]
-    readings += [{"reading_id": 2**62, "city": "Alone", "date_text": "0001-01-01"}, {"reading_id": 901, "city": "Undated"}]
+    readings.append({"reading_id": 2**62, "city": "Alone", "date_text": "0001-01-01"})
+    readings.append({"reading_id": 901, "city": "Undated"})
     late = [
         _record(chance) | {"update_id": update_id, "delivered_at": datetime(2024, 1, chance.randint(1, 3))}
         for update_id in range(-20, 60)

@@ -21,6 +21,8 @@ def spark() -> SparkSession:
     return build_session(
         "local[*]",
         {
+            # On tables this small, the JVM's optimising compiler costs more time than it wins.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/New_York",

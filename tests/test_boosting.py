@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from hazeline import settings
-from hazeline.models import boosting
+from hazeline.models import boosting, boosting_blocks
 from hazeline.models.boosting import Boosting, fit_together
 from hazeline.models.boosting_steps import LEAF_PENALTY, add_tallies, fit_leaves, tally_rows
+from hazeline.models.diagnostics import importances
 from hazeline.models.predictor import Predictor
 from hazeline.models.selection import GRID, grid_search
 from hazeline.models.symmetric_trees import SymmetricTrees
@@ -33,7 +34,7 @@ def curved(spark):
 def leaves_tree_by_tree(values, residuals, columns, borders, rate):
     fitted, residuals = [], residuals.copy()
     for tree_columns, tree_borders in zip(columns, borders):
-        leaf = sum((values[column] > border) << bit for bit, (column, border) in enumerate(zip(tree_columns, tree_borders)))
+        leaf = 2 ** np.arange(len(tree_columns)) @ (values[tree_columns] > tree_borders[:, None])
         members = [leaf == number for number in range(2 ** len(tree_columns))]
         fitted.append(np.array([rate * residuals[rows].sum() / (rows.sum() + LEAF_PENALTY) for rows in members]))
         residuals -= fitted[-1][leaf]
@@ -61,7 +62,8 @@ def test_tallies_give_the_leaves_of_one_pass_per_tree(depth):
     np.testing.assert_allclose(fit_leaves([add_tallies(tallies[:3]), tallies[3]], 0.3), expected, atol=1e-12)
 
 
-def test_a_long_fit_is_exact_across_checkpoints_and_repeatable(curved):
+def test_a_long_fit_is_exact_across_checkpoints_and_repeatable(curved, monkeypatch):
+    monkeypatch.setattr(boosting, "_WORK_PER_CHECKPOINT", 0)
     setting = Boosting(3, 170, 0.1)
     model = setting.fit(curved, FEATURES, "y")
     assert_leaves_were_fitted_on_all_rows(model, curved, setting)
@@ -69,7 +71,7 @@ def test_a_long_fit_is_exact_across_checkpoints_and_repeatable(curved):
 
 
 def test_models_share_passes_over_many_shards_and_blocks(spark, curved, monkeypatch):
-    monkeypatch.setattr(boosting, "_PARTITION_BYTES", 3_000)
+    monkeypatch.setattr(boosting_blocks, "_SHARD_BYTES", 3_000)
     targets = [Boosting(2, 5, 0.5), Boosting(4, 20, 0.3)]
     with configured(spark, {settings.BLOCK_ROWS.key: 80}):
         models = fit_together(targets, curved, FEATURES, "y")
@@ -81,9 +83,9 @@ def test_models_share_passes_over_many_shards_and_blocks(spark, curved, monkeypa
 def test_the_booster_learns_curves_and_missingness_and_ignores_noise(curved):
     model = Boosting(4, 60, 0.2).fit(curved.where("id < 2400"), FEATURES, "y")
     assert error_summary(model.transform(curved.where("id >= 2400")), "y").first().r2 > 0.97
-    importances = {row.feature_name: row.importance for row in model.importances(curved).collect()}
-    assert sum(importances.values()) == pytest.approx(100)
-    assert importances["noise"] < 3
+    shares = {row.feature_name: row.importance for row in importances(model, curved).collect()}
+    assert sum(shares.values()) == pytest.approx(100)
+    assert shares["noise"] < 3
 
 
 def test_one_row_is_enough_but_none_is_not(spark):

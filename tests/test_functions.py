@@ -37,7 +37,8 @@ def test_hours_and_elapsed_seconds_ignore_daylight_saving(spark):
     zoneless = small_table(spark, [], "v timestamp_ntz").schema["v"].dataType
     first, *later = evaluate(spark, epoch_seconds("v", zoneless), times, "timestamp_ntz")
     assert [seconds - first for seconds in later] == [3600, 7200.25]
-    assert evaluate(spark, hour_start("v"), times, "timestamp_ntz") == [datetime(2020, 3, 8, hour) for hour in (1, 2, 3)]
+    hours = evaluate(spark, hour_start("v"), times, "timestamp_ntz")
+    assert hours == [datetime(2020, 3, 8, hour) for hour in (1, 2, 3)]
 
 
 def test_elapsed_seconds_of_dates(spark):
@@ -79,7 +80,8 @@ def test_the_message_rounds_the_value_but_not_its_band(spark):
 
 @given(st.lists(st.floats(-1e9, 1e9) | st.integers(-9999, 9999).map(lambda number: number / 1000), min_size=30))
 def test_values_are_shown_as_python_rounds_them(spark, values):
-    assert evaluate(spark, bands.shown_value(F.col("v")), values, "double") == [str(round(value, 2)) for value in values]
+    shown = evaluate(spark, bands.shown_value(F.col("v")), values, "double")
+    assert shown == [str(round(value, 2)) for value in values]
 
 
 @given(st.lists(st.lists(st.text('ab ,"\\é', max_size=5), min_size=1, max_size=5), min_size=20), st.booleans())

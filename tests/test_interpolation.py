@@ -42,17 +42,19 @@ def test_cleaning_takes_the_median_of_the_interpolated_values(spark):
 
 
 def test_rows_of_equal_time_are_ordered_by_id(spark):
-    rows = panel_rows(spark, [("A", 1, 0.1), ("A", 2, None), ("A", 2, 0.7), ("A", 2, None), ("A", 2, 9), ("A", 2, None)])
+    rows = panel_rows(spark, [("A", 1, 0.1)] + [("A", 2, value) for value in (None, 0.7, None, 9, None)])
     assert column_of(interpolate(rows, PANEL), "v", "id") == [0.1, 0.7, 0.7, 0.7, 9, 9]
 
 
 def test_rows_without_a_place_neither_give_nor_take(spark):
-    rows = panel_rows(spark, [("A", None, 99), ("A", None, None), ("A", 1, None), ("A", 2, 5), (None, 1, 7), (None, 2, None)])
+    untimed, unnamed = [("A", None, 99), ("A", None, None)], [(None, 1, 7), (None, 2, None)]
+    rows = panel_rows(spark, [*untimed, ("A", 1, None), ("A", 2, 5), *unnamed])
     assert column_of(interpolate(rows, PANEL), "v", "id") == [99, None, 5, 5, 7, None]
 
 
 def test_a_gap_may_span_many_slices(spark, any_limits):
-    rows = panel_rows(spark, [("A", 1, 0)] + [("A", day, None) for day in range(2, 31) for _ in range(3)] + [("A", 31, 30)])
+    gap = [("A", day, None) for day in range(2, 31) for _ in range(3)]
+    rows = panel_rows(spark, [("A", 1, 0), *gap, ("A", 31, 30)])
     assert all(row.v == pytest.approx(row.day.day - 1) for row in interpolate(rows, PANEL).collect())
 
 
@@ -76,14 +78,19 @@ def test_interpolation_agrees_with_pandas(spark, observations, sliced):
 
 def test_text_is_carried_forward_and_then_backward(spark, any_limits):
     values = [None, "x", *[None] * 20, "y", None]
-    carried = carry_values(panel_rows(spark, [("A", day, v) for day, v in enumerate(values, 1)], "string"), PANEL, ["v"])
+    rows = panel_rows(spark, [("A", day, value) for day, value in enumerate(values, 1)], "string")
+    carried = carry_values(rows, PANEL, ["v"])
     assert column_of(carried, "v", "id") == ["x"] * 22 + ["y"] * 2
     assert column_of(carried, "v_from", "id") == ["later", None, *["earlier"] * 20, None, "earlier"]
 
 
 @pytest.mark.parametrize(
     ("policy", "expected"),
-    [("greatest", [("C", 7), ("A", 1), ("C", 7)]), ("drop", [("A", 1), ("C", 7)]), ("keep", [(None, 4), ("A", 1), ("C", 7)])],
+    [
+        ("greatest", [("C", 7), ("A", 1), ("C", 7)]),
+        ("drop", [("A", 1), ("C", 7)]),
+        ("keep", [(None, 4), ("A", 1), ("C", 7)]),
+    ],
 )
 def test_null_entities_follow_the_policy(spark, policy, expected):
     cleaned = clean(panel_rows(spark, [(None, 1, None), ("A", 1, 1), ("C", 2, 7)]), PANEL, null_entity=policy)

@@ -75,8 +75,9 @@ def test_training_needs_the_label(spark, small_dir, tmp_path):
 
 
 def test_training_reports_its_score_and_can_run_alone_from_the_splits(spark, small_dir, tmp_path, caplog):
+    readings = read_table(spark, small_dir, "readings")
     with caplog.at_level(logging.INFO, "hazeline"):
-        splits, trained = end_to_end.run_etl_and_training(read_table(spark, small_dir, "readings"), str(tmp_path), QUICK)
+        splits, trained = end_to_end.run_etl_and_training(readings, str(tmp_path), QUICK)
     assert f"test R2: {trained.test_r2:.4f}" in caplog.text
     assert trained.test_r2 > 0.4
     again = run_training(spark, *splits.folders, str(tmp_path / "model"), Boosting(2, 3, 0.5))
@@ -122,13 +123,14 @@ def test_the_model_study_scores_every_model_and_writes_its_reports(spark, small_
     grid = [Boosting(2, 4, 0.01), Boosting(4, 12, 0.3)]
     rows = run_model_study(train, test, str(tmp_path), learners=QUICK_LEARNERS, grid=grid).collect()
     scores = {(row.model, row.stage): row.r2 for row in rows}
-    expected = {(name, "test") for name in [*QUICK_LEARNERS, "tuned"]} | {("boosting_default", "train"), ("tuned", "cv")}
-    assert set(scores) == expected
+    tested = {(name, "test") for name in [*QUICK_LEARNERS, "tuned"]}
+    assert set(scores) == tested | {("boosting_default", "train"), ("tuned", "cv")}
     assert scores["boosting_default", "train"] > scores["boosting_default", "test"] > 0.7
     assert read_folder(tmp_path / "best_setting")[["tree_depth", "tree_count"]].to_numpy().tolist() == [[4, 12]]
     assert len(read_folder(tmp_path / "correlations")) == len(NUMBERS) ** 2
     assert read_folder(tmp_path / "feature_importances")["importance"].is_monotonic_decreasing
-    assert read_folder(tmp_path / "residual_histogram")["row_count"].agg(["count", "sum"]).tolist() == [30, test.count()]
+    histogram = read_folder(tmp_path / "residual_histogram")
+    assert (len(histogram), histogram["row_count"].sum()) == (30, test.count())
 
     ranking = compare_models(train, test, QUICK_LEARNERS).orderBy("place").collect()
     assert [row.model for row in ranking] == sorted(QUICK_LEARNERS, key=lambda name: -scores[name, "test"])
@@ -146,14 +148,14 @@ DELIVERY = [
     {"update_id": 2, "delivered_at": datetime(2024, 1, 2), "city": "A", "date_text": "2020-01-05", "aqi": 90},
     {"update_id": 3, "delivered_at": datetime(2024, 1, 2), "city": "B", "date_text": "junk", "aqi": 1},
 ]
-OLDER_DELIVERY = [{"update_id": 9, "delivered_at": datetime(2024, 1, 1), "city": "A", "date_text": "2020-01-05", "aqi": 0}]
+OLDER_DELIVERY = [DELIVERY[1] | {"update_id": 9, "delivered_at": datetime(2024, 1, 1), "aqi": 0}]
 
 
 def test_a_merge_counts_its_changes_and_repeated_or_older_deliveries_make_none(spark, tmp_path):
     current = CurrentReadings(spark, str(tmp_path))
     current.create(table_of(spark, "readings", STORED))
-    merges = [current.merge(table_of(spark, "late_readings", rows)) for rows in (DELIVERY * 2, DELIVERY, OLDER_DELIVERY)]
-    assert merges == [(1, 1), (0, 0), (0, 0)]
+    deliveries = [table_of(spark, "late_readings", rows) for rows in (DELIVERY * 2, DELIVERY, OLDER_DELIVERY)]
+    assert [current.merge(delivery) for delivery in deliveries] == [(1, 1), (0, 0), (0, 0)]
     assert [row.aqi for row in current.read().orderBy("city", "observed_at").collect()] == [10, None, None, 90, 5]
     assert sorted(current.quarantine.read().select("origin", "source_id").collect()) == [("late", 3), ("stored", 5)]
 
@@ -173,7 +175,8 @@ def test_the_command_line_ingests_cleans_and_scores(spark, small_dir, tmp_path):
     cli.main(["ingest", storage.land_uploads(spark, small_dir), collection])
     cli.main(["etl", collection, f"{tmp_path}/artifacts"])
     assert read_folder(tmp_path / "artifacts" / "train").notna().all(axis=None)
-    cli.main(["import-model", f"{small_dir}/deployed_trees.parquet", storage.land_splits(spark, small_dir).train, model])
+    splits = storage.land_splits(spark, small_dir)
+    cli.main(["import-model", f"{small_dir}/deployed_trees.parquet", splits.train, model])
     cli.main(["score", f"{small_dir}/form_requests.parquet", model, f"{tmp_path}/results"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/results"), run_sql(scoring_sql.SCORE_REQUESTS, small_dir))
 

@@ -24,7 +24,7 @@ def test_medians_skip_missing_values_and_average_the_middle_two(spark):
 
 
 @given(st.lists(st.lists(st.none() | st.integers(0, 3) | st.floats(-1e6, 1e6), min_size=1), min_size=8, max_size=30))
-def test_narrowing_finds_the_middle_ranks_of_every_group(spark, groups):
+def test_histograms_find_the_middle_ranks_of_every_group(spark, groups):
     rows = small_table(spark, [(key, v) for key, values in enumerate(groups) for v in values], "key int, v double")
     with configured(spark, {settings.MEDIAN_ROWS.key: 2}):
         found = column_of(middle_values(rows, ["key"], ["v"]), "v", "key")
@@ -34,13 +34,14 @@ def test_narrowing_finds_the_middle_ranks_of_every_group(spark, groups):
         assert middle["median"] == (pytest.approx(np.median(list(ranked.values()))) if ranked else None)
 
 
-def test_several_narrowing_passes_stay_exact_on_hard_distributions(spark):
+def test_histograms_stay_exact_on_hard_distributions(spark):
     shapes = {
         "spread": "double(hash(id))",
         "ascending": "double(id)",
         "crowded": "1000 + pmod(hash(id), 100000) * 1e-12",
         "one_value_in_the_middle": "if(id % 3 = 0, 0d, hash(id))",
         "two_halves": "if(id % 2 = 0, -1d, 1e300)",
+        "tiny": "(id % 7 - 2) * 5e-324",
         "mostly_missing": "if(id % 20000 = 0, double(id), null)",
     }
     rows = spark.range(0, 120_000, 1, 7).selectExpr(*[f"{value} as {name}" for name, value in shapes.items()])

@@ -55,7 +55,7 @@ def test_averaging_trees_predict_well_and_within_the_labels(spark, small_dir, qu
 
 
 def test_a_gradient_boosting_step_removes_the_stated_share_of_the_residual(spark):
-    rows = small_table(spark, [(a, b, 100 * a + 10 * b) for a in (0, 1) for b in (0, 1)], "a double, b double, y double")
+    rows = small_table(spark, [(0, 0, 0), (0, 1, 10), (1, 0, 100), (1, 1, 110)], "a double, b double, y double")
     model = fit_gradient_boosting(rows, ["a", "b"], "y", tree_count=2, depth=1, learning_rate=0.3)
     assert column_of(model.transform(rows), "prediction", "y") == pytest.approx([3.5, 6.5, 103.5, 106.5])
 
@@ -75,7 +75,8 @@ def test_adaboost_reports_each_tree_beats_its_first_and_can_be_saved(spark, smal
     loss = first.transform(train).selectExpr("avg(abs(aqi - prediction)) / max(abs(aqi - prediction))").first()[0]
     assert len(reports) == len(model.trees) == 8
     assert reports[0] == pytest.approx((1, loss, math.log((1 - loss) / loss)))
-    assert error_summary(model.transform(test), LABEL).first().r2 > error_summary(first.transform(test), LABEL).first().r2
+    boosted, single = (error_summary(fitted.transform(test), LABEL).first().r2 for fitted in (model, first))
+    assert boosted > single
     first.save(str(tmp_path / "model"))
     assert_same_rows(MllibModel.load(str(tmp_path / "model")).transform(test), first.transform(test))
 

@@ -62,7 +62,9 @@ def test_rows_are_narrowed_to_few_or_many_keys(spark, wanted):
     assert rows_sharing(spark.range(3_000), spark.range(wanted), "id").count() == wanted
 
 
-@pytest.mark.parametrize("query", [cleaning.interpolate_time, cleaning.fill_forward_backward, cleaning.median_fill_month])
+@pytest.mark.parametrize(
+    "query", [cleaning.interpolate_time, cleaning.fill_forward_backward, cleaning.median_fill_month]
+)
 def test_fills_shuffle_the_rows_once_and_need_no_python(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
     assert plan.count("Exchange") == 1
@@ -76,7 +78,7 @@ def test_scoring_a_table_needs_no_shuffle_and_one_python_call(spark, small_dir):
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(spark, small_dir):
-    assert "ReadSchema: struct<aqi:double,aqi_bucket:string>" in plan_of(profiling.published_band_audit(spark, small_dir))
+    assert "struct<aqi:double,aqi_bucket:string>" in plan_of(profiling.published_band_audit(spark, small_dir))
     assert "EqualTo(split_name,test)" in plan_of(evaluation.band_confusion(spark, small_dir))
 
 

@@ -107,5 +107,6 @@ def test_unseen_categories_have_no_slot(spark):
 
 def test_features_may_be_all_numbers_or_all_text(spark):
     rows = small_table(spark, [(1, 1, "b"), (2, 3, "a")], "id int, x int, c string")
-    assert sorted(Preprocessor.fit(rows, ["x"]).transform(rows, ["id"]).collect()) == [(1, 0, "x", -1), (2, 0, "x", 1)]
-    assert sorted(Preprocessor.fit(rows, ["c"]).transform(rows, ["id"]).collect()) == [(1, 1, "c=b", 1), (2, 0, "c=a", 1)]
+    numbers, texts = (Preprocessor.fit(rows, [name]).transform(rows, ["id"]).collect() for name in ("x", "c"))
+    assert sorted(numbers) == [(1, 0, "x", -1), (2, 0, "x", 1)]
+    assert sorted(texts) == [(1, 1, "c=b", 1), (2, 0, "c=a", 1)]

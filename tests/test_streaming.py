@@ -113,7 +113,8 @@ def test_corrections_may_arrive_in_any_order(spark, awkward_dir, landing, tmp_pa
 def test_earlier_fills_are_revised_as_readings_arrive(spark, awkward_dir, landing, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), loading.INTERPOLATED_KEYS)
     readings = stream_folder(spark, str(landing), "readings")
-    deliver(landing, shuffled_parts(read_arrow(awkward_dir, "readings")), lambda: loading.interpolate_arrivals(readings, table))
+    parts = shuffled_parts(read_arrow(awkward_dir, "readings"))
+    deliver(landing, parts, lambda: loading.interpolate_arrivals(readings, table))
     expected = run_sql(streams_sql.STREAM_INTERPOLATE, awkward_dir)
     assert_same_rows(table.read().select(*expected.column_names), expected)
 
@@ -127,7 +128,8 @@ def test_only_new_and_changed_rows_are_rewritten_wherever_a_delivery_falls(spark
             late = bool(start <= day <= start + length and chance.random() < 0.7)
             rows.append((len(rows), city, date(2020, 1, day + 1), *values, late))
     panel = Panel("city", "day", ("rare", "sparse", "dense"), "id")
-    table = small_table(spark, rows, "id int, city int, day date, rare double, sparse double, dense double, late boolean")
+    schema = "id int, city int, day date, rare double, sparse double, dense double, late boolean"
+    table = small_table(spark, rows, schema)
     stored = materialize(interpolate_reversibly(table.where("not late"), panel))
     changes = interpolation_changes(stored, table.where("late"), panel).select(*table.columns)
     assert_same_rows(changes, interpolate(table, panel).exceptAll(stored.select(*table.columns)))
