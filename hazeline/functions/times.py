@@ -7,11 +7,15 @@ from pyspark.sql.types import DataType, TimestampType
 _DATE_OR_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 
 
-def parse_time(text: str) -> Column:
+def parse_time(text: str, layout: str | None = None) -> Column:
     """The time in column ``text`` if it is exactly a real ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``, else null.
 
-    A plain cast would also accept ``2020-03`` and dates followed by remarks, hence the pattern.
+    ``layout`` names another Spark datetime pattern to accept instead, such as ``dd/MM/yyyy``.
     """
+    if layout:
+        options = {"timestampNTZFormat": layout, "sep": "\x1f"}
+        return F.from_csv(text, "time timestamp_ntz", options)["time"]
+    # A plain cast would also accept "2020-03" and dates followed by remarks.
     return F.when(F.col(text).rlike(_DATE_OR_TIME), F.col(text).try_cast("timestamp_ntz"))
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml import feature as ml
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,19 +49,24 @@ class Scaler:
 class OneHotEncoder:
     """One indicator slot per value seen in fitting, column by column and in code point order within a column."""
 
-    columns: tuple[str, ...]
+    sizes: dict[str, int]
     slots: DataFrame
-    slot_count: int
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         texts = F.array(*columns).cast("array<string>")
         values = materialize(rows.select(F.posexplode(texts).alias("_column", "_value")).dropna().distinct())
-        return cls(tuple(columns), measured(with_positions(values, ["_column", "_value"], "_slot")), values.count())
+        counts = dict(values.groupBy("_column").count().collect())
+        sizes = {name: counts.get(position, 0) for position, name in enumerate(columns)}
+        return cls(sizes, measured(with_positions(values, ["_column", "_value"], "_slot")))
+
+    @property
+    def slot_count(self) -> int:
+        return sum(self.sizes.values())
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_slot``, the position of the column's one, which is null for a null or unseen value."""
-        for position, name in enumerate(self.columns):
+        for position, name in enumerate(self.sizes):
             keyed = rows.withColumns({"_column": F.lit(position), "_value": F.col(name).cast("string")})
             found = join_on(keyed, self.slots, ["_column", "_value"])
             rows = found.withColumn(f"{name}_slot", F.col("_slot").cast("int")).drop("_column", "_value", "_slot")
@@ -83,15 +89,32 @@ class Preprocessor:
         scaler = Scaler.fit(fill_with_values(inputs, medians), numbers)
         return cls(medians, scaler, OneHotEncoder.fit(inputs, columns_of_kind(inputs, "text")))
 
-    def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Each row's sparse feature vector, as rows of ``keep``, ``slot``, ``feature_name`` and ``feature_value``."""
-        prepared = self.encoder.transform(self.scaler.transform(fill_with_values(rows, self.medians)))
-        entries = [
-            (F.lit(slot), F.lit(name), F.lit(0.0) if median is None else F.col(name))
-            for slot, (name, median) in enumerate(self.medians.items())
-        ] + [
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Scale the numbers, and add the slots of the text. A number that had no value in fitting is always 0."""
+        scaled = self.scaler.transform(fill_with_values(rows, self.medians))
+        unfitted = {name: "0d" for name, median in self.medians.items() if median is None}
+        return self.encoder.transform(with_expressions(scaled, unfitted))
+
+    def with_vector(self, rows: DataFrame, output: str = "features") -> DataFrame:
+        """Add all features as one sparse MLlib vector."""
+        prepared, parts, first_slot = self.transform(rows), list(self.medians), 0
+        for name, size in self.encoder.sizes.items():
+            if size:
+                # Null and unseen values take one index more, which MLlib's encoder drops, leaving all zeros.
+                index = F.coalesce(F.col(f"{name}_slot") - first_slot, F.lit(size))
+                nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+                indexed = prepared.withColumn("_index", index).withMetadata("_index", nominal)
+                parts.append(f"_{name}_indicators")
+                prepared = ml.OneHotEncoder(inputCol="_index", outputCol=parts[-1]).fit(indexed).transform(indexed)
+                first_slot += size
+        return ml.VectorAssembler(inputCols=parts, outputCol=output).transform(prepared).select(*rows.columns, output)
+
+    def entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The same vectors as rows of ``keep``, ``slot``, ``feature_name`` and ``feature_value``."""
+        prepared = self.transform(rows)
+        entries = [(F.lit(slot), F.lit(name), F.col(name)) for slot, name in enumerate(self.medians)] + [
             (F.col(f"{name}_slot") + len(self.medians), F.concat(F.lit(f"{name}="), name), F.lit(1.0))
-            for name in self.encoder.columns
+            for name in self.encoder.sizes
         ]
         vector = [
             F.struct(slot.alias("slot"), name.alias("feature_name"), value.alias("feature_value"))

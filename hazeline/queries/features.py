@@ -77,7 +77,7 @@ def preprocess_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each late row's feature vector, fitted on the stored readings: scaled measures, then its city's indicator."""
     features = ["city", *MEASURES]
     preprocessor = Preprocessor.fit(read_table(spark, data_dir, "readings"), features)
-    return preprocessor.transform(_updates(spark, data_dir, *features), ["update_id"])
+    return preprocessor.entries(_updates(spark, data_dir, *features), ["update_id"])
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hazeline.models.symmetric_trees import SymmetricTrees
 from hazeline.operators.forms import distinct_requests, parse_fields, profile_fields
 from hazeline.operators.medians import column_medians
 from hazeline.operators.metrics import residual
-from hazeline.plans.scoring import backfill_index, run_scoring, screen_requests
+from hazeline.plans.scoring import backfill_index, run_scoring_with_trees, screen_requests
 from hazeline.schema import LABEL, MEASURES
 from hazeline.sources.tables import read_table
 from hazeline.workspace import new_folder
@@ -57,8 +57,8 @@ def request_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's predicted index, band and message, read back from the table they were written to."""
-    requests = read_table(spark, data_dir, "form_requests")
-    return run_scoring(requests, deployed_predictor(spark, data_dir), new_folder(spark, "scores"))
+    tables = [read_table(spark, data_dir, name) for name in ("form_requests", "deployed_trees", "train_split")]
+    return run_scoring_with_trees(*tables, new_folder(spark, "scores"))
 
 
 def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,11 @@ class Commits:
 
     def _listed(self, suffix: str) -> list[Commit]:
         file_system, pattern = hadoop_path(self._spark, f"{self._folder}/{'[0-9]' * _NUMBER_DIGITS}-*{suffix}")
-        commits = []
-        for match in file_system.globStatus(pattern) or []:
-            name = match.getPath().toString().removesuffix(suffix).rpartition("/")[2]
-            number, _, label = name.partition("-")
-            commits.append(Commit(int(number), label, f"{self._folder}/{name}"))
-        return sorted(commits)
+        matches = file_system.globStatus(pattern)
+        if not matches:
+            return []
+        # Fetched as one text, because a call into the JVM for each of a long-running stream's commits would be slow.
+        apache = self._spark._jvm.org.apache
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(matches))
+        names = re.findall(rf"/(\d{{{_NUMBER_DIGITS}}})-({_LABEL.pattern}){suffix}[,}}]", listing)
+        return sorted(Commit(int(number), label, f"{self._folder}/{number}-{label}") for number, label in names)

@@ -52,9 +52,12 @@ class KeyedTable:
             self._write(self.read(), _SNAPSHOT)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to remove."""
+        """The folders that a retention policy may remove.
+
+        The batch just before the snapshot is not among them, since a restarted stream may still ask for it by name.
+        """
         snapshot = self._live_commits()[0]
-        return [commit.path for commit in self._commits.finished() if commit.number < snapshot.number]
+        return [commit.path for commit in self._commits.finished() if commit.number < snapshot.number][:-1]
 
     def _live_commits(self) -> list[Commit]:
         """The newest snapshot, for which the very first batch stands in, and the batches after it."""

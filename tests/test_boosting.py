@@ -6,6 +6,7 @@ import pytest
 from hazeline import settings
 from hazeline.models import boosting, boosting_blocks
 from hazeline.models.boosting import Boosting, fit_together
+from hazeline.models.boosting_passes import run_pass
 from hazeline.models.boosting_steps import LEAF_PENALTY, add_tallies, fit_leaves, tally_rows
 from hazeline.models.diagnostics import importances
 from hazeline.models.predictor import Predictor
@@ -62,11 +63,17 @@ def test_tallies_give_the_leaves_of_one_pass_per_tree(depth):
     np.testing.assert_allclose(fit_leaves([add_tallies(tallies[:3]), tallies[3]], 0.3), expected, atol=1e-12)
 
 
-def test_a_long_fit_is_exact_across_checkpoints_and_repeatable(curved, monkeypatch):
+def test_a_long_fit_is_exact_across_checkpoints_and_unmoved_by_lost_caches(spark, curved, monkeypatch):
     monkeypatch.setattr(boosting, "_WORK_PER_CHECKPOINT", 0)
     setting = Boosting(3, 170, 0.1)
     model = setting.fit(curved, FEATURES, "y")
     assert_leaves_were_fitted_on_all_rows(model, curved, setting)
+
+    def after_losing_the_cache(*arguments):
+        spark.catalog.clearCache()
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(boosting, "run_pass", after_losing_the_cache)
     np.testing.assert_array_equal(setting.fit(curved, FEATURES, "y").arrays.leaves, model.arrays.leaves)
 
 

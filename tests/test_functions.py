@@ -32,6 +32,12 @@ def test_only_real_dates_in_the_two_formats_are_times(spark):
     assert evaluate(spark, parse_time("v"), texts, "string") == expected
 
 
+def test_another_date_layout_can_be_named(spark):
+    texts = ["08/03/2020, 02:30", "30/02/2020, 00:00", "8/3/2020, 02:30", "08/03/2020, 02:30 (est.)", "", None]
+    times = evaluate(spark, parse_time("v", "dd/MM/yyyy, HH:mm"), texts, "string")
+    assert times == [datetime(2020, 3, 8, 2, 30)] + [None] * 5
+
+
 def test_hours_and_elapsed_seconds_ignore_daylight_saving(spark):
     times = [datetime(2020, 3, 8, 1, 30), datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 8, 3, 30, 0, 250_000)]
     zoneless = small_table(spark, [], "v timestamp_ntz").schema["v"].dataType

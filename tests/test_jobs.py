@@ -22,9 +22,10 @@ from hazeline.plans.model_study import compare_models, run_model_study
 from hazeline.plans.scoring import screen_requests
 from hazeline.plans.stages import StageFailed
 from hazeline.plans.training import run_training
-from hazeline.queries import cleaning_sql, scoring_sql, storage
+from hazeline.queries import cleaning_sql, profiling_sql, scoring_sql, storage, streams_sql
 from hazeline.schema import NUMBERS
 from hazeline.sources.csv_tables import write_splits
+from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql, table_of
 
@@ -85,6 +86,17 @@ def test_training_reports_its_score_and_can_run_alone_from_the_splits(spark, sma
     assert len(Predictor.load(spark, str(tmp_path / "model")).trees.tree_ids) == 3
 
 
+def test_further_columns_are_cleaned_by_their_type_and_become_features(spark, small_dir, tmp_path):
+    readings = read_table(spark, small_dir, "readings").selectExpr(
+        "*", "no2 * 2 as wind", "if(reading_id % 3 = 0, 'mast ' || reading_id % 2, null) as site"
+    )
+    _, trained = end_to_end.run_etl_and_training(readings, str(tmp_path), QUICK)
+    saved = read_folder(tmp_path / "train")
+    assert saved["wind"].tolist() == pytest.approx((2 * saved["no2"]).tolist())
+    assert saved["site"].notna().mean() > 0.95
+    assert trained.predictor.features[-2:] == ("wind", "site")
+
+
 def test_files_to_scores_goes_on_after_a_stop_without_repeating_stages(spark, small_dir, tmp_path, monkeypatch):
     uploads, requests = storage.land_uploads(spark, small_dir), read_table(spark, small_dir, "form_requests")
 
@@ -181,6 +193,14 @@ def test_the_command_line_ingests_cleans_and_scores(spark, small_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/results"), run_sql(scoring_sql.SCORE_REQUESTS, small_dir))
 
 
+def test_the_command_line_runs_queries_and_monitors(spark, small_dir, tmp_path):
+    cli.main(["query", "profiling.value_counts", small_dir, f"{tmp_path}/counts"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), run_sql(profiling_sql.VALUE_COUNTS, small_dir))
+    cli.main(["monitor", "city-status", f"{small_dir}/readings*", f"{tmp_path}/board", f"{tmp_path}/checkpoint"])
+    board = KeyedTable(spark, f"{tmp_path}/board", ["city"]).read()
+    assert_same_rows(board, run_sql(streams_sql.STREAM_CITY_STATUS, small_dir))
+
+
 def test_every_command_explains_itself(capsys):
     for command in cli.COMMANDS:
         with pytest.raises(SystemExit, match="0"):

@@ -107,6 +107,14 @@ def test_unseen_categories_have_no_slot(spark):
 
 def test_features_may_be_all_numbers_or_all_text(spark):
     rows = small_table(spark, [(1, 1, "b"), (2, 3, "a")], "id int, x int, c string")
-    numbers, texts = (Preprocessor.fit(rows, [name]).transform(rows, ["id"]).collect() for name in ("x", "c"))
+    numbers, texts = (Preprocessor.fit(rows, [name]).entries(rows, ["id"]).collect() for name in ("x", "c"))
     assert sorted(numbers) == [(1, 0, "x", -1), (2, 0, "x", 1)]
     assert sorted(texts) == [(1, 1, "c=b", 1), (2, 0, "c=a", 1)]
+
+
+def test_the_feature_vector_has_numbers_first_and_zeros_for_unseen_text(spark):
+    schema = "id int, c string, x double, d string, empty string"
+    fitted = small_table(spark, [(1, "b", 1, "p", None), (2, "a", 3, "q", None)], schema)
+    new_rows = small_table(spark, [(1, "b", None, "p", "new"), (2, "unseen", 5, None, None)], schema)
+    vectors = column_of(Preprocessor.fit(fitted, fitted.columns[1:]).with_vector(new_rows), "features", "id")
+    assert [vector.toArray().tolist() for vector in vectors] == [[0, 0, 1, 1, 0], [3, 0, 0, 0, 0]]

@@ -43,6 +43,7 @@ def test_a_latin1_table_gets_safe_names_nulls_and_inferred_types(spark, tmp_path
 
 def test_an_overlong_line_fails_a_table_scan(spark, tmp_path):
     path = tmp_path / "table.csv"
+    # The last line is broken on purpose, made up for the test.
     path.write_text("a,b\n1,2\n1,2,3\n")
     with pytest.raises(Exception, match="MALFORMED"):
         read_csv(spark, str(path)).collect()
@@ -59,6 +60,7 @@ def test_one_large_upload_is_read_by_many_tasks_and_judged_as_a_whole(spark, col
     uploads.mkdir()
     lines = "\n" * 3_000 + "AQI,City\n" + "".join(f"{number},Big\n" for number in range(5_000))
     (uploads / "good.csv").write_text(lines)
+    # The last two lines are broken on purpose, made up for the test.
     (uploads / "bad.csv").write_text(lines + "junk,Big\n1,2,3\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
         assert run_ingest(str(uploads), collection) == (5_000, 1)
@@ -105,7 +107,7 @@ def test_a_keyed_table_keeps_the_last_row_of_each_key_through_stops_and_snapshot
     with pytest.raises(Exception, match="stopped midway"):
         table.put(failing(spark.range(5).withColumn("version", F.lit(9))))
     assert dict(table.read().collect()) == expected
-    assert len(table.superseded_folders()) == 4
+    assert len(table.superseded_folders()) == 3
 
 
 def test_documents_hold_every_value_and_import_back(spark, awkward_dir, collection, tmp_path):
