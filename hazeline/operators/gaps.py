@@ -13,6 +13,8 @@ from hazeline.operators.ordered import with_neighbours
 from hazeline.operators.panel import Panel
 from hazeline.session import small_table
 
+_FILL_RULES = ("observed", "interpolated", "edge_copied", "left_to_median")
+
 
 def gap_runs(rows: DataFrame, panel: Panel) -> DataFrame:
     """One row per unbroken run of missing values in a column of a series.
@@ -49,20 +51,20 @@ def gap_runs(rows: DataFrame, panel: Panel) -> DataFrame:
 
 def fill_provenance(rows: DataFrame, panel: Panel) -> DataFrame:
     """Per entity and column, how many values are observed and how many each rule of cleaning supplies."""
-    aliases, has_time = panel.aliases, f"{quote(panel.time)} is not null"
-    markers = {aliases[name]: f"if({quote(name)} is not null and {has_time}, 1, null)" for name in panel.values}
+    aliases = panel.aliases
+    markers = {aliases[name]: f"if({quote(name)} is not null and {panel.placed}, true, null)" for name in panel.values}
     marked = with_neighbours(panel.select(rows), [panel.entity], panel.order, markers)
-    sides = {
+    rules = {
         name: f"""struct(case
-            when {quote(name)} is not null then -1
-            when {panel.placed} then coalesce({alias}_before, 0) + coalesce({alias}_after, 0)
-            else 0
-        end as _sides)"""
+            when {quote(name)} is not null then 'observed'
+            when {alias}_before and {alias}_after then 'interpolated'
+            when ({alias}_before or {alias}_after) and {panel.placed} then 'edge_copied'
+            else 'left_to_median'
+        end as rule)"""
         for name, alias in aliases.items()
     }
-    cells = one_row_per_column(with_expressions(marked, sides), [panel.entity], panel.values)
-    rules = {"observed": -1, "interpolated": 2, "edge_copied": 1, "left_to_median": 0}
-    counts = {rule: f"count_if(_sides = {observed_sides})" for rule, observed_sides in rules.items()}
+    cells = one_row_per_column(with_expressions(marked, rules), [panel.entity], panel.values)
+    counts = {rule: f"count_if(rule = '{rule}')" for rule in _FILL_RULES}
     return aggregate(cells, [panel.entity, "column_name"], counts)
 
 

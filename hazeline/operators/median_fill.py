@@ -37,10 +37,9 @@ def fill_with_group_medians(
     """
     if not levels or not all(levels) or any(not set(wide) <= set(narrow) for narrow, wide in pairwise(levels)):
         raise ValueError("levels must be non-empty lists of keys, each a subset of the one before")
-    rows = nan_to_null(rows)
     *narrower, widest = levels
-    small, large = divide_by_group_size(rows.where(_in_group(widest)), widest)
-    parts = [rows.where(f"not {_in_group(widest)}")]
+    small, large = divide_by_group_size(nan_to_null(rows), widest)
+    parts = []
     if small is not None:
         parts.append(_fill_small_groups(small, columns, levels))
     if large is not None:
@@ -82,7 +81,7 @@ def _fill_small_groups(rows: DataFrame, columns: Sequence[str], levels: Sequence
 
 def _fill_large_groups(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], rank_error: float) -> DataFrame:
     aliases = {name: f"_median{position}" for position, name in enumerate(columns)}
-    medians = counted_middles(rows, keys, columns, rank_error).selectExpr(
+    medians = counted_middles(rows.where(_in_group(keys)), keys, columns, rank_error).selectExpr(
         *map(quote, keys), *[f"{quote(name)}.median as {alias}" for name, alias in aliases.items()]
     )
     fills = {name: f"coalesce({quote(name)}, {alias})" for name, alias in aliases.items()}

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.sql_text import quote, quote_all
+from hazeline.functions.sql_text import quote
 from hazeline.operators.columns import aggregate, nan_to_null, with_expressions
 from hazeline.operators.interpolation import interpolate
-from hazeline.operators.joins import join_on, lookup, measured, rows_sharing
+from hazeline.operators.joins import join_on, lookup, rows_sharing, sized
 from hazeline.operators.panel import Panel
 from hazeline.workspace import materialize
 
@@ -25,11 +25,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
 def superseding(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The arrivals that bring a new key or beat the stored row; ``is_update`` tells which. Both have one row per key.
 
-    The stored table is first cut down to the arriving keys, so it is not shuffled for a small delivery.
+    The stored table is first cut down to the arriving keys, so it is not shuffled for a small delivery. The
+    arrivals are read several times.
     """
     rank = F.struct(*precedence)
     nearby = rows_sharing(stored, arrivals, keys[0]).select(*keys, rank.alias("_stored_rank"))
-    rivals = lookup(nearby, arrivals.select(*keys), keys, "semi")
+    rivals = join_on(nearby, sized(arrivals.select(*keys)), keys, "semi")
     compared = join_on(arrivals, rivals, keys).withColumn("is_update", F.col("_stored_rank").isNotNull())
     return compared.where(~F.col("is_update") | (rank > F.col("_stored_rank"))).drop("_stored_rank")
 
@@ -56,31 +57,36 @@ def interpolation_changes(stored: DataFrame, arrivals: DataFrame, panel: Panel)
     A new observation affects its column only as far as the stored observations on either side of the arrivals, so
     only the rows within that reach are shuffled and recomputed, not the series' whole history.
     """
-    arrivals, time = nan_to_null(arrivals), quote(panel.time)
-    history = rows_sharing(stored, arrivals, panel.entity).where(panel.placed)
-
-    span, bounds, reached, needed = {"_start": f"min({time})", "_end": f"max({time})"}, {}, [], []
-    for name, alias in panel.aliases.items():
-        observed = f"{quote(name)} is not null"
-        span[f"{alias}_arrived"] = f"bool_or({observed})"
-        bounds[f"{alias}_from"] = f"max(if({observed} and {time} < _start, {time}, null))"
-        bounds[f"{alias}_until"] = f"min(if({observed} and {time} > _end, {time}, null))"
-        between_bounds = f"{time} between coalesce({alias}_from, {time}) and coalesce({alias}_until, {time})"
-        reached.append(f"({alias}_arrived and {between_bounds})")
-        needed.append(f"{time} in ({alias}_from, {alias}_until)")
-
-    spanned = join_on(history, measured(aggregate(arrivals.where(panel.placed), [panel.entity], span)), [panel.entity])
-    bounded = lookup(spanned, aggregate(without_fills(spanned, panel), [panel.entity], bounds), [panel.entity])
-    nearby = bounded.where(" or ".join([f"{time} between _start and _end", *reached, *needed])).selectExpr(
-        *map(quote, stored.columns),
-        f"array({', '.join(reached)}) as _reached",
-        f"array({quote_all(panel.values)}) as _stored",
-    )
-    combined = without_fills(nearby, panel).unionByName(arrivals, allowMissingColumns=True)
+    arrivals = nan_to_null(arrivals)
+    nearby = _within_reach(stored, arrivals.where(panel.placed), panel).withColumn("_stored", F.array(*panel.values))
+    combined = materialize(without_fills(nearby, panel).unionByName(arrivals, allowMissingColumns=True))
     # Beyond a column's reach its anchors may not have been loaded, but there its stored value still holds.
     settled = {
         name: f"if(not _reached[{position}], _stored[{position}], {quote(name)})"
         for position, name in enumerate(panel.values)
     }
-    revised = with_expressions(interpolate_reversibly(materialize(combined), panel), settled)
-    return revised.where(f"not _stored <=> array({quote_all(panel.values)})").drop("_reached", "_stored")
+    revised = with_expressions(interpolate_reversibly(combined, panel), settled)
+    return revised.where(~F.col("_stored").eqNullSafe(F.array(*panel.values))).drop("_reached", "_stored")
+
+
+def _within_reach(stored: DataFrame, arrivals: DataFrame, panel: Panel) -> DataFrame:
+    """The stored rows that the arrivals can change, or need as anchors. ``_reached`` tells which columns can change.
+
+    In each series the arrivals span ``_start`` to ``_end``. A column reaches from its last stored observation before
+    that span until its first one after it, or to the end of the series where there is none.
+    """
+    time, entity = quote(panel.time), [panel.entity]
+    span, reach, reached, anchors = {"_start": f"min({time})", "_end": f"max({time})"}, {}, [], []
+    for name, alias in panel.aliases.items():
+        observed, first, last = f"{quote(name)} is not null", f"{alias}_from", f"{alias}_until"
+        span[f"{alias}_arrived"] = f"bool_or({observed})"
+        reach[first] = f"max(if({observed} and {time} < _start, {time}, null))"
+        reach[last] = f"min(if({observed} and {time} > _end, {time}, null))"
+        reached.append(f"({alias}_arrived and {time} between coalesce({first}, {time}) and coalesce({last}, {time}))")
+        anchors.append(f"{time} in ({first}, {last})")
+
+    history = rows_sharing(stored, arrivals, panel.entity).where(panel.placed)
+    spanned = lookup(history, aggregate(arrivals, entity, span), entity)
+    bounded = lookup(spanned, aggregate(without_fills(spanned, panel), entity, reach), entity)
+    needed = bounded.where(" or ".join([f"{time} between _start and _end", *reached, *anchors]))
+    return needed.selectExpr(*map(quote, stored.columns), f"array({', '.join(reached)}) as _reached")

@@ -8,7 +8,7 @@ from hazeline.operators.medians import ESTIMATE_RANK_ERROR, middle_values
 from hazeline.operators.panel import READINGS, timed
 from hazeline.operators.severity import audit_band_labels
 from hazeline.schema import LABEL, MEASURES, NUMBERS, RECORD
-from hazeline.sources.tables import read_table
+from hazeline.sources.tables import read_table, spread_table
 
 PREVIEW_ROWS = 20
 
@@ -49,7 +49,7 @@ def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of numbers, each over all rows that have both."""
-    return correlation.correlation_matrix(read_table(spark, data_dir, "readings"), NUMBERS)
+    return correlation.correlation_matrix(spread_table(spark, data_dir, "readings"), NUMBERS)
 
 
 def city_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hazeline.sources.collection import Collection
 from hazeline.sources.csv_tables import SplitFolders, read_split, write_splits
 from hazeline.sources.landing import land_files
 from hazeline.sources.sorted_folder import read_numbered, write_sorted
-from hazeline.sources.tables import read_table
+from hazeline.sources.tables import read_table, spread_table
 from hazeline.workspace import new_folder
 
 
@@ -24,7 +24,7 @@ def new_collection(spark: SparkSession) -> Collection:
 def land_uploads(spark: SparkSession, data_dir: str) -> str:
     """Write the uploaded files to a new landing folder. They are named by id, since their own names repeat."""
     folder = new_folder(spark, "landing")
-    land_files(read_table(spark, data_dir, "csv_files"), F.expr("file_id || '.csv'"), "file_bytes", folder)
+    land_files(spread_table(spark, data_dir, "csv_files"), F.expr("file_id || '.csv'"), "file_bytes", folder)
     return folder
 
 
@@ -41,7 +41,7 @@ def land_splits(spark: SparkSession, data_dir: str) -> SplitFolders:
 
 
 def _uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.lines_of_bytes(read_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
+    return uploads.lines_of_bytes(spread_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
 
 
 def csv_scan_latin1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,14 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported JSON documents as one typed table. Broken lines are quarantined."""
-    scanned = documents.scan_documents(read_table(spark, data_dir, "collection_dump"))
+    scanned = documents.scan_documents(spread_table(spark, data_dir, "collection_dump"))
     new_collection(spark).quarantine.append(scanned.broken)
     return scanned.documents
 
 
 def document_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the exported collection, as the union of its documents' keys, and which are numeric."""
-    return documents.profile_keys(read_table(spark, data_dir, "collection_dump"))
+    return documents.profile_keys(spread_table(spark, data_dir, "collection_dump"))
 
 
 def rows_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:

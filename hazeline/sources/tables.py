@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for work that is heavy per row: a table too small to give every core a split is dealt out."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def stream_folder(spark: SparkSession, folder: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the declared schema of the table ``name``.
 

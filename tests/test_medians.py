@@ -71,6 +71,12 @@ def test_each_level_of_the_cascade_sees_the_fills_before_it(spark):
         assert all(row.v == row.expected for row in filled)
 
 
+def test_rows_with_a_null_key_are_in_no_group_however_many(spark, any_limits):
+    rows = spark.range(100).selectExpr("if(id < 4, 'A', null) as city", "if(id % 2 = 0, 1d, null) as v")
+    filled = fill_with_group_medians(rows, ["v"], [["city"]])
+    assert filled.selectExpr("count(*)", "count(v)").first() == (100, 52)
+
+
 def test_levels_must_widen(spark):
     with pytest.raises(ValueError, match="subset"):
         fill_with_group_medians(small_table(spark, [], "a int, b int, v double"), ["v"], [["a"], ["a", "b"]])

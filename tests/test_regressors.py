@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from hazeline.models.adaboost import fit_adaboost, weighted_median
-from hazeline.models.mllib import MllibModel, fit_gradient_boosting
+from hazeline.models.mllib import VECTOR, MllibModel, fit_gradient_boosting
 from hazeline.operators.metrics import error_summary
 from hazeline.queries import training
 from hazeline.schema import LABEL, MEASURES
@@ -66,15 +66,25 @@ def test_the_weighted_median_is_the_value_at_half_the_weight(spark):
     assert column_of(weighted_median({"a": 2, "b": 1, "c": 1}).transform(rows), "prediction", "id") == [1, 5, 4]
 
 
-def test_adaboost_reports_each_tree_beats_its_first_and_can_be_saved(spark, small_dir, tmp_path, caplog):
+def test_adaboost_reweights_as_reported_beats_its_first_tree_and_can_be_saved(spark, small_dir, tmp_path, caplog):
     train, test = (read_table(spark, small_dir, name) for name in ("train_split", "test_split"))
     with caplog.at_level(logging.INFO, "hazeline"):
         model = fit_adaboost(train, MEASURES, LABEL, most_trees=8)
     reports = [record.args for record in caplog.records if "weighted loss" in record.msg]
-    first = fit_adaboost(train, MEASURES, LABEL, most_trees=1)
-    loss = first.transform(train).selectExpr("avg(abs(aqi - prediction)) / max(abs(aqi - prediction))").first()[0]
     assert len(reports) == len(model.trees) == 8
-    assert reports[0] == pytest.approx((1, loss, math.log((1 - loss) / loss)))
+
+    outputs = model.stages.transform(train).drop(VECTOR).toArrow().to_pandas()
+    weights = np.ones(len(outputs))
+    for number, (tree, report) in enumerate(zip(model.trees, reports), 1):
+        predictions = outputs[tree.getPredictionCol()]
+        for value, leaf in outputs.groupby(predictions)[LABEL]:
+            assert value == pytest.approx(np.average(leaf, weights=weights[leaf.index]))
+        errors = (outputs[LABEL] - predictions).abs().to_numpy()
+        loss = np.average(errors / errors.max(), weights=weights)
+        assert report == pytest.approx((number, loss, math.log((1 - loss) / loss)))
+        weights *= (loss / (1 - loss)) ** (1 - errors / errors.max())
+
+    first = fit_adaboost(train, MEASURES, LABEL, most_trees=1)
     boosted, single = (error_summary(fitted.transform(test), LABEL).first().r2 for fitted in (model, first))
     assert boosted > single
     first.save(str(tmp_path / "model"))

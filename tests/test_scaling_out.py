@@ -1,6 +1,7 @@
 """Hot keys are spread over tasks, sizes are checked before broadcasting, and plans stay in the JVM."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,9 +66,9 @@ def test_rows_are_narrowed_to_few_or_many_keys(spark, wanted):
 @pytest.mark.parametrize(
     "query", [cleaning.interpolate_time, cleaning.fill_forward_backward, cleaning.median_fill_month]
 )
-def test_fills_shuffle_the_rows_once_and_need_no_python(spark, small_dir, query):
+def test_fills_read_and_shuffle_the_rows_once_and_need_no_python(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
-    assert plan.count("Exchange") == 1
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
@@ -87,3 +88,11 @@ def test_work_folders_lie_in_the_folder_that_the_session_names(spark):
     assert first != second
     assert first.startswith(workspace.shared_folder(spark))
     assert "ReliableCheckpointRDD" in workspace.materialize(spark.range(3)).rdd.toDebugString().decode()
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///scratch/"
+    assert workspace.new_folder(cluster, "test").startswith("hdfs:///scratch/hazeline/test-")

@@ -15,7 +15,7 @@ from hazeline.operators.interpolation import interpolate
 from hazeline.operators.panel import Panel
 from hazeline.operators.revisions import interpolate_reversibly, interpolation_changes
 from hazeline.plans.corrections import CurrentReadings
-from hazeline.queries import streams_sql
+from hazeline.queries import streams, streams_sql
 from hazeline.queries.scoring import deployed_predictor
 from hazeline.queries.storage import uploaded_records
 from hazeline.session import small_table
@@ -135,6 +135,12 @@ def test_only_new_and_changed_rows_are_rewritten_wherever_a_delivery_falls(spark
     assert_same_rows(changes, interpolate(table, panel).exceptAll(stored.select(*table.columns)))
 
 
+def test_a_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "readings").repartition(3).write.parquet(f"{tmp_path}/readings.parquet")
+    board = streams.stream_city_status(spark, str(tmp_path))
+    assert_same_rows(board, run_sql(streams_sql.STREAM_CITY_STATUS, awkward_dir))
+
+
 def test_each_request_is_scored_once_across_restarts(spark, awkward_dir, landing, tmp_path):
     predictor, results = deployed_predictor(spark, awkward_dir), str(tmp_path / "results")
     for number, part in enumerate(shuffled_parts(read_arrow(awkward_dir, "form_requests"))):
