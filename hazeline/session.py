@@ -22,6 +22,10 @@ TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark would otherwise format a wide plan in full at every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
+    # The jobs add no session artifacts, and a class loader per session slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A job compiles more classes than the default cache holds, so its streams and loops would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # By default a stream spends one task on each new file just to look up its size.
