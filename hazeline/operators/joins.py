@@ -50,12 +50,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def rows_sharing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null ``key`` occurs in ``others``.
+    """The rows whose ``key``, which may be null, occurs in ``others``.
 
     A short list of values becomes a filter that Parquet scans use to skip data; a long one is joined.
     """
-    wanted = others.select(key).dropna().distinct()
-    listed = wanted.take(_MOST_LISTED_VALUES + 1)
-    if len(listed) <= _MOST_LISTED_VALUES:
-        return rows.where(F.col(key).isin([value for (value,) in listed]))
-    return lookup(rows, wanted, [key], "left_semi")
+    wanted = others.select(key).distinct()
+    listed = [value for (value,) in wanted.take(_MOST_LISTED_VALUES + 1)]
+    if len(listed) > _MOST_LISTED_VALUES:
+        return lookup(rows, wanted, [key], "semi")
+    is_listed = F.col(key).isin([value for value in listed if value is not None])
+    return rows.where(is_listed | F.isnull(key) if None in listed else is_listed)

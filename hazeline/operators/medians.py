@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hazeline import settings
 from hazeline.functions.sql_text import quote, quote_all
 from hazeline.operators.columns import aggregate, nan_to_null, with_expressions
-from hazeline.operators.joins import join_on, measured, sized
+from hazeline.operators.joins import join_on, rows_sharing, sized
 from hazeline.workspace import materialize
 
 # The share of a group's ranks by which an estimated median may be off.
@@ -44,8 +44,9 @@ def divide_by_group_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
         return GroupsBySize(rows, None)
     if smallest > limit:
         return GroupsBySize(None, rows)
-    large_keys = measured(sizes.where(F.col("_size") > limit).select(*keys))
-    return GroupsBySize(join_on(rows, large_keys, keys, "anti"), join_on(rows, large_keys, keys, "semi"))
+    large_keys = materialize(sizes.where(F.col("_size") > limit).select(*keys))
+    joinable, maybe_large = sized(large_keys), rows_sharing(rows, large_keys, keys[0])
+    return GroupsBySize(join_on(rows, joinable, keys, "anti"), join_on(maybe_large, joinable, keys, "semi"))
 
 
 def middle_values(

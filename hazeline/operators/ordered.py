@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from hazeline import settings
 from hazeline.functions.sql_text import quote, quote_all
 from hazeline.operators.columns import aggregate, with_expressions
-from hazeline.operators.joins import join_on
+from hazeline.operators.joins import rows_sharing
 from hazeline.workspace import materialize
 
-# About the most cuts there can be, which bounds what is broadcast: a series with k cuts has k + 1 slices.
+# About the most cuts there can be. Every task gets a copy of them, and one task windows a series' summaries.
 MOST_CUTS = 32_768
 
 _SLICES_PER_PARTITION = 4
@@ -103,7 +103,7 @@ def _scan(
         return _windowed(rows, series, order, values, fold)
 
     sliced, slice_keys = _with_slice(rows, [*series, *order], cuts), [*series, "_slice"]
-    in_cut_series = join_on(sliced, F.broadcast(cuts.select(*series).distinct()), series, "semi") if series else sliced
+    in_cut_series = rows_sharing(sliced, cuts, series[0]) if series else sliced
     edges = []
     for side, suffix in fold.sides.items():
         inherited = [f"{fold.over(quote(name + suffix), side, series, ['_slice'])} as {quote(name)}" for name in values]

@@ -37,6 +37,15 @@ def test_totals_and_positions_do_not_depend_on_the_cuts(spark, any_limits):
     assert all(row.place == 300 - row.id for row in with_positions(rows, ["reversed"], "place", 1).collect())
 
 
+def test_lost_shuffle_output_is_recomputed_into_the_same_slices(spark):
+    with configured(spark, {settings.SLICE_ROWS.key: 100}):
+        numbered = with_positions(spark.range(5_000).repartition(7), ["id"], "place")
+        before = sorted(numbered.collect())
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(numbered.collect()) == before == [(number, number) for number in range(5_000)]
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark):
     rows, table = spark.range(100), spark.range(10).withColumn("text", F.lit("x" * 1000))
     assert "BroadcastHashJoin" in plan_of(lookup(rows, table, ["id"]))
@@ -60,7 +69,13 @@ def test_a_shuffled_lookup_splits_its_hot_key(spark):
 
 @pytest.mark.parametrize("wanted", [0, 3, 2_000])
 def test_rows_are_narrowed_to_few_or_many_keys(spark, wanted):
-    assert rows_sharing(spark.range(3_000), spark.range(wanted), "id").count() == wanted
+    rows, others = (spark.range(size).selectExpr("nullif(id, 1) as id") for size in (3_000, wanted))
+    assert rows_sharing(rows, others, "id").count() == wanted
+
+
+def test_the_summaries_of_a_cut_series_skip_the_other_series_in_the_scan(spark, awkward_dir):
+    with configured(spark, {settings.SLICE_ROWS.key: 100, "spark.sql.maxMetadataStringLength": 1_000}):
+        assert "EqualTo(city,Hot)" in plan_of(cleaning.interpolate_time(spark, awkward_dir))
 
 
 @pytest.mark.parametrize(
