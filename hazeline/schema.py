@@ -25,6 +25,9 @@ SOURCE_NAMES = {
     "aqi_bucket": "AQI_Bucket",
 }
 
+# The record's name for each source name.
+RECORD_NAMES = {source: name for name, source in SOURCE_NAMES.items()}
+
 # The fields that the scoring form insists on, in the order it shows them.
 REQUIRED_MEASURES = ("pm2_5", "pm10", "nitric_oxide", "no2", "so2", "o3", "co")
 OPTIONAL_MEASURES = tuple(name for name in MEASURES if name not in REQUIRED_MEASURES)

@@ -31,7 +31,13 @@ MEDIAN_ROWS = Limit("spark.hazeline.medianRows", 250_000)
 BROADCAST_BYTES = Limit("spark.hazeline.broadcastBytes", 32 * 1024 * 1024)
 
 # The most training rows in one packed block of the booster.
-BLOCK_ROWS = Limit("spark.hazeline.blockRows", 250_000)
+BLOCK_ROWS = Limit("spark.hazeline.blockRows", 500_000)
+
+# An upload up to this size is parsed whole by the task that reads it. A larger one is read in splits.
+WHOLE_FILE_BYTES = Limit("spark.hazeline.wholeFileBytes", 4 * 1024 * 1024)
+
+# The hash buckets of a new keyed table. A table keeps the number that it was made with.
+TABLE_BUCKETS = Limit("spark.hazeline.tableBuckets", 4)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,13 +1,32 @@
 """Starting a stream. Given the same checkpoint folder again, it goes on where it stopped."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hazeline.session import configured
+
+# Streams accept rows however late, so their state has to be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drain(writer: DataStreamWriter, checkpoint_folder: str) -> None:
     """Process everything that has arrived so far, then stop."""
-    writer.option("checkpointLocation", checkpoint_folder).trigger(availableNow=True).start().awaitTermination()
+    _start(writer.trigger(availableNow=True), checkpoint_folder).awaitTermination()
 
 
 def follow(writer: DataStreamWriter, checkpoint_folder: str, every: str = "1 minute") -> StreamingQuery:
     """Keep processing arrivals in the background, one batch per interval."""
-    return writer.option("checkpointLocation", checkpoint_folder).trigger(processingTime=every).start()
+    return _start(writer.trigger(processingTime=every), checkpoint_folder)
+
+
+def _start(writer: DataStreamWriter, checkpoint_folder: str) -> StreamingQuery:
+    """Start with its state in RocksDB, unless the session says otherwise. The session is left as it was."""
+    spark = SparkSession.active()
+    unnamed = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    with configured(spark, unnamed):
+        return writer.option("checkpointLocation", checkpoint_folder).start()

@@ -1,5 +1,6 @@
 """Intermediate results, kept in storage that every executor can reach and that outlives any of them."""
 
+import re
 import tempfile
 import uuid
 
@@ -44,10 +45,26 @@ def stored(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escaped(folder))
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object of any location that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def escaped(location: str) -> str:
+    """A location as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The qualified paths that match a pattern."""
+    file_system, path = hadoop_path(spark, pattern)
+    matches = file_system.globStatus(path)
+    if not matches:
+        return []
+    # Fetched as one text, because a call into the JVM for each of many thousands of paths would be slow.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
