@@ -1,20 +1,20 @@
 """Squared-error gradient boosting of symmetric trees, many trees per pass over the data.
 
-Growing trees level by level takes one Spark job per level: 2,400 passes over the data for 300 trees of depth 8. This
-booster takes 20, by separating the two halves of fitting a tree:
+Every split is the best of all features and borders, by histograms summed over all rows, and every leaf is fitted on all
+rows. One tree level per Spark job would take 2,400 passes for 300 trees of depth 8. Here they take 33, because trees
+share their passes:
 
-* Splits are chosen on random subsamples, as in stochastic gradient boosting (Friedman, 2002). The rows are dealt at
-  random into blocks, and the blocks take turns at proposing the splits of the next group of trees.
-* Leaf values are fitted on all rows. Every block tallies its rows for the group proposed in the pass before. The
-  tallies are added up by a tree of shuffles, and give exactly the leaves that one pass per tree would.
+* Trees grow in cohorts of up to twelve. Each pass starts a cohort, and adds a level to every cohort under way.
+* A cohort searches its splits on the residuals that all earlier cohorts leave, as far as those have grown. No two of
+  its trees open on the same feature, or they would all come out alike.
+* One more pass tallies a full-grown cohort, which gives exactly the leaves that fitting its trees in turn would.
 
-The rows stay on the executors, cached over reliable checkpoints. Only trees and tallies, whose size does not grow
-with the data, are collected. Several models, such as those of a grid search, can share the same passes.
+Nothing is sampled and all sums are exact, so a model depends on the rows alone: not on their order, the cluster, or the
+other models that share its passes. The rows stay on the executors, cached over reliable checkpoints.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,19 +25,18 @@ from hazeline.models.boosting_passes import Assignment, run_pass
 from hazeline.models.symmetric_trees import MOST_LEAVES, SymmetricTrees
 from hazeline.models.tree_arrays import MAX_DEPTH, TreeArrays
 from hazeline.operators.columns import as_doubles, nan_to_null
-from hazeline.settings import SEED
+from hazeline.session import all_at_once
 from hazeline.workspace import materialize
 
-# A tally grows with the square of a group's leaves. Large groups pay off less when several models share a pass.
-_GROUP_LEAVES = 1 << MAX_DEPTH
-_GROUP_TREES_ALONE = 32
-_GROUP_TREES_SHARED = 8
+# A tally grows with the square of a cohort's leaves, so very deep trees come in smaller cohorts.
+COHORT_TREES = 12
+_COHORT_LEAVES = 2 << MAX_DEPTH
 
 # Tasks subtract the newest trees from the stored residuals on the fly. The residuals are stored anew once there are
-# enough such trees per model, and enough work in them (trees times rows of a shard), to outweigh a checkpoint.
-_TREES_PER_CHECKPOINT = 64
-_WORK_PER_CHECKPOINT = 8_000_000
-_OVERHEAD_ROWS = 10_000
+# enough such trees per model, and enough work in them (trees times rows of a block), to outweigh a checkpoint.
+_TREES_PER_CHECKPOINT = 48
+_WORK_PER_CHECKPOINT = 12_000_000
+_OVERHEAD_ROWS = 20_000
 
 
 @dataclass(frozen=True, order=True)
@@ -54,9 +53,9 @@ class Boosting:
         if not 0 < self.learning_rate <= 1:
             raise ValueError(f"the learning rate must be above 0 and at most 1, not {self.learning_rate}")
 
-    def fit(self, rows: DataFrame, features: Sequence[str], label: str, seed: int = SEED) -> SymmetricTrees:
+    def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> SymmetricTrees:
         """Fit this model on all rows that have a label. Features may be missing."""
-        return fit_together([self], rows, features, label, seed)[0]
+        return fit_together([self], rows, features, label)[0]
 
 
 PRODUCTION = Boosting(tree_depth=8, tree_count=300, learning_rate=0.1)
@@ -64,23 +63,28 @@ UNTUNED = Boosting(tree_depth=6, tree_count=1000, learning_rate=0.05)
 
 
 class _Progress:
-    """One model between passes: its fitted groups of trees, and the splits that await their leaves."""
+    """One model between passes: its finished cohorts of trees, and those under way, oldest first."""
 
-    def __init__(self, target: Boosting, group_trees: int):
-        self.target, self.missing_trees = target, target.tree_count
-        self.group_trees = min(group_trees, _GROUP_LEAVES >> target.tree_depth)
-        self.proposed = np.zeros((2, 0, target.tree_depth), int)
+    def __init__(self, target: Boosting, features: int):
+        self.target, self.unstarted = target, target.tree_count
+        self.cohort_trees = min(COHORT_TREES, features, _COHORT_LEAVES >> target.tree_depth)
         self.stored: list[TreeArrays] = []
         self.unstored: list[TreeArrays] = []
+        self.growing = self._new_cohorts()
 
     def assignment(self) -> Assignment:
-        to_propose = min(self.group_trees, self.missing_trees - self.proposed.shape[1])
-        return Assignment(self.target.learning_rate, self.unstored, self.proposed, to_propose)
+        return Assignment(self.target.tree_depth, self.target.learning_rate, self.unstored, self.growing)
 
-    def advance(self, leaves: np.ndarray, proposed: np.ndarray) -> None:
-        self.unstored.append(TreeArrays(*self.proposed, leaves))
-        self.missing_trees -= len(leaves)
-        self.proposed = proposed
+    def advance(self, grown: list[TreeArrays]) -> None:
+        was_tallied = self.growing[0].depth == self.target.tree_depth
+        self.unstored += grown[:was_tallied]
+        self.growing = grown[was_tallied:] + self._new_cohorts()
+
+    def _new_cohorts(self) -> list[TreeArrays]:
+        """The next cohort, as trees without a level, unless all trees have been started."""
+        trees = min(self.cohort_trees, self.unstarted)
+        self.unstarted -= trees
+        return [TreeArrays(*np.zeros((2, trees, 0), int), np.zeros((trees, 1)))] if trees else []
 
     def take_unstored(self) -> list[TreeArrays]:
         taken, self.unstored = self.unstored, []
@@ -96,36 +100,40 @@ class _Progress:
 
 
 def fit_together(
-    targets: Sequence[Boosting], rows: DataFrame, features: Sequence[str], label: str, seed: int = SEED
+    targets: Sequence[Boosting], rows: DataFrame, features: Sequence[str], label: str
 ) -> list[SymmetricTrees]:
     """Fit several models on the same rows, sharing the binning and every pass over the data."""
+    if not features:
+        raise ValueError("there are no features to fit on")
     labelled = nan_to_null(as_doubles(rows, [*features, label])).dropna(subset=[label])
-    row_count, mean_label = labelled.agg(F.count("*"), F.avg(label)).first()
+    row_count, largest_label = labelled.agg(F.count("*"), F.max(F.abs(label))).first()
     if not row_count:
         raise ValueError("there are no labelled rows to fit")
-    borders = bin_borders(labelled, features, row_count, seed)
-    layout = choose_layout(rows.sparkSession, row_count, len(features), len(targets))
-    models = [_Progress(target, _GROUP_TREES_SHARED if len(targets) > 1 else _GROUP_TREES_ALONE) for target in targets]
-
-    blocks = materialize(pack(labelled, borders, mean_label, len(models), layout, seed)).persist()
+    layout = choose_layout(rows.sparkSession, row_count, largest_label, len(features), len(targets))
+    borders, label_quanta = all_at_once(
+        rows.sparkSession,
+        lambda: bin_borders(labelled, features),
+        lambda: labelled.agg(F.sum(F.rint(F.col(label) / layout.quantum))).first()[0],
+    )
+    mean_label = label_quanta * layout.quantum / row_count
+    models = [_Progress(target, len(features)) for target in targets]
+
+    blocks = materialize(pack(labelled, borders, mean_label, len(models), layout)).persist()
     try:
-        for pass_no in count():
-            unfinished = {number: model for number, model in enumerate(models) if model.missing_trees}
-            if not unfinished:
-                break
-            if _worth_a_checkpoint(list(unfinished.values()), layout.shard_rows):
+        while unfinished := {number: model for number, model in enumerate(models) if model.growing}:
+            if _worth_a_checkpoint(list(unfinished.values()), row_count // layout.blocks):
                 newest = {number: model.take_unstored() for number, model in unfinished.items()}
                 previous, blocks = blocks, materialize(subtract_trees(blocks, newest)).persist()
                 previous.unpersist()
             assignments = {number: model.assignment() for number, model in unfinished.items()}
-            for number, outcome in run_pass(blocks, assignments, layout, seed, pass_no).items():
-                models[number].advance(*outcome)
+            for number, grown in run_pass(blocks, assignments, layout).items():
+                models[number].advance(grown)
     finally:
         blocks.unpersist()
     return [model.finished(features, borders, mean_label) for model in models]
 
 
-def _worth_a_checkpoint(models: Sequence[_Progress], shard_rows: int) -> bool:
-    trees = sum(len(group.leaves) for model in models for group in model.unstored)
-    work = trees * (shard_rows + _OVERHEAD_ROWS)
+def _worth_a_checkpoint(models: Sequence[_Progress], block_rows: int) -> bool:
+    trees = sum(len(cohort.leaves) for model in models for cohort in model.unstored)
+    work = trees * (block_rows + _OVERHEAD_ROWS)
     return trees >= _TREES_PER_CHECKPOINT * len(models) and work >= _WORK_PER_CHECKPOINT

@@ -1,6 +1,7 @@
-"""The booster's training rows, dealt at random into blocks and packed to one byte per value.
+"""The booster's training rows, dealt into blocks and packed to one byte per value.
 
-One DataFrame row holds one block: its bin numbers, and its residuals under every model that is being fitted.
+One DataFrame row holds one block: its bin numbers, and its residuals under every model that is being fitted. Where
+there are fewer blocks than cores, each block is copied to several lanes, which divide the trees of a pass among them.
 """
 
 import math
@@ -10,107 +11,133 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from hazeline import settings
 from hazeline.functions.sql_text import quote
-from hazeline.models.boosting_steps import BINS, PROPOSERS
+from hazeline.models.boosting_steps import BINS
 from hazeline.models.tree_arrays import TreeArrays, as_matrix, summed_outputs
 from hazeline.operators.columns import aggregate
 
-_SCHEMA = "shard bigint, number bigint, size bigint, bins binary, residuals binary"
+_SCHEMA = "number bigint, lane bigint, size bigint, bins binary, residuals binary"
 
-_SAMPLED_ROWS_PER_BIN = 100
-_SHARD_BYTES = 256 * 1024 * 1024
-_LEAST_PROPOSER_ROWS = 100
-_LEAST_ROWS_WORTH_A_CORE = 16_000
+_BLOCK_BYTES = 256 * 1024 * 1024
+_BUCKETS_PER_DOUBLING = 128
+
+# A double holds whole numbers of 53 bits exactly. Three are left for residuals that exceed the largest label.
+_SUM_BITS = 50
 
 
 class Layout(NamedTuple):
-    """The rows lie in ``shards`` partitions, each of about ``shard_rows`` rows in ``blocks`` blocks."""
+    """The rows lie in ``blocks`` blocks, each with a copy for every lane.
+
+    Residuals are rounded to whole multiples of ``quantum`` before they are summed. It is a power of two just large
+    enough for every sum to be exact, so the order of adding cannot change one.
+    """
 
-    shards: int
-    shard_rows: int
     blocks: int
+    lanes: int
+    quantum: float
 
 
 class Block(NamedTuple):
     """One block inside a task. ``bins`` has an array row per feature, and ``residuals`` one per model."""
 
-    shard: int
     number: int
+    lane: int
     bins: np.ndarray
     residuals: np.ndarray
 
-    def residuals_after(self, model: int, groups: Sequence[TreeArrays]) -> np.ndarray:
-        """A model's residuals once these further groups of trees are subtracted."""
-        return self.residuals[model] - sum(summed_outputs(self.bins, group) for group in groups)
+    def residuals_after(self, model: int, cohorts: Sequence[TreeArrays]) -> np.ndarray:
+        """A model's residuals once these further cohorts of trees are subtracted."""
+        residuals = self.residuals[model]
+        for cohort in cohorts:
+            residuals = residuals - summed_outputs(self.bins, cohort)
+        return residuals
 
     def packed(self) -> pa.RecordBatch:
-        row = {"shard": self.shard, "number": self.number, "size": self.bins.shape[1]}
+        row = {"number": self.number, "lane": self.lane, "size": self.bins.shape[1]}
         return pa.RecordBatch.from_pylist([row | {"bins": self.bins.tobytes(), "residuals": self.residuals.tobytes()}])
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks of one task, without copying their bytes."""
     for batch in batches:
-        for shard, number, size, bins, residuals in zip(*batch.columns):
+        for number, lane, size, bins, residuals in zip(*batch.columns):
             yield Block(
-                shard.as_py(),
                 number.as_py(),
+                lane.as_py(),
                 np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, size.as_py()),
                 np.frombuffer(residuals.as_buffer(), np.float64).reshape(-1, size.as_py()),
             )
 
 
-def choose_layout(spark: SparkSession, row_count: int, features: int, models: int) -> Layout:
-    """A shard for every proposer and core that can be given enough rows, and more if shards would grow too large."""
-    shards = max(
-        min(PROPOSERS, row_count // _LEAST_PROPOSER_ROWS),
-        min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_WORTH_A_CORE),
-        math.ceil(row_count * (features + 8 * models) / _SHARD_BYTES),
-    )
-    shard_rows = math.ceil(row_count / shards)
-    return Layout(shards, shard_rows, math.ceil(shard_rows / settings.BLOCK_ROWS.of(spark)))
+def choose_layout(spark: SparkSession, row_count: int, largest_label: float, features: int, models: int) -> Layout:
+    """As few blocks as their size limits allow, and as many lanes as give every core some work."""
+    if not math.isfinite(largest_label):
+        raise ValueError("the label has infinite values")
+    blocks = math.ceil(row_count / min(settings.BLOCK_ROWS.of(spark), _BLOCK_BYTES / (features + 8 * models)))
+    lanes = max(spark.sparkContext.defaultParallelism // blocks, 1)
+    return Layout(blocks, lanes, math.ldexp(1, math.frexp(largest_label * row_count)[1] - _SUM_BITS))
+
+
+def bin_borders(rows: DataFrame, features: Sequence[str]) -> np.ndarray:
+    """Each feature's candidate borders: quantiles of all rows, after a first border that sets missing values apart.
+
+    They come from a histogram, which unlike a percentile sketch is the same in whatever order rows are counted. Its
+    buckets are logarithmic both in the value and in its distance from the least one, so neither an outlier nor a large
+    common offset blunts it.
+    """
+
+    def bucket(value: Column) -> Column:
+        return F.rint(F.signum(value) * _BUCKETS_PER_DOUBLING * (F.log2(F.abs(value)) + 1100))
 
+    columns, value = list(map(quote, features)), F.col("value")
+    least = rows.agg(F.array(*map(F.min, columns))).scalar()[F.col("feature")]
+    cells = rows.select(F.posexplode(F.array(*columns)).alias("feature", "value")).dropna()
+    placed = cells.withColumns({"bucket": bucket(value), "offset_bucket": bucket(value - least)})
+    buckets = aggregate(placed, ["feature", "bucket", "offset_bucket"], {"top": "max(value)", "n": "count(*)"})
+    of_feature = Window.partitionBy("feature")
+    quantile = F.floor(F.sum("n").over(of_feature.orderBy("top")) / F.sum("n").over(of_feature) * (BINS - 3))
+    firsts = buckets.withColumn("quantile", quantile).groupBy("feature", "quantile").agg(F.min("top").alias("border"))
 
-def bin_borders(rows: DataFrame, features: Sequence[str], row_count: int, seed: int) -> np.ndarray:
-    """Each feature's candidate borders: quantiles of a sample, after a first border that sets missing values apart."""
-    shares = f"from_json('{[step / (BINS - 1) for step in range(1, BINS - 1)]}', 'array<double>')"
-    sample = rows.sample(fraction=min(1.0, _SAMPLED_ROWS_PER_BIN * BINS / row_count), seed=seed)
-    sketches = aggregate(sample, [], {name: f"approx_percentile({quote(name)}, {shares}, 1000)" for name in features})
-    return np.array([[-np.inf, *(quantiles or [np.inf] * (BINS - 2)), np.inf] for quantiles in sketches.first()])
+    borders = np.full((len(features), BINS), np.inf)
+    borders[:, 0] = -np.inf
+    for feature, values in firsts.groupBy("feature").agg(F.sort_array(F.collect_list("border"))).collect():
+        borders[feature, 1 : len(values) + 1] = values
+    return borders
 
 
-def pack(rows: DataFrame, borders: np.ndarray, start: float, models: int, layout: Layout, seed: int) -> DataFrame:
-    """Deal rows of features and, last, the label into blocks. The shards come out even, whatever the rows hold."""
+def pack(rows: DataFrame, borders: np.ndarray, start: float, models: int, layout: Layout) -> DataFrame:
+    """Deal rows of features and, last, the label into blocks. They come out even, whatever the rows hold."""
 
-    def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bin_parts, label_parts = [], []
         for batch in batches:
             *columns, labels = as_matrix(batch.columns)
             binned = [edges.searchsorted(values) * ~np.isnan(values) for edges, values in zip(borders, columns)]
             bin_parts.append(np.array(binned, np.uint8))
             label_parts.append(labels - start)
-        if not bin_parts:
-            return
-        bins, residuals = np.hstack(bin_parts), np.hstack(label_parts)
-        shard = TaskContext.get().partitionId()
-        shuffled = np.random.default_rng([seed, shard]).permutation(len(residuals))
-        for number, members in enumerate(np.array_split(shuffled, min(layout.blocks, len(shuffled)))):
-            yield Block(shard, number, bins[:, members], np.tile(residuals[members], (models, 1))).packed()
+        if bin_parts:
+            residuals = np.tile(np.hstack(label_parts), (models, 1))
+            yield Block(TaskContext.get().partitionId(), 0, np.hstack(bin_parts), residuals).packed()
 
-    return rows.repartition(layout.shards).mapInArrow(pack_shard, _SCHEMA)
+    blocks = rows.repartition(layout.blocks).mapInArrow(pack_block, _SCHEMA)
+    if layout.lanes == 1:
+        return blocks
+    copies = blocks.withColumn("lane", F.expr(f"explode(sequence(0L, {layout.lanes - 1}))"))
+    return copies.repartitionById(layout.blocks * layout.lanes, F.expr(f"int(number * {layout.lanes} + lane)"))
 
 
-def subtract_trees(blocks: DataFrame, groups_by_model: Mapping[int, Sequence[TreeArrays]]) -> DataFrame:
+def subtract_trees(blocks: DataFrame, cohorts_by_model: Mapping[int, Sequence[TreeArrays]]) -> DataFrame:
     """The blocks with these trees taken out of their residuals."""
 
     def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpack(batches):
             residuals = block.residuals.copy()
-            for model, groups in groups_by_model.items():
-                residuals[model] = block.residuals_after(model, groups)
+            for model, cohorts in cohorts_by_model.items():
+                residuals[model] = block.residuals_after(model, cohorts)
             yield block._replace(residuals=residuals).packed()
 
     return blocks.mapInArrow(subtract, _SCHEMA)

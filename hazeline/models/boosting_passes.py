@@ -1,9 +1,15 @@
-"""One pass of the booster over all blocks: tally the proposed trees, fit their leaves, and propose the next ones."""
+"""One pass of the booster over all blocks, which takes every cohort of trees under way one step further.
+
+A pass is a list of questions. Every block answers each with a histogram or a tally, the answers are added up by a tree
+of shuffles, and only what follows from the totals is collected: a split, or a cohort's leaves.
+"""
 
 import math
 import pickle
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,77 +17,145 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.models.boosting_blocks import Block, Layout, unpack
-from hazeline.models.boosting_steps import PROPOSERS, Tally, add_tallies, fit_leaves, propose_splits, tally_rows
-from hazeline.models.tree_arrays import TreeArrays
+from hazeline.models.boosting_steps import (
+    Histogram,
+    Tally,
+    add_histograms,
+    add_tallies,
+    best_splits,
+    fit_leaves,
+    histogram_of,
+    tally_rows,
+)
+from hazeline.models.tree_arrays import TreeArrays, leaf_numbers, summed_outputs
+
+_SCHEMA = "question bigint, block bigint, payload binary"
+_ANSWERS_PER_MERGE = 16
 
-_SCHEMA = "model bigint, shard bigint, payload binary"
-_TALLIES_PER_MERGE = 16
+# Scoring the borders of one node takes about as long as counting this many rows.
+_ROWS_PER_NODE = 500
 
 
 class Assignment(NamedTuple):
-    """What a pass does for one model. ``unstored`` holds its trees that the blocks' residuals do not reflect yet."""
+    """One model in a pass. ``unstored`` holds its finished trees that the blocks' residuals do not reflect yet."""
 
+    tree_depth: int
     learning_rate: float
     unstored: list[TreeArrays]
-    to_tally: np.ndarray
-    to_propose: int
-
-
-def run_pass(
-    blocks: DataFrame, assignments: Mapping[int, Assignment], layout: Layout, seed: int, pass_no: int
-) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each model, the leaves of the tallied trees and the splits of the next ones."""
-
-    def own_proposals(block: Block, model: int, residuals: np.ndarray) -> np.ndarray:
-        # Zero but for the trees that it is this block's turn to propose, so that proposals add up as tallies do.
-        rate, _, tallied, count = assignments[model]
-        splits = np.zeros((2, count, tallied.shape[2]), int)
-        proposers = min(PROPOSERS, layout.shards)
-        seat = (block.shard - (pass_no + model) * proposers) % layout.shards
-        own = splits[:, seat::proposers]
-        if seat < proposers and own.size and block.number == pass_no * proposers // layout.shards % layout.blocks:
-            random = np.random.default_rng([seed, pass_no, block.shard, model])
-            own[:] = propose_splits(block.bins, residuals, tallied, own.shape[1], rate, proposers, random)
-        return splits
-
-    def read_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies, proposals = {}, dict.fromkeys(assignments, 0)
+    growing: list[TreeArrays]
+
+
+class _Search(NamedTuple):
+    """The next split of ``count`` trees that have these splits so far."""
+
+    columns: np.ndarray
+    borders: np.ndarray
+    count: int
+
+    def nodes(self) -> int:
+        return 1 << len(self.columns)
+
+    def ask(self, bins: np.ndarray, residuals: np.ndarray) -> Histogram:
+        return histogram_of(bins, residuals, *leaf_numbers(bins, self.columns[None], self.borders[None]))
+
+    def add(self, answers: Sequence[Histogram]) -> Histogram:
+        return add_histograms(answers)
+
+    def conclude(self, total: Histogram) -> list[tuple]:
+        return best_splits(total, len(self.columns), self.count)
+
+
+class _Leaves(NamedTuple):
+    """The leaves of a full-grown cohort."""
+
+    splits: np.ndarray
+    learning_rate: float
+
+    def nodes(self) -> int:
+        return 1 << self.splits.shape[2]
+
+    def ask(self, bins: np.ndarray, residuals: np.ndarray) -> Tally:
+        return tally_rows(bins, residuals, self.splits)
+
+    def add(self, answers: Sequence[Tally]) -> Tally:
+        return add_tallies(answers)
+
+    def conclude(self, total: Tally) -> np.ndarray:
+        return fit_leaves(total, self.learning_rate)
+
+
+def run_pass(blocks: DataFrame, assignments: Mapping[int, Assignment], layout: Layout) -> dict[int, list[TreeArrays]]:
+    """Each model's growing cohorts with one more level or, if they had all their levels, with their final leaves."""
+    askers, questions = zip(
+        *(
+            ((model, place), question)
+            for model, assignment in assignments.items()
+            for place, cohort in enumerate(assignment.growing)
+            for question in _questions(assignment, cohort)
+        )
+    )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpack(batches):
-            for model, assignment in assignments.items():
-                residuals = block.residuals_after(model, assignment.unstored)
-                tally = tally_rows(block.bins, residuals, assignment.to_tally)
-                tallies[model] = add_tallies([tallies[model], tally]) if model in tallies else tally
-                proposals[model] += own_proposals(block, model, residuals)
-        for model, tally in tallies.items():
-            yield from _message(model, block.shard, (tuple(tally), proposals[model])).to_batches()
-
-    def merge(key: tuple[pa.Scalar, ...], messages: pa.Table) -> pa.Table:
-        tallies, proposals = _opened(messages)
-        return _message(key[0].as_py(), key[1].as_py(), (tuple(add_tallies(tallies)), proposals))
-
-    def conclude(messages: pa.Table) -> pa.Table:
-        model, (tallies, proposals) = messages["model"][0].as_py(), _opened(messages)
-        return _message(model, 0, (fit_leaves(tallies, assignments[model].learning_rate), proposals))
-
-    tallied, per_model = blocks.mapInArrow(read_shard, _SCHEMA), layout.shards
-    while per_model > _TALLIES_PER_MERGE:
-        per_model = math.ceil(per_model / _TALLIES_PER_MERGE)
-        regrouped = tallied.withColumn("shard", F.col("shard") % per_model).groupBy("model", "shard")
-        tallied = regrouped.applyInArrow(merge, _SCHEMA)
-    if len(assignments) > 1:
-        outcomes = tallied.groupBy("model").applyInArrow(conclude, _SCHEMA).toArrow()
-    else:
-        # The last few tallies of a single model are not worth another shuffle.
-        outcomes = conclude(tallied.toArrow())
-    return {outcome["model"]: pickle.loads(outcome["payload"]) for outcome in outcomes.to_pylist()}
-
-
-def _message(model: int, shard: int, arrays: tuple) -> pa.Table:
-    return pa.table({"model": [model], "shard": [shard], "payload": [pickle.dumps(arrays)]})
-
-
-def _opened(messages: pa.Table) -> tuple[list[Tally], np.ndarray]:
-    """The tallies in some messages, in a fixed order so that sums are reproducible, and their combined proposals."""
-    in_order = np.argsort(messages["shard"].to_numpy())
-    tallies, proposals = zip(*(pickle.loads(messages["payload"][position].as_buffer()) for position in in_order))
-    return [Tally(*tally) for tally in tallies], sum(proposals)
+            costs = np.array([block.bins.shape[1] + _ROWS_PER_NODE * question.nodes() for question in questions])
+            own = np.flatnonzero((costs.cumsum() - costs // 2) * layout.lanes // (costs.sum() + 1) == block.lane)
+            for number, residuals in zip(own, _residuals(block, assignments, [askers[number] for number in own])):
+                answer = questions[number].ask(block.bins, np.rint(residuals / layout.quantum) * layout.quantum)
+                payload = questions[number].conclude(answer) if layout.blocks == 1 else tuple(answer)
+                yield from _message(number, block.number, payload).to_batches()
+
+    def merge(messages: pa.Table, is_total: bool) -> pa.Table:
+        number, block = (messages[name][0].as_py() for name in ("question", "block"))
+        answer = questions[number].add([pickle.loads(payload.as_buffer()) for payload in messages["payload"]])
+        return _message(number, block, questions[number].conclude(answer) if is_total else tuple(answer))
+
+    def merged(messages: DataFrame, parts: int) -> DataFrame:
+        regrouped = messages.withColumn("block", F.col("block") % parts).groupBy("question", "block")
+        return regrouped.applyInArrow(lambda group: merge(group, parts == 1), _SCHEMA)
+
+    messages, parts = blocks.mapInArrow(read, _SCHEMA), layout.blocks
+    while parts > 1:
+        parts = math.ceil(parts / _ANSWERS_PER_MERGE)
+        messages = merged(messages, parts)
+    outcomes = [pickle.loads(message.payload) for message in sorted(messages.collect())]
+
+    grown = {model: [] for model in assignments}
+    for (model, place), of_cohort in groupby(zip(askers, outcomes, strict=True), itemgetter(0)):
+        assignment = assignments[model]
+        grown[model].append(_grown(assignment, assignment.growing[place], [outcome for _, outcome in of_cohort]))
+    return grown
+
+
+def _questions(assignment: Assignment, cohort: TreeArrays) -> list[_Search | _Leaves]:
+    if cohort.depth == assignment.tree_depth:
+        return [_Leaves(np.array([cohort.columns, cohort.borders]), assignment.learning_rate)]
+    if cohort.depth == 0:
+        return [_Search(cohort.columns[0], cohort.borders[0], len(cohort.leaves))]
+    return [_Search(columns, borders, 1) for columns, borders in zip(cohort.columns, cohort.borders)]
+
+
+def _residuals(
+    block: Block, assignments: Mapping[int, Assignment], askers: Sequence[tuple[int, int]]
+) -> Iterator[np.ndarray]:
+    """For each model and place of a growing cohort, in order, the residuals that the cohorts before it leave."""
+    for model, of_model in groupby(askers, itemgetter(0)):
+        residuals, subtracted = block.residuals_after(model, assignments[model].unstored), 0
+        for _, place in of_model:
+            for cohort in assignments[model].growing[subtracted:place]:
+                residuals, subtracted = residuals - summed_outputs(block.bins, cohort), place
+            yield residuals
+
+
+def _grown(assignment: Assignment, cohort: TreeArrays, outcomes: list) -> TreeArrays:
+    if cohort.depth == assignment.tree_depth:
+        return cohort._replace(leaves=outcomes[0])
+    columns, borders, means = zip(*(split for splits in outcomes for split in splits))
+    # Until their leaves are fitted, the trees share evenly what as many steps at the learning rate would remove.
+    share = (1 - (1 - assignment.learning_rate) ** len(means)) / len(means)
+    return TreeArrays(
+        np.column_stack([cohort.columns, columns]), np.column_stack([cohort.borders, borders]), share * np.array(means)
+    )
+
+
+def _message(question: int, block: int, payload: Any) -> pa.Table:
+    return pa.table({"question": [question], "block": [block], "payload": [pickle.dumps(payload)]})

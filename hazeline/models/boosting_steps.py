@@ -9,18 +9,19 @@ from hazeline.models.tree_arrays import leaf_numbers
 
 BINS = 256
 
-# How many blocks propose a group's trees between them. More would work on staler residuals and repeat each other.
-PROPOSERS = 4
-
 # Added to a leaf's row count, which shrinks the values of nearly empty leaves toward zero.
 LEAF_PENALTY = 3.0
 
-# A tree tries every eighth border, from a random offset. Successive trees cover the rest at an eighth of the cost.
-_BORDER_STRIDE = 8
 
-# Searching for splits costs several times more per row than tallying, and the whole pass waits for it.
-_STRETCHES_PER_BLOCK = 4
-_LEAST_STRETCH_ROWS = 4_000
+class Histogram(NamedTuple):
+    """What some rows say about a tree's next split. Its size is bounded by the tree, and histograms add up.
+
+    ``row_counts`` and ``residual_sums`` have one entry per feature, node and bin. Only the ``nodes`` with rows appear.
+    """
+
+    nodes: np.ndarray
+    row_counts: np.ndarray
+    residual_sums: np.ndarray
 
 
 class Tally(NamedTuple):
@@ -35,6 +36,48 @@ class Tally(NamedTuple):
     overlaps: list[tuple[np.ndarray, np.ndarray]]
 
 
+def histogram_of(bins: np.ndarray, residuals: np.ndarray, node: np.ndarray) -> Histogram:
+    """Count a block of binned rows, each of which lies in a ``node`` of the tree so far."""
+    is_occupied = np.bincount(node) > 0
+    first_cells = ((is_occupied.cumsum() - 1) * BINS).take(node)
+    size = is_occupied.sum() * BINS
+    row_counts, residual_sums = np.empty((len(bins), size), np.uint32), np.empty((len(bins), size))
+    for feature, of_feature in enumerate(bins):
+        cells = first_cells + of_feature
+        row_counts[feature] = np.bincount(cells, minlength=size)
+        residual_sums[feature] = np.bincount(cells, residuals, size)
+    shape = (len(bins), -1, BINS)
+    return Histogram(np.flatnonzero(is_occupied), row_counts.reshape(shape), residual_sums.reshape(shape))
+
+
+def add_histograms(histograms: Sequence[Histogram]) -> Histogram:
+    """The histogram of all their rows together."""
+    nodes = np.unique(np.concatenate([of_block for of_block, _, _ in histograms]))
+    row_counts, residual_sums = np.zeros((2, len(histograms[0][1]), len(nodes), BINS))
+    for of_block, counts, sums in histograms:
+        row_counts[:, nodes.searchsorted(of_block)] += counts
+        residual_sums[:, nodes.searchsorted(of_block)] += sums
+    return Histogram(nodes, row_counts, residual_sums)
+
+
+def best_splits(histogram: Histogram, level: int, count: int) -> list[tuple[int, int, np.ndarray]]:
+    """The ``count`` features whose best border most reduces the squared error, best first and of equals the first.
+
+    Each comes with that border, and with the mean residual of every leaf that the split would give.
+    """
+    nodes, found = histogram.nodes, []
+    for column, (counts, sums) in enumerate(zip(histogram.row_counts, histogram.residual_sums)):
+        left_counts, left_sums = counts.cumsum(axis=1, dtype=float), sums.cumsum(axis=1)
+        right_sums = left_sums[:, -1:] - left_sums
+        left = left_sums / (left_counts + LEAF_PENALTY)
+        right = right_sums / (left_counts[:, -1:] + LEAF_PENALTY - left_counts)
+        explained = np.einsum("nb,nb->b", left, left_sums) + np.einsum("nb,nb->b", right, right_sums)
+        border, means = int(explained.argmax()), np.zeros((2, 1 << level))
+        means[:, nodes] = left[:, border], right[:, border]
+        found.append((-explained[border], column, border, means.ravel()))
+    return [split[1:] for split in sorted(found)[:count]]
+
+
 def tally_rows(bins: np.ndarray, residuals: np.ndarray, splits: np.ndarray) -> Tally:
     """Tally a block of binned rows for the trees whose columns and borders are ``splits[0]`` and ``splits[1]``."""
     _, tree_count, depth = splits.shape
@@ -55,81 +98,20 @@ def add_tallies(tallies: Sequence[Tally]) -> Tally:
     return Tally(sum(row_counts), sum(residual_sums), merged)
 
 
-def fit_leaves(tallies: Sequence[Tally], learning_rate: float) -> np.ndarray:
+def fit_leaves(tally: Tally, learning_rate: float) -> np.ndarray:
     """The leaf values that boosting these trees one after another, on all tallied rows, would give.
 
     A tree must see residuals from which the trees before it have been subtracted. The overlaps say how much of each
     earlier leaf's value that removes from each of its leaves, so the rows need not be read again.
     """
-    row_counts = sum(tally.row_counts for tally in tallies)
-    remaining = sum(tally.residual_sums for tally in tallies)
-    values = np.zeros_like(remaining)
+    values = np.zeros_like(tally.residual_sums)
     leaf_count = values.shape[1]
-    for tree in range(len(values)):
-        for cells, shared_rows in (tally.overlaps[tree] for tally in tallies):
-            explained = shared_rows * values.take(cells // leaf_count)
-            remaining[tree] -= np.bincount(cells & (leaf_count - 1), explained, leaf_count)
-        values[tree] = learning_rate * remaining[tree] / (row_counts[tree] + LEAF_PENALTY)
+    for tree, (cells, shared_rows) in enumerate(tally.overlaps):
+        explained = np.bincount(cells & (leaf_count - 1), shared_rows * values.take(cells // leaf_count), leaf_count)
+        values[tree] = learning_rate * (tally.residual_sums[tree] - explained) / (tally.row_counts[tree] + LEAF_PENALTY)
     return values
 
 
-def propose_splits(
-    bins: np.ndarray,
-    residuals: np.ndarray,
-    tallied: np.ndarray,
-    count: int,
-    learning_rate: float,
-    proposers: int,
-    random: np.random.Generator,
-) -> np.ndarray:
-    """The splits of ``count`` further trees, grown greedily on a random stretch of one block.
-
-    The block anticipates what it cannot know yet: the leaves of the ``tallied`` trees, and the progress that the other
-    ``proposers`` make between two of its own trees.
-    """
-    size = max(len(residuals) // _STRETCHES_PER_BLOCK, min(len(residuals), _LEAST_STRETCH_ROWS))
-    start = random.integers(len(residuals) - size + 1)
-    bins, residuals = bins[:, start : start + size], residuals[start : start + size]
-    for leaf in leaf_numbers(bins, *tallied):
-        residuals = _after_step(residuals, leaf, learning_rate)
-    depth = tallied.shape[2]
-    splits = np.zeros((2, count, depth), int)
-    for tree in range(count):
-        splits[:, tree], leaf = _grow(bins, residuals, depth, random)
-        residuals = _after_step(residuals, leaf, 1 - (1 - learning_rate) ** proposers)
-    return splits
-
-
-def _after_step(residuals: np.ndarray, leaf: np.ndarray, rate: float) -> np.ndarray:
-    return residuals - (rate * np.bincount(leaf, residuals) / (np.bincount(leaf) + LEAF_PENALTY)).take(leaf)
-
-
-def _grow(
-    bins: np.ndarray, residuals: np.ndarray, depth: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Choose, level by level, the split that most reduces the squared error. Also return each row's node."""
-    features, width = len(bins), BINS // _BORDER_STRIDE + 1
-    offsets = random.integers(_BORDER_STRIDE, size=(features, 1))
-    slots = (bins + offsets) // _BORDER_STRIDE + np.arange(features)[:, None] * width
-    weights = np.tile(residuals, features)
-    splits, node, nodes = np.zeros((2, depth), int), np.zeros(len(residuals), int), 1
-    for level in range(depth):
-        cells, shape = (slots + node * (features * width)).ravel(), (nodes, features, width)
-        sums = np.bincount(cells, weights, np.prod(shape)).reshape(shape).cumsum(axis=2)
-        counts = np.bincount(cells, minlength=np.prod(shape)).reshape(shape).cumsum(axis=2)
-        left = sums**2 / (counts + LEAF_PENALTY)
-        right = (sums[..., -1:] - sums) ** 2 / (counts[..., -1:] - counts + LEAF_PENALTY)
-        column, slot = divmod(int((left + right).sum(axis=0).argmax()), width)
-        border = min((slot + 1) * _BORDER_STRIDE - int(offsets[column, 0]), BINS) - 1
-        splits[:, level] = column, border
-
-        # Only nodes that hold rows are numbered, which keeps the histograms of deep levels small.
-        node = 2 * node + (bins[column] > border)
-        occupied_up_to = np.cumsum(np.bincount(node) > 0)
-        node, nodes = occupied_up_to.take(node) - 1, occupied_up_to[-1]
-    return splits, node
-
-
 def _sparse_counts(cells: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells and their total weights, in the narrowest types that hold them."""
     if weights is None and len(cells) < cells.max(initial=0):

@@ -21,6 +21,10 @@ class TreeArrays(NamedTuple):
     borders: np.ndarray
     leaves: np.ndarray
 
+    @property
+    def depth(self) -> int:
+        return self.columns.shape[1]
+
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns of doubles as one matrix, with NaN for null."""

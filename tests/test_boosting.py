@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from hazeline import settings
-from hazeline.models import boosting, boosting_blocks
+from hazeline.models import boosting
 from hazeline.models.boosting import Boosting, fit_together
+from hazeline.models.boosting_blocks import bin_borders
 from hazeline.models.boosting_passes import run_pass
 from hazeline.models.boosting_steps import LEAF_PENALTY, add_tallies, fit_leaves, tally_rows
 from hazeline.models.diagnostics import importances
@@ -14,8 +15,8 @@ from hazeline.models.selection import GRID, grid_search
 from hazeline.models.symmetric_trees import SymmetricTrees
 from hazeline.operators.metrics import error_summary
 from hazeline.queries import training
-from hazeline.session import small_table
-from tests.support import assert_same_rows, column_of, configured, data_folder, table_of
+from hazeline.session import configured, small_table
+from tests.support import assert_same_rows, column_of, data_folder, table_of
 
 FEATURES = ("x", "z", "noise")
 
@@ -59,8 +60,66 @@ def test_tallies_give_the_leaves_of_one_pass_per_tree(depth):
     splits = np.array([chance.integers(3, size=(6, depth)), chance.integers(256, size=(6, depth))])
     tallies = [tally_rows(bins[:, part], residuals[part], splits) for part in np.array_split(np.arange(900), 4)]
     expected = leaves_tree_by_tree(bins, residuals, *splits, 0.3)
-    np.testing.assert_allclose(fit_leaves(tallies, 0.3), expected, atol=1e-12)
-    np.testing.assert_allclose(fit_leaves([add_tallies(tallies[:3]), tallies[3]], 0.3), expected, atol=1e-12)
+    for tally in (tally_rows(bins, residuals, splits), add_tallies([add_tallies(tallies[:3]), tallies[3]])):
+        np.testing.assert_allclose(fit_leaves(tally, 0.3), expected, atol=1e-12)
+
+
+def leaves_of(values, columns, borders):
+    return 2 ** np.arange(len(columns)) @ (values[columns] > borders[:, None])
+
+
+def explained_by(leaf, residuals):
+    return sum(residuals[rows].sum() ** 2 / (rows.sum() + LEAF_PENALTY) for rows in leaf == np.unique(leaf)[:, None])
+
+
+def test_every_split_is_the_best_of_all_borders_on_all_rows(spark, curved, monkeypatch):
+    passes = []
+
+    def recorded(blocks, assignments, layout):
+        grown = run_pass(blocks, assignments, layout)
+        passes.append((list(assignments[0].unstored), assignments[0].growing, grown[0]))
+        return grown
+
+    monkeypatch.setattr(boosting, "run_pass", recorded)
+    with configured(spark, {settings.BLOCK_ROWS.key: 1_000}):
+        Boosting(3, 14, 0.3).fit(curved, FEATURES, "y")
+
+    table, borders = curved.toArrow().to_pandas(), bin_borders(curved, FEATURES)
+    values, checked = table[list(FEATURES)].to_numpy().T, 0
+
+    def outputs(cohort):
+        return sum(leaves[leaves_of(values, columns, borders[columns, bins])] for columns, bins, leaves in zip(*cohort))
+
+    for finished, growing, grown in passes:
+        for place, cohort in enumerate(grown):
+            if cohort.depth == growing[place].depth:
+                continue
+            residuals = table["y"].to_numpy() - table["y"].mean() - sum(map(outputs, finished + growing[:place]))
+            for tree, (columns, bins, _) in enumerate(zip(*cohort)):
+                node = leaves_of(values, columns[:-1], borders[columns, bins][:-1])
+                allowed = set(range(len(FEATURES))) - set(cohort.columns[:tree, 0] if cohort.depth == 1 else ())
+                best = max(
+                    explained_by(2 * node + (values[column] > border), residuals)
+                    for column in allowed
+                    for border in np.unique(borders[column])
+                )
+                chosen = explained_by(leaves_of(values, columns, borders[columns, bins]), residuals)
+                assert chosen == pytest.approx(best, rel=1e-9)
+                checked += 1
+    assert checked == 14 * 3
+
+
+def test_borders_come_from_all_rows_whatever_their_scale(spark):
+    shapes = {
+        "sparse": "if(id % 40000 = 7, id, null)",
+        "offset": "1.7e12 + id",
+        "outlier": "if(id = 0, -1e300, id)",
+    }
+    rows = spark.range(120_000).selectExpr(*[f"double({value}) as {name}" for name, value in shapes.items()])
+    sparse, offset, outlier = bin_borders(rows, list(shapes))
+    assert sparse[:5].tolist() == [-np.inf, 7, 40_007, 80_007, np.inf]
+    for borders in (offset - 1.7e12, outlier):
+        assert np.bincount(borders.searchsorted(np.arange(120_000))).max() < 120_000 / 100
 
 
 def test_a_long_fit_is_exact_across_checkpoints_and_unmoved_by_lost_caches(spark, curved, monkeypatch):
@@ -77,13 +136,13 @@ def test_a_long_fit_is_exact_across_checkpoints_and_unmoved_by_lost_caches(spark
     np.testing.assert_array_equal(setting.fit(curved, FEATURES, "y").arrays.leaves, model.arrays.leaves)
 
 
-def test_models_share_passes_over_many_shards_and_blocks(spark, curved, monkeypatch):
-    monkeypatch.setattr(boosting_blocks, "_SHARD_BYTES", 3_000)
+def test_partitioning_block_size_and_shared_passes_change_no_model(spark, curved):
     targets = [Boosting(2, 5, 0.5), Boosting(4, 20, 0.3)]
-    with configured(spark, {settings.BLOCK_ROWS.key: 80}):
-        models = fit_together(targets, curved, FEATURES, "y")
+    with configured(spark, {settings.BLOCK_ROWS.key: 170}):
+        models = fit_together(targets, curved.repartition(7, "noise"), FEATURES, "y")
     for model, setting in zip(models, targets, strict=True):
         assert_leaves_were_fitted_on_all_rows(model, curved, setting)
+        np.testing.assert_equal(model.arrays, setting.fit(curved, FEATURES, "y").arrays)
     assert error_summary(models[1].transform(curved), "y").first().r2 > 0.9
 
 
@@ -135,10 +194,10 @@ def test_grid_scores_are_those_of_separate_fits_on_the_other_folds(curved):
     search = grid_search(curved, FEATURES, "y", "id", grid)
     scores = []
     for fold in range(3):
-        _, model = fit_together([grid[0], grid[2]], curved.where(f"id div 1000 != {fold}"), FEATURES, "y")
+        model = grid[1].fit(curved.where(f"id div 1000 != {fold}"), FEATURES, "y")
         scores.append(error_summary(model.transform(curved.where(f"id div 1000 = {fold}")), "y").first().r2)
     assert search.best == grid[2]
-    assert search.mean_r2[grid[2]] == pytest.approx(np.mean(scores))
+    assert search.mean_r2[grid[1]] == pytest.approx(np.mean(scores))
     assert search.mean_r2[grid[0]] < search.mean_r2[grid[1]] < search.mean_r2[grid[2]]
     assert_leaves_were_fitted_on_all_rows(search.model, curved, grid[2])
 
