@@ -10,8 +10,9 @@ from hazeline.functions.sql_text import literal, quote, quote_all
 from hazeline.functions.times import calendar_parts
 from hazeline.operators.columns import nan_to_null, with_expressions
 from hazeline.operators.joins import lookup
-from hazeline.operators.medians import ESTIMATE_RANK_ERROR, column_medians, counted_middles, divide_by_group_size
+from hazeline.operators.medians import column_medians, counted_middles, divide_by_group_size, estimated_medians
 from hazeline.operators.panel import Panel
+from hazeline.session import all_at_once
 from hazeline.workspace import stored
 
 
@@ -26,14 +27,11 @@ def fill_with_table_medians(rows: DataFrame, columns: Sequence[str]) -> DataFram
     return fill_with_values(nan_to_null(rows), column_medians(rows, columns))
 
 
-def fill_with_group_medians(
-    rows: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]], rank_error: float = 0.0
-) -> DataFrame:
-    """Fill gaps with group medians, level by level, each level counting the fills of those before it.
+def fill_with_group_medians(rows: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]]) -> DataFrame:
+    """Fill gaps with exact group medians, level by level, each level counting the fills of those before it.
 
     ``levels`` lists the group keys from the narrowest groups to the widest, each a subset of the one before. A row
     with a null key is in no group of that level. Where the widest group is small, all levels share one shuffle.
-    Medians are exact unless a ``rank_error`` is allowed.
     """
     if not levels or not all(levels) or any(not set(wide) <= set(narrow) for narrow, wide in pairwise(levels)):
         raise ValueError("levels must be non-empty lists of keys, each a subset of the one before")
@@ -44,8 +42,9 @@ def fill_with_group_medians(
         parts.append(_fill_small_groups(small, columns, levels))
     if large is not None:
         if narrower:
-            large = stored(fill_with_group_medians(large, columns, narrower, rank_error))
-        parts.append(_fill_large_groups(large, columns, widest, rank_error))
+            large = stored(fill_with_group_medians(large, columns, narrower))
+        middles = counted_middles(large.where(_in_group(widest)), widest, columns)
+        parts.append(_fill_from(middles, large, columns, widest))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -57,12 +56,15 @@ def fill_with_median_cascade(rows: DataFrame, panel: Panel) -> DataFrame:
     return fill_with_table_medians(stored(filled.drop(*parts)), panel.values)
 
 
-def fill_with_estimated_medians(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], rank_error: float = ESTIMATE_RANK_ERROR
-) -> DataFrame:
+def fill_with_estimated_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Fill gaps with the group's estimated median or, failing that, the table's. Fills never enter a median."""
-    by_group = fill_with_group_medians(rows, columns, [keys], rank_error)
-    return fill_with_values(by_group, column_medians(rows, columns, rank_error))
+    of_groups = estimated_medians(rows.where(_in_group(keys)), keys, columns)
+    by_group, of_table = all_at_once(
+        rows.sparkSession,
+        lambda: _fill_from(of_groups, nan_to_null(rows), columns, keys),
+        estimated_medians(rows, [], columns).first,
+    )
+    return fill_with_values(by_group, {name: of_table[name]["median"] for name in columns})
 
 
 def _in_group(keys: Sequence[str]) -> str:
@@ -79,9 +81,9 @@ def _fill_small_groups(rows: DataFrame, columns: Sequence[str], levels: Sequence
     return rows
 
 
-def _fill_large_groups(rows: DataFrame, columns: Sequence[str], keys: Sequence[str], rank_error: float) -> DataFrame:
+def _fill_from(middles: DataFrame, rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     aliases = {name: f"_median{position}" for position, name in enumerate(columns)}
-    medians = counted_middles(rows.where(_in_group(keys)), keys, columns, rank_error).selectExpr(
+    medians = middles.selectExpr(
         *map(quote, keys), *[f"{quote(name)}.median as {alias}" for name, alias in aliases.items()]
     )
     fills = {name: f"coalesce({quote(name)}, {alias})" for name, alias in aliases.items()}

@@ -18,8 +18,8 @@ from hazeline.operators.columns import aggregate, nan_to_null, with_expressions
 from hazeline.operators.joins import join_on, rows_sharing, sized
 from hazeline.workspace import materialize
 
-# The share of a group's ranks by which an estimated median may be off.
-ESTIMATE_RANK_ERROR = 0.001
+# An estimated median is off by at most one rank in this many.
+_SKETCH_ACCURACY = 2_000
 
 # The first histogram is logarithmic, 1,024 buckets per doubling, so it needs no range and outliers do not blunt it.
 _FIRST_BUCKET = "floor(signum(_value) * 1024 * (log2(abs(_value)) + 1100))"
@@ -50,37 +50,40 @@ def divide_by_group_size(rows: DataFrame, keys: Sequence[str]) -> GroupsBySize:
 
 
 def middle_values(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    also: Mapping[str, str] | None = None,
-    rank_error: float = 0.0,
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], also: Mapping[str, str] | None = None
 ) -> DataFrame:
     """One row per group, with a struct for each column that describes the middle of its non-missing values.
 
     ``count`` is their number n. ``below``, ``middle`` and ``above`` are the values of rank n div 2 and the next two
-    ranks, counted from 1 and null where there is no such rank. ``median`` is the median. All are exact, unless
-    ``rank_error`` lets them be off by that share of n, which usually saves the second pass over large groups.
+    ranks, counted from 1 and null where there is no such rank. ``median`` is the median. All are exact.
     ``also`` names further SQL aggregates to return.
     """
     small, large = divide_by_group_size(nan_to_null(rows), keys)
     if large is None:
         return _sorted_middles(small, keys, columns, also or {})
-    counted = counted_middles(large, keys, columns, rank_error)
+    counted = counted_middles(large, keys, columns)
     if also:
         counted = join_on(aggregate(large, keys, also), counted, keys)
     return counted if small is None else counted.unionByName(_sorted_middles(small, keys, columns, also or {}))
 
 
-def column_medians(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> dict[str, float | None]:
-    """The median of each column over the whole table; None for a column without values."""
+def column_medians(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> dict[str, float | None]:
+    """The median of each column over the whole table, or None. A ``row_count`` that is known already saves a pass."""
     if not columns:
         return {}
-    middles = middle_values(rows, [], columns, rank_error=rank_error)
+    is_small = (rows.count() if row_count is None else row_count) <= settings.MEDIAN_ROWS.of(rows.sparkSession)
+    present = nan_to_null(rows)
+    middles = _sorted_middles(present, [], columns, {}) if is_small else counted_middles(present, [], columns)
     return dict(zip(columns, middles.selectExpr(*[f"{quote(name)}.median" for name in columns]).first()))
 
 
-def counted_middles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
+def estimated_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per group, with each column's ``count`` and sketched ``median``, in one pass and bounded memory."""
+    sketch = f"struct(count({{0}}) as count, percentile_approx({{0}}, 0.5, {_SKETCH_ACCURACY}) as median)"
+    return aggregate(nan_to_null(rows), keys, {name: sketch.format(quote(name)) for name in columns})
+
+
+def counted_middles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """``middle_values`` of NaN-free rows by histograms, in memory that does not grow with the groups."""
     series = [*keys, "_column"]
     values = f"posexplode(cast(array({quote_all(columns)}) as array<double>)) as (_column, _value)"
@@ -90,7 +93,7 @@ def counted_middles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     counted = first.withColumns({"_count": F.sum("_size").over(Window.partitionBy(*series)), "_before": F.lit(0)})
     buckets = materialize(_around_the_middle(counted, series))
 
-    is_open = f"_low < _high and _size > _count * {rank_error}d"
+    is_open = "_low < _high"
     finer_bucket = f"if(_size <= {_DIVISIONS}, _value, rint((_value - _low) / (_high - _low) * {_DIVISIONS}))"
     while not buckets.where(is_open).isEmpty():
         inside = join_on(cells, sized(buckets.where(is_open)), series, "inner").where("_value between _low and _high")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.operators import correlation, profiling
 from hazeline.operators.columns import one_row_per_column
-from hazeline.operators.medians import ESTIMATE_RANK_ERROR, middle_values
+from hazeline.operators.medians import estimated_medians, middle_values
 from hazeline.operators.panel import READINGS, timed
 from hazeline.operators.severity import audit_band_labels
 from hazeline.schema import LABEL, MEASURES, NUMBERS, RECORD
@@ -41,8 +41,8 @@ def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median of every number to within a thousandth of the ranks, which usually takes a single pass."""
-    middles = middle_values(read_table(spark, data_dir, "readings"), [], NUMBERS, rank_error=ESTIMATE_RANK_ERROR)
+    """The median of every number to within a thousandth of the ranks, from one pass of sketches."""
+    middles = estimated_medians(read_table(spark, data_dir, "readings"), [], NUMBERS)
     estimates = one_row_per_column(middles, [], NUMBERS)
     return estimates.selectExpr("column_name", "count as value_count", "median as median_estimate")
 

@@ -4,6 +4,8 @@ import math
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,8 +16,8 @@ from hazeline.operators.medians import column_medians, middle_values
 from hazeline.operators.panel import Panel
 from hazeline.queries import cleaning, profiling
 from hazeline.schema import NUMBERS
-from hazeline.session import small_table
-from tests.support import column_of, configured, read_arrow
+from hazeline.session import configured, small_table
+from tests.support import column_of, read_arrow
 
 
 def test_medians_skip_missing_values_and_average_the_middle_two(spark):
@@ -89,7 +91,27 @@ def assert_near_median(estimate, values):
         assert max((values < estimate).sum(), (values > estimate).sum()) <= 0.501 * len(values) + 1
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def dense_dir(tmp_path_factory):
+    """So many distinct values per city that the sketches must drop some."""
+    chance, folder, size = np.random.default_rng(2), tmp_path_factory.mktemp("dense"), 60_000
+    numbers = {name: np.where(chance.random(size) < 0.2, np.nan, chance.lognormal(size=size)) for name in NUMBERS}
+    keys = {"reading_id": np.arange(size), "city": chance.choice(["A", "B", None], size)}
+    pq.write_table(pa.table(keys | numbers), folder / "readings.parquet")
+    return str(folder)
+
+
+def test_dense_data_gets_estimates_that_differ_from_the_exact_medians(spark, dense_dir):
+    readings = read_arrow(dense_dir, "readings").to_pandas()
+    estimates = profiling.approx_column_medians(spark, dense_dir).collect()
+    assert any(abs((readings[name] < estimate).sum() - count / 2) > 2 for name, count, estimate in estimates)
+    filled = cleaning.approx_median_fill(spark, dense_dir).where("city = 'A'").select(*NUMBERS)
+    fills = filled.toArrow().to_pandas().mode()
+    of_city = readings.loc[readings["city"] == "A", list(NUMBERS)]
+    assert ((of_city < fills.iloc[0]).sum() - of_city.count() / 2).abs().max() > 2
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "dense_dir"])
 def test_estimated_medians_and_fills_keep_their_rank_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     readings = read_arrow(data_dir, "readings").to_pandas().set_index("reading_id").sort_index()
