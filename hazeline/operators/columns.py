@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from hazeline.functions.numbers import present
 from hazeline.functions.sql_text import quote
+from hazeline.schema import RECORD_NAMES
 
 _KINDS = {
     "numeric": lambda data_type: isinstance(data_type, NumericType),
@@ -48,6 +49,12 @@ def sanitize_column_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def with_record_names(rows: DataFrame) -> DataFrame:
+    """Rename columns such as ``PM2.5``, ``NO`` and ``AQI`` as the record calls them, unless that name is taken."""
+    renamed = [RECORD_NAMES.get(name.replace(".", "_"), name) for name in rows.columns]
+    return rows.toDF(*[old if new in rows.columns else new for old, new in zip(rows.columns, renamed)])
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     return rows.withColumns({name: present(name) for name in columns_of_kind(rows, "floating")})

@@ -1,8 +1,9 @@
 """The Parquet tables of a data folder, read whole or as a stream of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazeline.schema import TABLE_SCHEMAS
+from hazeline.schema import MEASURES, SOURCE_NAMES, TABLE_SCHEMAS
 
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
@@ -30,3 +31,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet`` as a stream."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name)
+
+
+def stream_requests(spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """``stream_folder`` for forms, whose files may each have the fields under the record's or the source names."""
+    # Parquet columns are matched whatever their case, which already finds most source names.
+    others = {name: SOURCE_NAMES[name] for name in MEASURES if SOURCE_NAMES[name].lower() != name}
+    schema = ", ".join([TABLE_SCHEMAS["form_requests"], *(f"`{other}` string" for other in others.values())])
+    forms = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return forms.withColumns({name: F.coalesce(name, other) for name, other in others.items()}).drop(*others.values())
