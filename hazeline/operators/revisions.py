@@ -86,7 +86,8 @@ def _within_reach(stored: DataFrame, arrivals: DataFrame, panel: Panel) -> DataF
         anchors.append(f"{time} in ({first}, {last})")
 
     history = rows_sharing(stored, arrivals, panel.entity).where(panel.placed)
-    spanned = lookup(history, aggregate(arrivals, entity, span), entity)
-    bounded = lookup(spanned, aggregate(without_fills(spanned, panel), entity, reach), entity)
+    spanned = lookup(without_fills(history, panel), aggregate(arrivals, entity, span), entity)
+    # Spans and reaches come back in one table: Spark would not split a hot series across two joins in a row.
+    bounded = lookup(history, aggregate(spanned, [*entity, *span], reach), entity)
     needed = bounded.where(" or ".join([f"{time} between _start and _end", *reached, *anchors]))
     return needed.selectExpr(*map(quote, stored.columns), f"array({', '.join(reached)}) as _reached")

@@ -50,8 +50,8 @@ class CurrentReadings:
     _COLUMNS = ("origin", *NUMBERS, "aqi_bucket")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/current", _KEYS)
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["origin", "source_id"])
+        self.table = KeyedTable(spark, f"{folder}/current", _KEYS, _SERIES.time)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["source_id", "origin"])
 
     def create(self, readings: DataFrame) -> None:
         """Start the table from the stored readings, unless it has been started already."""
@@ -66,7 +66,7 @@ class CurrentReadings:
         arrivals, _ = all_at_once(
             self.table.spark, lambda: materialize(_winners(versions, *self._COLUMNS)), lambda: self._set_aside(versions)
         )
-        changes = materialize(superseding(self.table.read(), arrivals, _KEYS, _PRECEDENCE))
+        changes = materialize(superseding(self.table.read(near=arrivals), arrivals, _KEYS, _PRECEDENCE))
         merged = Merged(*changes.selectExpr("count_if(not is_update)", "count_if(is_update)").first())
         if any(merged):
             self.table.put(changes.drop("is_update"))
@@ -84,7 +84,7 @@ class InterpolatedReadings:
     """The winning readings with their gaps interpolated. ``refreshed`` marks the cities that a delivery has touched."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, _KEYS)
+        self.table = KeyedTable(spark, folder, _KEYS, _SERIES.time)
 
     def create(self, readings: DataFrame) -> None:
         """Start the table from the stored readings, unless it has been started already."""
@@ -94,7 +94,8 @@ class InterpolatedReadings:
     def refresh(self, delivery: DataFrame) -> None:
         """Recompute the cities that the delivery has usable rows for. No other city is shuffled or rewritten."""
         late = _late_versions(delivery).where(_SERIES.placed)
-        stored = without_fills(rows_sharing(self.table.read(), late, _SERIES.entity), _SERIES)
+        nearby = self.table.read(near=late.select(_SERIES.entity))
+        stored = without_fills(rows_sharing(nearby, late, _SERIES.entity), _SERIES)
         self._put(_winners(stored.unionByName(late, allowMissingColumns=True), *NUMBERS), refreshed=True)
 
     def read(self) -> DataFrame:

@@ -1,13 +1,13 @@
 """Getting records in and out: CSV uploads, JSON documents, collections and keyed tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.panel import timed
 from hazeline.plans.corrections import CurrentReadings, InterpolatedReadings
 from hazeline.plans.ingest import run_ingest
 from hazeline.schema import RECORD, RECORD_SCHEMA, SOURCE_NAMES
-from hazeline.sources import documents, uploads
+from hazeline.sources import documents, upload_audit, uploads
 from hazeline.sources.collection import Collection
 from hazeline.sources.csv_tables import SplitFolders, read_split, write_splits
 from hazeline.sources.landing import land_files
@@ -22,16 +22,21 @@ def new_collection(spark: SparkSession) -> Collection:
 
 
 def land_uploads(spark: SparkSession, data_dir: str) -> str:
-    """Write the uploaded files to a new landing folder. They are named by id, since their own names repeat."""
+    """Write the uploaded files to a new landing folder. Their own names repeat, so they get names that sort by id."""
     folder = new_folder(spark, "landing")
-    land_files(spread_table(spark, data_dir, "csv_files"), F.expr("file_id || '.csv'"), "file_bytes", folder)
+    name = F.format_string("%016x_%d.csv", F.col("file_id").bitwiseXOR(-(2**63)), "file_id")
+    land_files(spread_table(spark, data_dir, "csv_files"), name, "file_bytes", folder)
     return folder
 
 
+def landed_file_id() -> Column:
+    """The ``file_id`` of a ``file`` that ``land_uploads`` wrote."""
+    return F.regexp_extract("file", r"(-?\d+)\.csv\z", 1).cast("bigint").alias("file_id")
+
+
 def uploaded_records(collection: Collection) -> DataFrame:
     """The records that were ingested from ``land_uploads``, each with the id of its file."""
-    file_id = F.regexp_extract("file", r"([^/]+)\.csv\z", 1).cast("bigint")
-    return collection.read(f"file string, {RECORD_SCHEMA}").select(file_id.alias("file_id"), *RECORD)
+    return collection.read(f"file string, {RECORD_SCHEMA}").select(landed_file_id(), *RECORD)
 
 
 def land_splits(spark: SparkSession, data_dir: str) -> SplitFolders:
@@ -40,33 +45,33 @@ def land_splits(spark: SparkSession, data_dir: str) -> SplitFolders:
     return write_splits(train, test, new_folder(spark, "splits"))
 
 
-def _uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uploads.lines_of_bytes(spread_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
+def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.parse_files(spread_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
 
 
 def csv_scan_latin1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that an ingest would load from the uploads, without storing anything."""
-    return uploads.parse_records(_uploaded_lines(spark, data_dir)).records.withColumnRenamed("file", "file_id")
+    return uploads.accepted_records(_parsed_uploads(spark, data_dir)).selectExpr("file as file_id", *RECORD)
 
 
 def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that an ingest would quarantine, with every reason, so that their senders can correct them."""
-    return uploads.parse_records(_uploaded_lines(spark, data_dir)).rejected.withColumnRenamed("file", "file_id")
+    return uploads.rejected_files(_parsed_uploads(spark, data_dir)).withColumnRenamed("file", "file_id")
 
 
 def sanitize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header names that the uploads use, and the store-safe names they become."""
-    return uploads.count_header_names(_uploaded_lines(spark, data_dir))
+    return upload_audit.count_header_names(read_table(spark, data_dir, "csv_files"), "file_bytes")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload, what would break or double an ingest: encoding, ragged lines, clashing names, repeated files."""
-    return uploads.audit_files(read_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
+    return upload_audit.audit_files(spread_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's inferred schema, with store-safe names, which shows the files whose columns or types differ."""
-    return uploads.infer_column_types(_uploaded_lines(spark, data_dir)).withColumnRenamed("file", "file_id")
+    return upload_audit.infer_column_types(spread_table(spark, data_dir, "csv_files"), "file_id", "file_bytes")
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from hazeline.workspace import hadoop_path
+from hazeline.workspace import escaped, hadoop_path, matching_paths
 
 _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
@@ -32,7 +32,12 @@ class Commits:
 
     def finished(self, label: str | None = None) -> list[Commit]:
         """The complete commits, oldest first; with ``label``, only those that bear it."""
-        return [commit for commit in self._listed(f"/{_MARKER}") if label in (None, commit.label)]
+        return [commit for commit, _ in self._listed(_MARKER) if label in (None, commit.label)]
+
+    def entries(self, prefix: str) -> list[tuple[Commit, str]]:
+        """The names with this prefix in the folders of the complete commits, oldest first."""
+        finished = set(self.finished())
+        return [(commit, name) for commit, name in self._listed(f"{prefix}*") if commit in finished]
 
     def latest(self, label: str | None = None) -> Commit:
         """The newest complete commit. Raises ``FileNotFoundError`` if there is none."""
@@ -46,19 +51,18 @@ class Commits:
         """Yield an unused folder to write to, and mark it complete if the block ends without an error."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        number = max((commit.number for commit in self._listed("")), default=-1) + 1
+        number = max((commit.number for commit, _ in self._listed()), default=-1) + 1
         commit = Commit(number, label, f"{self._folder}/{number:0{_NUMBER_DIGITS}d}-{label}")
         yield commit
         file_system, marker = hadoop_path(self._spark, f"{commit.path}/{_MARKER}")
         file_system.create(marker, False).close()
 
-    def _listed(self, suffix: str) -> list[Commit]:
-        file_system, pattern = hadoop_path(self._spark, f"{self._folder}/{'[0-9]' * _NUMBER_DIGITS}-*{suffix}")
-        matches = file_system.globStatus(pattern)
-        if not matches:
-            return []
-        # Fetched as one text, because a call into the JVM for each of a long-running stream's commits would be slow.
-        apache = self._spark._jvm.org.apache
-        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(matches))
-        names = re.findall(rf"/(\d{{{_NUMBER_DIGITS}}})-({_LABEL.pattern}){suffix}[,}}]", listing)
-        return sorted(Commit(int(number), label, f"{self._folder}/{number}-{label}") for number, label in names)
+    def _listed(self, inside: str = "") -> list[tuple[Commit, str]]:
+        """Every commit, finished or not, or each entry of theirs that matches the pattern ``inside``."""
+        pattern = f"{escaped(self._folder)}/{'[0-9]' * _NUMBER_DIGITS}-*/{inside}"
+        listed = []
+        for path in matching_paths(self._spark, pattern):
+            *_, name, entry = (path if inside else f"{path}/").split("/")
+            number, _, label = name.partition("-")
+            listed.append((Commit(int(number), label, f"{self._folder}/{name}"), entry))
+        return sorted(listed)

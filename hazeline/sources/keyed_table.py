@@ -1,73 +1,165 @@
-"""A Parquet table with one current row per key, updated by writing only the rows that change."""
+"""A Parquet table with one current row per key, whose updates cost what they touch, not what the table holds."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline import settings
 from hazeline.operators.joins import join_on
 from hazeline.operators.revisions import latest_per_key
+from hazeline.session import small_table
 from hazeline.sources.commits import Commit, Commits
+from hazeline.workspace import escaped, hadoop_path
 
-_SNAPSHOT, _BATCH = "snapshot", "batch-"
+_LAYOUT, _BATCH, _MERGE = "buckets-", "batch-", "merge"
+_PIECE = "_piece"
+_PIECE_NAME = re.compile(rf"{_PIECE}=(\d+)_(-?\d+)_since(\d+)")
+
+
+class _Piece(NamedTuple):
+    """One commit's rows of one partition. They replace that partition's pieces from commit number ``since`` on."""
+
+    commit: Commit
+    since: int
+    path: str
 
 
 class KeyedTable:
-    """A snapshot and the batches of changed rows since. After ``most_batches`` of them, a new snapshot is written.
+    """Rows are partitioned by a hash bucket of the first key and by the year of ``time``, a key too, if there is one.
 
+    A batch adds a piece to each partition that it has rows for. A partition with more than ``most_pieces`` has its
+    newest pieces merged, back to the first that is much larger than they are together. No other partition is touched.
     Rows are whole values, not increments, so writing a batch twice leaves the table as writing it once does.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], most_batches: int = 32):
-        self.spark, self.folder, self.keys, self.most_batches = spark, folder, list(keys), most_batches
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], time: str | None = None, most_pieces: int = 16
+    ):
+        if time is not None and time not in keys:
+            raise ValueError(f"the time, {time!r}, must be one of the keys")
+        self.spark, self.folder, self.keys, self.time, self.most_pieces = spark, folder, list(keys), time, most_pieces
         self._commits = Commits(spark, folder)
+        self._own_commits: list[Commit] = []
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._commits.finished())
+        return len(self._commits.finished()) > 1
 
     def has_batch(self, name: str) -> bool:
-        """Whether rows were put under this name."""
+        """Whether rows were put under this name. Of batches that have been merged away, only the last is known."""
         return bool(self._commits.finished(f"{_BATCH}{name}"))
 
-    def read(self) -> DataFrame:
-        """The current rows. Only the changes are deduplicated; the snapshot just loses the keys they hold."""
-        snapshot, *batches = self._live_commits()
-        rows = self.spark.read.parquet(snapshot.path)
-        if not batches:
-            return rows
-        numbered = [
-            self.spark.read.schema(rows.schema).parquet(batch.path).withColumn("_batch", F.lit(batch.number))
-            for batch in batches
-        ]
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = latest_per_key(changes, self.keys, ["_batch"]) if len(batches) > 1 else changes
-        return join_on(rows, changes.select(*self.keys), self.keys, "anti").unionByName(newest.drop("_batch"))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only those of the partitions in which its rows would lie.
 
-    def put(self, rows: DataFrame, name: str = "unnamed") -> None:
-        """Insert or replace rows, which must have distinct keys. They appear all at once or not at all."""
-        self._write(rows, f"{_BATCH}{name}")
-        if len(self._live_commits()) > self.most_batches:
-            self._write(self.read(), _SNAPSHOT)
+        If ``near`` has the first key but not the time, every year of its buckets is read.
+        """
+        partitions = self._live_pieces()
+        if near is not None:
+            parts = self._partition()[: 1 + (self.time in near.columns)]
+            wanted = set(near.select(*parts).distinct().collect())
+            partitions = {key: pieces for key, pieces in partitions.items() if key[: len(parts)] in wanted}
+        return self._rows_of(list(partitions.values()))
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that a retention policy may remove.
+    def put(self, rows: DataFrame, name: str = "unnamed") -> None:
+        """Insert or replace rows, which must have distinct keys. They appear all at once or not at all.
 
-        The batch just before the snapshot is not among them, since a restarted stream may still ask for it by name.
+        Pieces that earlier calls wrote and merged are removed first, so a reader has until the next batch to finish.
         """
-        snapshot = self._live_commits()[0]
-        return [commit.path for commit in self._commits.finished() if commit.number < snapshot.number][:-1]
+        if not self._commits.finished():
+            with self._commits.new(f"{_LAYOUT}{settings.TABLE_BUCKETS.of(self.spark)}") as layout:
+                rows.limit(0).write.parquet(layout.path)
+        self.retire()
+        self._write(rows, f"{_BATCH}{name}")
+        crowded = {key: pieces for key, pieces in self._live_pieces().items() if len(pieces) > self.most_pieces}
+        if crowded:
+            chosen = {key: self._worth_merging(pieces) for key, pieces in crowded.items()}
+            reach = [(*key, pieces[0].since) for key, pieces in chosen.items()]
+            rows = self._rows_of(list(chosen.values()))
+            self._write(rows, _MERGE, small_table(self.spark, reach, "_bucket long, _year int, _since long"))
 
-    def _live_commits(self) -> list[Commit]:
-        """The newest snapshot, for which the very first batch stands in, and the batches after it."""
+    def superseded_folders(self) -> list[str]:
+        """The pieces that merges have replaced and that are still there, for a retention policy to remove."""
+        live = {piece for pieces in self._live_pieces().values() for piece in pieces}
+        return [piece.path for pieces in self._pieces().values() for piece in pieces if piece not in live]
+
+    def retire(self) -> None:
+        """Remove the replaced pieces that this object wrote itself, and those of its commits that have none left."""
+        if not any(commit.label == _MERGE for commit in self._own_commits[-2:]):
+            return
+        own_paths = {commit.path for commit in self._own_commits}
+        needed = {piece.commit for pieces in self._live_pieces().values() for piece in pieces}
+        # The last two include the last batch, for which a restarted stream may still ask by name.
+        emptied = [commit for commit in self._own_commits[:-2] if commit not in needed]
+        replaced = [path for path in self.superseded_folders() if path.rpartition("/")[0] in own_paths]
+        for folder in [*replaced, *(commit.path for commit in emptied)]:
+            file_system, path = hadoop_path(self.spark, folder)
+            file_system.delete(path, True)
+        self._own_commits = [commit for commit in self._own_commits if commit not in emptied]
+
+    def _layout(self) -> Commit:
+        """The first commit, whose label has the number of buckets and whose empty file has the schema."""
         commits = self._commits.finished()
         if not commits:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        start = max((position for position, commit in enumerate(commits) if commit.label == _SNAPSHOT), default=0)
-        return commits[start:]
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        # Sorted files let a filter on the leading key skip Parquet pages.
+        return commits[0]
+
+    def _partition(self) -> list[Column]:
+        buckets = int(self._layout().label.removeprefix(_LAYOUT))
+        year = F.zeroifnull(F.year(self.time)) if self.time else F.lit(0)
+        return [F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)).alias("_bucket"), year.alias("_year")]
+
+    def _pieces(self) -> dict[tuple[int, int], list[_Piece]]:
+        """The pieces of each bucket and year, oldest first."""
+        partitions = defaultdict(list)
+        for commit, name in self._commits.entries(f"{_PIECE}="):
+            bucket, year, since = map(int, _PIECE_NAME.fullmatch(name).groups())
+            partitions[bucket, year].append(_Piece(commit, since, f"{commit.path}/{name}"))
+        return partitions
+
+    def _live_pieces(self) -> dict[tuple[int, int], list[_Piece]]:
+        live = {}
+        for key, pieces in self._pieces().items():
+            for piece in pieces:
+                live[key] = [*(older for older in live.get(key, ()) if older.since < piece.since), piece]
+        return live
+
+    def _worth_merging(self, pieces: list[_Piece]) -> list[_Piece]:
+        places = (hadoop_path(self.spark, piece.path) for piece in pieces)
+        sizes, first = [files.getContentSummary(path).getLength() for files, path in places], len(pieces) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return pieces[first:]
+
+    def _rows_of(self, partitions: list[list[_Piece]]) -> DataFrame:
+        """Only the later pieces are deduplicated; each partition's oldest just loses the keys that they hold."""
+        no_rows = self.spark.read.parquet(escaped(self._layout().path))
+        oldest = [escaped(pieces[0].path) for pieces in partitions]
+        later = [escaped(piece.path) for pieces in partitions for piece in pieces[1:]]
+        reader = self.spark.read.schema(no_rows.schema)
+        rows = reader.parquet(*oldest) if oldest else no_rows
+        if not later:
+            return rows
+        since = F.regexp_extract("_metadata.file_path", r"since(\d+)/[^/]*\z", 1).cast("long")
+        changes = reader.parquet(*later).withColumn("_since", since)
+        is_layered = any(len(pieces) > 2 for pieces in partitions)
+        newest = latest_per_key(changes, self.keys, ["_since"]) if is_layered else changes
+        return join_on(rows, changes.select(*self.keys), self.keys, "anti").unionByName(newest.drop("_since"))
+
+    def _write(self, rows: DataFrame, label: str, reach: DataFrame | None = None) -> None:
+        """Commit one piece per partition. ``reach`` says how far back each replaces others; without it, none does."""
+        placed = rows.select("*", *self._partition())
         with self._commits.new(label) as commit:
-            rows.sortWithinPartitions(*self.keys).write.parquet(commit.path)
+            if reach is None:
+                placed = placed.withColumn("_since", F.lit(commit.number))
+            else:
+                placed = placed.join(reach, ["_bucket", "_year"])
+            name = F.format_string("%d_%d_since%d", "_bucket", "_year", "_since").alias(_PIECE)
+            # Rebalancing gives a small piece one file and a hot one many. Sorted files let filters on keys skip pages.
+            dealt = placed.select(*rows.columns, name).hint("rebalance", _PIECE)
+            dealt.sortWithinPartitions(_PIECE, *self.keys).write.partitionBy(_PIECE).parquet(commit.path)
+        self._own_commits.append(commit)

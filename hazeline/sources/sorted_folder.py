@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.joins import lookup
 from hazeline.operators.ordered import with_earlier_totals
 from hazeline.settings import shuffle_partitions
-from hazeline.workspace import materialize
+from hazeline.workspace import escaped, materialize
 
 # Spark pads the task number in a file name to five digits; beyond that, name order is not task order.
 _MOST_FILES = 100_000
@@ -27,7 +27,8 @@ def write_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> None:
 
 def read_numbered(spark: SparkSession, folder: str) -> DataFrame:
     """Read such a folder with ``row_no`` from 1: a row's place in its file plus the rows of the files before it."""
-    rows = spark.read.parquet(folder).selectExpr("*", "_metadata.file_name as _file", "_metadata.row_index as _index")
+    rows = spark.read.parquet(escaped(folder))
+    rows = rows.selectExpr("*", "_metadata.file_name as _file", "_metadata.row_index as _index")
     sizes = materialize(rows.groupBy("_file").agg(F.count("*").alias("_rows")))
     offsets = with_earlier_totals(sizes, [], ["_file"], {"_offset": "_rows"}).drop("_rows")
     numbered = lookup(rows, offsets, ["_file"]).withColumn("row_no", F.expr("_offset + _index + 1"))

@@ -32,6 +32,9 @@ CSV_FILES = [
     b"City,AQI\nM\xc3\xbcnde,5\nM\xc3\xbcnde,5\n",
     b"City,AQI\nM\xc3\xbcnde,5\nM\xc3\xbcnde,5\n",
     b"City,,AQI\nback\\slash\x85,,3\n",
+    b"\xef\xbb\xbfCity,AQI\nA,1\n",
+    b"\xef\xbb\xbfAQI,City\njunk,B",
+    b"\xef\xbb\xbf\nAQI\n1\n",
 ]
 DOCUMENTS = [
     '{"_id":"a1","City":"M\\u00e5l \\"NaN\\"","PM2_5":NaN,"PM10":7,"NO":1.5e2,"NO2":"12.5","AQI":null,"Zz":null,"a":1}',

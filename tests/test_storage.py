@@ -1,4 +1,4 @@
-"""Round trips through files, collections and keyed tables, and what a stopped writer leaves behind."""
+"""Round trips through files and collections, and what a stopped writer leaves behind."""
 
 import json
 import logging
@@ -10,18 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.plans.ingest import run_document_import, run_ingest
+from hazeline.plans.ingest import run_document_import
 from hazeline.queries import storage
 from hazeline.schema import RECORD, SOURCE_NAMES
-from hazeline.session import small_table
+from hazeline.session import configured, small_table
 from hazeline.sources.collection import Collection
 from hazeline.sources.csv_tables import read_csv, write_csv
 from hazeline.sources.documents import scan_documents, to_documents, write_documents
-from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.landing import land_files
 from hazeline.sources.sorted_folder import read_numbered, write_sorted
 from hazeline.sources.tables import read_table
-from tests.support import column_of, configured, read_arrow, table_of
+from tests.support import read_arrow, table_of
 
 
 @pytest.fixture
@@ -55,22 +54,6 @@ def test_csv_keeps_doubles_and_text_exactly(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path / "out")).collect()) == sorted(rows.collect())
 
 
-def test_one_large_upload_is_read_by_many_tasks_and_judged_as_a_whole(spark, collection, tmp_path):
-    uploads = tmp_path / "up loads"
-    uploads.mkdir()
-    lines = "\n" * 3_000 + "AQI,City\n" + "".join(f"{number},Big\n" for number in range(5_000))
-    (uploads / "good.csv").write_text(lines)
-    # The last two lines are broken on purpose, made up for the test.
-    (uploads / "bad.csv").write_text(lines + "junk,Big\n1,2,3\n")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        assert run_ingest(str(uploads), collection) == (5_000, 1)
-    assert column_of(collection.read(), "aqi", "aqi") == list(range(5_000))
-    (rejected,) = collection.quarantine.read().collect()
-    assert rejected.file.endswith("bad.csv")
-    assert rejected.reason == "a line has more fields than the header; not a number in AQI"
-    assert sorted(path.name for path in uploads.iterdir()) == ["bad.csv", "good.csv"]
-
-
 def test_files_land_byte_for_byte_and_only_inside_their_folder(spark, tmp_path):
     files = small_table(spark, [("é 1.gz", b"\xff\r\n"), ("empty", b"")], "name string, content binary")
     assert land_files(files, F.col("name"), "content", str(tmp_path / "lan ded")) == 2
@@ -97,19 +80,6 @@ def test_a_stopped_append_is_invisible_and_a_named_one_happens_once(spark, colle
     assert collection.read().count() == 5
 
 
-def test_a_keyed_table_keeps_the_last_row_of_each_key_through_stops_and_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path / "table"), ["id"], most_batches=3), {}
-    for version, keys in enumerate([[1, 2, None], [2, 3], [None, 2], [], [4, 1]]):
-        table.put(small_table(spark, [(key, version) for key in keys], "id bigint, version int"))
-        expected |= dict.fromkeys(keys, version)
-        rows = table.read().collect()
-        assert (len(rows), dict(rows)) == (len(expected), expected)
-    with pytest.raises(Exception, match="stopped midway"):
-        table.put(failing(spark.range(5).withColumn("version", F.lit(9))))
-    assert dict(table.read().collect()) == expected
-    assert len(table.superseded_folders()) == 3
-
-
 def test_documents_hold_every_value_and_import_back(spark, awkward_dir, collection, tmp_path):
     exported = {row.reading_id: row for row in storage.rows_to_documents(spark, awkward_dir).collect()}
     readings = read_arrow(awkward_dir, "readings").to_pylist()

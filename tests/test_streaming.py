@@ -9,8 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from hazeline import settings
+from hazeline.operators import revisions
 from hazeline.operators.interpolation import interpolate
 from hazeline.operators.panel import Panel
 from hazeline.operators.revisions import interpolate_reversibly, interpolation_changes
@@ -18,10 +21,10 @@ from hazeline.plans.corrections import CurrentReadings
 from hazeline.queries import streams, streams_sql
 from hazeline.queries.scoring import deployed_predictor
 from hazeline.queries.storage import uploaded_records
-from hazeline.session import small_table
+from hazeline.schema import SOURCE_NAMES
+from hazeline.session import configured, small_table
 from hazeline.sources.collection import Collection
-from hazeline.sources.keyed_table import KeyedTable
-from hazeline.sources.tables import read_table, stream_folder
+from hazeline.sources.tables import read_table, stream_folder, stream_requests
 from hazeline.streaming import loading, monitors
 from hazeline.streaming.running import drain, follow
 from hazeline.streaming.scoring import score_arrivals
@@ -111,7 +114,7 @@ def test_corrections_may_arrive_in_any_order(spark, awkward_dir, landing, tmp_pa
 
 @pytest.mark.usefixtures("crash_after_second_batch")
 def test_earlier_fills_are_revised_as_readings_arrive(spark, awkward_dir, landing, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), loading.INTERPOLATED_KEYS)
+    table = loading.interpolated_table(spark, str(tmp_path / "table"))
     readings = stream_folder(spark, str(landing), "readings")
     parts = shuffled_parts(read_arrow(awkward_dir, "readings"))
     deliver(landing, parts, lambda: loading.interpolate_arrivals(readings, table))
@@ -135,6 +138,31 @@ def test_only_new_and_changed_rows_are_rewritten_wherever_a_delivery_falls(spark
     assert_same_rows(changes, interpolate(table, panel).exceptAll(stored.select(*table.columns)))
 
 
+def test_a_later_batch_spreads_a_hot_city_over_tasks(spark, monkeypatch):
+    panel, task_sizes = Panel("city", "time", ("v",), "id"), []
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id", "if(id % 2 = 0, 0, id % 500) as city", "timestamp_seconds(id) as time", "if(id < 500, 1d, null) as v"
+    )
+    stored = materialize(interpolate_reversibly(rows.where("v is null"), panel).repartition(8))
+
+    def measuring(combined):
+        kept = materialize(combined)
+        task_sizes.extend(count for _, count in kept.groupBy(F.spark_partition_id()).count().collect())
+        return kept
+
+    monkeypatch.setattr(revisions, "materialize", measuring)
+    eager_to_split = {
+        settings.BROADCAST_BYTES.key: 1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with configured(spark, eager_to_split):
+        assert interpolation_changes(stored, rows.where("v = 1"), panel).where("v = 1").count() == 60_000
+    assert max(task_sizes) < 60_000 / 4
+
+
 def test_a_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
     read_table(spark, awkward_dir, "readings").repartition(3).write.parquet(f"{tmp_path}/readings.parquet")
     board = streams.stream_city_status(spark, str(tmp_path))
@@ -144,9 +172,12 @@ def test_a_table_may_be_a_folder_of_files(spark, awkward_dir, tmp_path):
 def test_each_request_is_scored_once_across_restarts(spark, awkward_dir, landing, tmp_path):
     predictor, results = deployed_predictor(spark, awkward_dir), str(tmp_path / "results")
     for number, part in enumerate(shuffled_parts(read_arrow(awkward_dir, "form_requests"))):
-        pq.write_table(part, landing / f"{number}.parquet")
-        writer = score_arrivals(stream_folder(spark, str(landing), "form_requests"), predictor, results)
+        names = [SOURCE_NAMES.get(name, name) if number == 1 else name for name in part.column_names]
+        pq.write_table(part.rename_columns(names), landing / f"{number}.parquet")
+        writer = score_arrivals(stream_requests(spark, str(landing)), predictor, results)
         stream = follow(writer, str(tmp_path / "checkpoint"), every="100 milliseconds")
         stream.processAllAvailable()
         stream.stop()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert_same_rows(spark.read.parquet(results), run_sql(streams_sql.SCORE_STREAM, awkward_dir))
