@@ -15,7 +15,7 @@ from hazeline.models.adaboost import fit_adaboost
 from hazeline.models.boosting import UNTUNED, Boosting, fit_together
 from hazeline.models.diagnostics import error_curves
 from hazeline.models.linear import fit_linear
-from hazeline.models.mllib import fit_decision_tree, fit_gradient_boosting, fit_random_forest
+from hazeline.models.mllib import fit_decision_tree, fit_gradient_boosting, fit_random_forest, with_shared_vectors
 from hazeline.models.symmetric_trees import SymmetricTrees
 from hazeline.operators.metrics import error_summary
 from hazeline.operators.splitting import with_folds
@@ -44,6 +44,9 @@ LEARNERS: dict[str, Learner] = {
     "boosting_default": UNTUNED.fit,
 }
 
+# Those that take their features as one vector.
+VECTOR_LEARNERS = {name: learner for name, learner in LEARNERS.items() if name != "boosting_default"}
+
 # The search space of the production booster: depths, tree counts and learning rates.
 GRID = tuple(Boosting(*values) for values in product((4, 5, 6, 7, 8, 9), (100, 150, 200, 250, 300), (0.01, 0.05, 0.1)))
 
@@ -51,8 +54,9 @@ GRID = tuple(Boosting(*values) for values in product((4, 5, 6, 7, 8, 9), (100, 1
 def fit_all(
     rows: DataFrame, features: Sequence[str], label: str, learners: Mapping[str, Learner] = LEARNERS
 ) -> dict[str, Regressor]:
-    """Fit the named learners side by side."""
-    models = side_by_side(rows.sparkSession, lambda learner: learner(rows, features, label), learners.values())
+    """Fit the named learners side by side, on one copy of the rows."""
+    shared = with_shared_vectors(rows, features, label)
+    models = side_by_side(rows.sparkSession, lambda learner: learner(shared, features, label), learners.values())
     return dict(zip(learners, models))
 
 

@@ -11,7 +11,7 @@ from hazeline.operators.metrics import error_summary, residual_histogram
 from hazeline.operators.profiling import null_counts
 from hazeline.operators.splitting import exact_split, stable_split, with_folds
 from hazeline.queries import evaluation, features
-from hazeline.session import small_table
+from hazeline.session import configured, small_table
 from tests.support import assert_same_rows, column_of, read_arrow
 
 
@@ -118,3 +118,13 @@ def test_the_feature_vector_has_numbers_first_and_zeros_for_unseen_text(spark):
     new_rows = small_table(spark, [(1, "b", None, "p", "new"), (2, "unseen", 5, None, None)], schema)
     vectors = column_of(Preprocessor.fit(fitted, fitted.columns[1:]).with_vector(new_rows), "features", "id")
     assert [vector.toArray().tolist() for vector in vectors] == [[0, 0, 1, 1, 0], [3, 0, 0, 0, 0]]
+
+
+def test_correlations_are_merged_over_batches_and_tasks(spark):
+    rows = spark.range(0, 5_000, 1, 3).selectExpr(
+        "if(id % 3 = 0, null, 1e9 + id) as a", "if(id < 2000, null, sin(id) + id / 900) as b", "double(hash(id)) as c"
+    )
+    expected = (rows.toArrow().to_pandas() - [1e9, 0, 0]).corr()
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        for a, b, _, correlation in correlation_matrix(rows, rows.columns).collect():
+            assert correlation == pytest.approx(expected.loc[a, b], abs=1e-9)
