@@ -1,22 +1,35 @@
 """Zone-less times. Nothing here depends on the session's time zone."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
-_DATE_OR_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
+ISO_LAYOUTS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+
+_NUMERIC_LAYOUT = re.compile(r"(?:yyyy|MM(?!M)|dd|HH|mm|ss|[-/.:, ])+")
 
 
-def parse_time(text: str, layout: str | None = None) -> Column:
-    """The time in column ``text`` if it is exactly a real ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``, else null.
+def parse_time(text: str, *layouts: str) -> Column:
+    """The time in column ``text`` if it is exactly a real time in one of the ``layouts``, else null.
 
-    ``layout`` names another Spark datetime pattern to accept instead, such as ``dd/MM/yyyy``.
+    Layouts are Spark datetime patterns, such as ``dd/MM/yyyy``, and the first that fits counts. Without any, the two
+    ISO layouts apply.
     """
-    if layout:
-        options = {"timestampNTZFormat": layout, "sep": "\x1f"}
-        return F.from_csv(text, "time timestamp_ntz", options)["time"]
-    # A plain cast would also accept "2020-03" and dates followed by remarks.
-    return F.when(F.col(text).rlike(_DATE_OR_TIME), F.col(text).try_cast("timestamp_ntz"))
+    return F.coalesce(*[_in_layout(F.col(text), layout) for layout in layouts or ISO_LAYOUTS])
+
+
+def _in_layout(text: Column, layout: str) -> Column:
+    if layout in ISO_LAYOUTS:
+        time = text.try_cast("timestamp_ntz")
+    else:
+        time = F.from_csv(text, "time timestamp_ntz", {"timestampNTZFormat": layout, "sep": "\x1f"})["time"]
+    if not _NUMERIC_LAYOUT.fullmatch(layout):
+        return time
+    # The parsers alone would also accept "2020-03", quoted dates, dates followed by remarks, and the year 0.
+    digits = re.sub("[yMdHms]", "[0-9]", re.escape(layout).replace("yyyy", "(?!0000)yyyy"))
+    return F.when(text.rlike(rf"\A{digits}\z"), time)
 
 
 def epoch_seconds(time: str, data_type: DataType) -> Column:

@@ -1,12 +1,13 @@
 """A panel: many time series in one table, and the roles that its columns play."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.sql_text import quote
-from hazeline.functions.times import parse_time
+from hazeline.functions.times import ISO_LAYOUTS, parse_time
 from hazeline.operators.columns import nan_to_null
 from hazeline.schema import NUMBERS
 
@@ -46,9 +47,9 @@ class Panel:
 READINGS = Panel(entity="city", time="observed_at", values=NUMBERS, row_id="reading_id")
 
 
-def timed(records: DataFrame) -> DataFrame:
+def timed(records: DataFrame, date_layouts: Sequence[str] = ISO_LAYOUTS) -> DataFrame:
     """Air-quality records with ``observed_at`` parsed from ``date_text``, and NaN turned into null."""
-    return nan_to_null(records).withColumn("observed_at", parse_time("date_text"))
+    return nan_to_null(records).withColumn("observed_at", parse_time("date_text", *date_layouts))
 
 
 def resolve_null_entities(rows: DataFrame, entity: str, policy: str = "greatest") -> DataFrame:

@@ -1,15 +1,26 @@
 """Judging a fitted model on labelled rows."""
 
+import logging
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.bands import band_number
 from hazeline.functions.numbers import present
+from hazeline.models.boosting import PRODUCTION, Boosting
+from hazeline.models.predictor import Predictor
 from hazeline.models.selection import Regressor
 from hazeline.operators.cleaning import clean_readings
 from hazeline.operators.median_fill import fill_with_values
 from hazeline.operators.metrics import error_summary, residual
-from hazeline.schema import LABEL, NUMBERS
-from hazeline.workspace import materialize
+from hazeline.operators.panel import resolve_null_entities
+from hazeline.operators.splitting import exact_split
+from hazeline.schema import LABEL, MEASURES, NUMBERS
+from hazeline.session import side_by_side, small_table
+from hazeline.workspace import materialize, stored
+
+log = logging.getLogger(__name__)
 
 
 def score_holdout(model: Regressor, rows: DataFrame, keep: list[str], label: str = LABEL) -> DataFrame:
@@ -25,3 +36,58 @@ def errors_by_label_origin(readings: DataFrame, model: Regressor) -> DataFrame:
     origin = F.when(F.col("_observed"), "observed").when(F.col(LABEL).isNull(), "median").otherwise("interpolated")
     rows = fill_with_values(cleaned.interpolated.withColumn("label_origin", origin), cleaned.medians)
     return error_summary(model.transform(rows.dropna(subset=NUMBERS)), LABEL, keys=["label_origin"])
+
+
+def errors_with_blank_fields(predictor: Predictor, rows: DataFrame, cases: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per named case, how the answers for labelled rows change when its fields are left blank and take their medians.
+
+    ``mean_abs_shift``, ``milder_rows`` and ``harsher_rows`` compare with the answers for the complete rows. All cases
+    are scored in one pass.
+    """
+    complete = predictor.transform(rows).withColumnRenamed("prediction", "complete")
+    in_cases = complete.withColumn("blanked", F.explode(F.lit(list(cases))))
+    blanked_in = {name: [case for case, names in cases.items() if name in names] for name in predictor.medians}
+    fields = {name: F.when(~F.col("blanked").isin(blanking), F.col(name)) for name, blanking in blanked_in.items()}
+    prediction, band_shift = F.col("prediction"), band_number(F.col("prediction")) - band_number(F.col("complete"))
+    effects = predictor.transform(in_cases.withColumns(fields)).groupBy("blanked").agg(
+        F.count("*").alias("row_count"),
+        F.sqrt(F.avg(residual(LABEL, "prediction") ** 2)).alias("rmse"),
+        F.avg(F.abs(prediction - F.col("complete"))).alias("mean_abs_shift"),
+        F.count_if(band_shift < 0).alias("milder_rows"),
+        F.count_if(band_shift > 0).alias("harsher_rows"),
+    )
+    every_case = small_table(rows.sparkSession, zip(cases), "blanked string").join(effects, "blanked", "left")
+    return every_case.fillna(0, ["row_count", "milder_rows", "harsher_rows"])
+
+
+def measure_split_leakage(readings: DataFrame, boosting: Boosting = PRODUCTION) -> DataFrame:
+    """Fit a model on readings cleaned before the 80/20 split, ``pooled``, and on sides cleaned apart, ``separate``.
+
+    Every reading comes with its separately cleaned numbers, its pooled label, both predictions, and the test R2 of both
+    models, over all test rows and over those whose label was observed. ``r2_gain`` is what pooling adds to the first.
+    """
+    spark = readings.sparkSession
+    marks = {"_is_test": F.col("split_name") == "test", "label_observed": present(LABEL).isNotNull()}
+    rows = exact_split(resolve_null_entities(readings, "city"), "reading_id").withColumns(marks).drop("split_name")
+    parts = [rows, rows.where("not _is_test"), rows.where("_is_test")]
+    together, train, test = side_by_side(spark, lambda part: clean_readings(part, null_entity="keep").rows, parts)
+
+    def tested(cleaned: DataFrame) -> tuple[DataFrame, float | None, float | None]:
+        scored = stored(boosting.fit(cleaned.where("not _is_test"), MEASURES, LABEL).transform(cleaned))
+        held_out = (scored.where(condition) for condition in ("_is_test", "_is_test and label_observed"))
+        return scored, *(error_summary(part, LABEL).first()["r2"] for part in held_out)
+
+    (pooled, separate), r2, observed_r2 = zip(*side_by_side(spark, tested, [together, train.unionByName(test)]))
+    names = ("pooled_r2", "separate_r2", "pooled_observed_r2", "separate_observed_r2", "r2_gain")
+    scores = dict(zip(names, [*r2, *observed_r2, None if None in r2 else r2[0] - r2[1]]))
+    log.info("test scores: %s", scores)
+    of_pooled = pooled.selectExpr("reading_id", f"{LABEL} as pooled_{LABEL}", "prediction as pooled_prediction")
+    return separate.join(of_pooled, "reading_id").select(
+        "reading_id",
+        F.expr("if(_is_test, 'test', 'train') as split_name"),
+        "label_observed",
+        *NUMBERS,
+        *of_pooled.columns[1:],
+        F.col("prediction").alias("separate_prediction"),
+        *[F.lit(score).cast("double").alias(name) for name, score in scores.items()],
+    )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.models.diagnostics import error_curve, importances
 from hazeline.operators import metrics
-from hazeline.plans.evaluation import errors_by_label_origin
+from hazeline.plans.evaluation import errors_by_label_origin, errors_with_blank_fields, measure_split_leakage
 from hazeline.queries.scoring import deployed_predictor, deployed_trees
-from hazeline.schema import LABEL
-from hazeline.sources.tables import read_table
+from hazeline.schema import LABEL, MEASURES, OPTIONAL_MEASURES
+from hazeline.sources.tables import read_table, spread_table
 
 _PAIR = ("actual", "predicted")
 _RUN_AND_SPLIT = ("run_id", "split_name")
@@ -63,6 +63,18 @@ def filled_label_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("label_origin", "row_count", "mean_residual", "rmse")
 
 
+def blank_field_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the deployed model's answers move when one field of the form, or every optional one, is left blank."""
+    cases = {"none": ()} | {name: (name,) for name in MEASURES} | {"optional": OPTIONAL_MEASURES}
+    rows = spread_table(spark, data_dir, "test_split")
+    return errors_with_blank_fields(deployed_predictor(spark, data_dir), rows, cases)
+
+
+def split_leakage_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much filling gaps before the split flatters the production model, against filling each side on its own."""
+    return measure_split_leakage(read_table(spark, data_dir, "readings"))
+
+
 def deployed_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's test error after each of its trees, which shows how many are worth keeping."""
     curve = error_curve(deployed_trees(spark, data_dir), read_table(spark, data_dir, "test_split"), LABEL)

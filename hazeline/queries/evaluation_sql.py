@@ -11,7 +11,7 @@ from hazeline.queries.common_sql import (
     tree_leaves,
     with_training_medians,
 )
-from hazeline.schema import MEASURES, NUMBERS
+from hazeline.schema import MEASURES, NUMBERS, OPTIONAL_MEASURES
 
 _PAIRS = f"{ENTRIES}, pairs as (select *, actual - predicted as r from entries where r is not null)"
 _ERRORS = "count(*) as row_count, avg(aqi - prediction) as mean_residual, sqrt(avg((aqi - prediction) ** 2)) as rmse"
@@ -76,3 +76,19 @@ with counts as (
     select feature_name, coalesce(100 * change / nullif(sum(change) over (), 0), 0) as importance
     from (select unnest({list(MEASURES)}) as feature_name) left join changes using (feature_name))
 select *, (row_number() over (order by importance desc, feature_name))::int as place from shares"""
+
+_BLANKED = f"blanked = '@' or blanked = 'optional' and '@' in {OPTIONAL_MEASURES}"
+_BAND = "len(list_filter([50, 100, 200, 300, 400], lambda bound: @ > bound))"
+
+BLANK_FIELD_EFFECT = f"""
+with cases as (
+    select * replace ({each(f"if({_BLANKED}, null, @) as @", MEASURES)}), sample_id || blanked as case_id
+    from test_split, (select unnest({["none", *MEASURES, "optional"]}) as blanked)
+), filled as ({with_training_medians("cases")}), compared as (
+    select *, max(prediction) filter (blanked = 'none') over (partition by sample_id) as complete
+    from ({predicted("filled", "case_id")}))
+select blanked, count(*) as row_count, sqrt(avg((aqi - prediction) ** 2)) as rmse,
+    avg(abs(prediction - complete)) as mean_abs_shift,
+    count(*) filter ({each(_BAND, ["prediction", "complete"], " < ")}) as milder_rows,
+    count(*) filter ({each(_BAND, ["prediction", "complete"], " > ")}) as harsher_rows
+from compared group by blanked"""

@@ -10,7 +10,7 @@ from hazeline.models.predictor import Predictor
 from hazeline.models.selection import LEARNERS, Regressor, evaluate, grid_search
 from hazeline.operators.metrics import error_summary
 from hazeline.plans.evaluation import score_holdout
-from hazeline.plans.model_study import compare_models
+from hazeline.plans.model_study import compare_models, compare_on_mixed_features
 from hazeline.plans.training import trace_learning
 from hazeline.schema import LABEL, MEASURES, OPTIONAL_MEASURES
 from hazeline.sources.tables import read_table
@@ -90,6 +90,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(*_splits(spark, data_dir))
 
 
+def mixed_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled late rows, scored by six regressors fitted on the raw readings' measures and city indicators."""
+    train, late = read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "late_readings")
+    return compare_on_mixed_features(train, late.dropDuplicates(["update_id"]), [*MEASURES, "city"], ["update_id"])
+
+
 def train_vs_test_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untuned booster's score on both splits, whose difference shows how much it overfits."""
     train, test = _splits(spark, data_dir)

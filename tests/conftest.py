@@ -7,9 +7,9 @@ import pytest
 from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
-from hazeline.session import build_session
+from hazeline.session import build_session, configured
 from tests.awkward_tables import awkward_tables
-from tests.support import TINY_LIMITS, arrow_table, configured, data_folder
+from tests.support import TINY_LIMITS, arrow_table, data_folder
 
 hypothesis_settings.register_profile("spark", max_examples=6, deadline=None, derandomize=True, database=None)
 hypothesis_settings.load_profile("spark")

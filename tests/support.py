@@ -1,12 +1,12 @@
 """Helpers that the tests share: small tables, data folders, and comparison with DuckDB."""
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -24,22 +24,6 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-@contextmanager
-def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows in the layout of a named table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
@@ -53,6 +37,11 @@ def read_arrow(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
+def read_csv_folder(folder: str | Path) -> pd.DataFrame:
+    files = sorted(Path(folder).glob("*.csv"))
+    return pd.concat([pd.read_csv(path, float_precision="round_trip") for path in files], ignore_index=True)
+
+
 def column_of(rows: DataFrame, name: str, order: str) -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 

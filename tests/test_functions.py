@@ -38,6 +38,12 @@ def test_another_date_layout_can_be_named(spark):
     assert times == [datetime(2020, 3, 8, 2, 30)] + [None] * 5
 
 
+def test_several_date_layouts_are_each_matched_exactly(spark):
+    texts = ["08/03/2020", "2020-03-09", "2020-03-09 10:00:00", '"08/03/2020"', "08/03/0000", "31/04/2020"]
+    times = evaluate(spark, parse_time("v", "yyyy-MM-dd", "dd/MM/yyyy"), texts, "string")
+    assert times == [datetime(2020, 3, 8), datetime(2020, 3, 9)] + [None] * 4
+
+
 def test_hours_and_elapsed_seconds_ignore_daylight_saving(spark):
     times = [datetime(2020, 3, 8, 1, 30), datetime(2020, 3, 8, 2, 30), datetime(2020, 3, 8, 3, 30, 0, 250_000)]
     zoneless = small_table(spark, [], "v timestamp_ntz").schema["v"].dataType
@@ -122,3 +128,10 @@ def test_columns_are_dropped_and_picked(spark):
 def test_absent_form_fields_are_null_and_extras_are_ignored(spark):
     requests = small_table(spark, [(1, "x", "2")], "request_id int, remark string, co string")
     assert project_fields(requests, ["pm10", "co"], ["request_id"]).first() == (1, None, "2")
+
+
+def test_form_fields_may_have_their_source_names_but_cannot_all_be_absent(spark):
+    requests = small_table(spark, [("1", "2", "3")], "a string, b string, c string")
+    assert project_fields(requests.toDF("NO", "PM2.5", "x"), ["pm2_5", "nitric_oxide"]).first() == ("2", "1")
+    with pytest.raises(ValueError, match="none of the fields"):
+        project_fields(requests, ["pm2_5", "nitric_oxide"])

@@ -13,9 +13,9 @@ from hazeline.operators.cleaning import clean, clean_readings
 from hazeline.operators.interpolation import carry_values, interpolate
 from hazeline.operators.panel import Panel
 from hazeline.schema import NUMBERS
-from hazeline.session import small_table
+from hazeline.session import configured, small_table
 from hazeline.sources.tables import read_table
-from tests.support import TINY_LIMITS, assert_same_rows, column_of, configured, table_of
+from tests.support import TINY_LIMITS, assert_same_rows, column_of, table_of
 
 PANEL = Panel("city", "day", ("v",), "id")
 
@@ -114,3 +114,8 @@ def test_readings_are_cleaned_without_a_band_label_or_any_row(spark, small_dir):
     cleaned = clean_readings(read_table(spark, small_dir, "readings").drop("aqi_bucket"))
     assert cleaned.rows.dropna(subset=NUMBERS).count() == cleaned.row_count > 0
     assert clean_readings(table_of(spark, "readings", [])).rows.count() == 0
+
+
+def test_infinite_values_are_reported(spark, caplog):
+    assert clean(panel_rows(spark, [("A", 1, -math.inf), ("A", 2, None), ("A", 3, 1)]), PANEL).infinite_rows == 1
+    assert "1 rows have an infinite value" in caplog.text

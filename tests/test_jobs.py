@@ -4,7 +4,6 @@ import logging
 import math
 from datetime import datetime
 from functools import partial
-from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -27,7 +26,7 @@ from hazeline.schema import NUMBERS
 from hazeline.sources.csv_tables import write_splits
 from hazeline.sources.keyed_table import KeyedTable
 from hazeline.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql, table_of
+from tests.support import assert_same_rows, read_csv_folder, run_sql, table_of
 
 QUICK = Boosting(4, 24, 0.3)
 QUICK_LEARNERS = {
@@ -37,11 +36,6 @@ QUICK_LEARNERS = {
 }
 
 
-def read_folder(folder) -> pd.DataFrame:
-    files = sorted(Path(folder).glob("*.csv"))
-    return pd.concat([pd.read_csv(path, float_precision="round_trip") for path in files], ignore_index=True)
-
-
 def test_etl_saves_exactly_the_cleaned_numbers_and_replaces_earlier_splits(spark, small_dir, tmp_path):
     (tmp_path / "train").mkdir()
     (tmp_path / "train" / "left-by-a-stopped-run.csv").write_text("aqi\n1\n")
@@ -51,7 +45,7 @@ def test_etl_saves_exactly_the_cleaned_numbers_and_replaces_earlier_splits(spark
     rows = splits.rows.toArrow().to_pandas()
     assert (rows["split_name"] == "test").sum() == math.ceil(len(rows) / 5)
     for name, side in rows.groupby("split_name"):
-        saved = read_folder(tmp_path / name)
+        saved = read_csv_folder(tmp_path / name)
         assert tuple(saved.columns) == NUMBERS
         assert sorted(saved.to_numpy().tolist()) == sorted(side[list(NUMBERS)].to_numpy().tolist())
 
@@ -60,7 +54,7 @@ def test_etl_warns_of_an_empty_collection(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING, "hazeline"):
         run_etl(table_of(spark, "readings", []), str(tmp_path))
     assert "the collection is empty" in caplog.text
-    assert read_folder(tmp_path / "test").shape == (0, len(NUMBERS))
+    assert read_csv_folder(tmp_path / "test").shape == (0, len(NUMBERS))
 
 
 def test_a_failure_names_its_stage_and_stops_the_later_ones(spark, small_dir, tmp_path):
@@ -82,7 +76,7 @@ def test_training_reports_its_score_and_can_run_alone_from_the_splits(spark, sma
     assert f"test R2: {trained.test_r2:.4f}" in caplog.text
     assert trained.test_r2 > 0.4
     again = run_training(spark, *splits.folders, str(tmp_path / "model"), Boosting(2, 3, 0.5))
-    assert again.train_rows == trained.train_rows == len(read_folder(tmp_path / "train"))
+    assert again.train_rows == trained.train_rows == len(read_csv_folder(tmp_path / "train"))
     assert len(Predictor.load(spark, str(tmp_path / "model")).trees.tree_ids) == 3
 
 
@@ -91,7 +85,7 @@ def test_further_columns_are_cleaned_by_their_type_and_become_features(spark, sm
         "*", "no2 * 2 as wind", "if(reading_id % 3 = 0, 'mast ' || reading_id % 2, null) as site"
     )
     _, trained = end_to_end.run_etl_and_training(readings, str(tmp_path), QUICK)
-    saved = read_folder(tmp_path / "train")
+    saved = read_csv_folder(tmp_path / "train")
     assert saved["wind"].tolist() == pytest.approx((2 * saved["no2"]).tolist())
     assert saved["site"].notna().mean() > 0.95
     assert trained.predictor.features[-2:] == ("wind", "site")
@@ -123,11 +117,11 @@ def test_screening_writes_accepted_and_refused_requests_apart(spark, awkward_dir
 
 def test_the_cleaning_study_writes_its_reports(spark, small_dir, tmp_path):
     run_exploration(read_table(spark, small_dir, "readings"), str(tmp_path))
-    before, after = (read_folder(tmp_path / f"rows_per_city_{point}") for point in ("before", "after"))
+    before, after = (read_csv_folder(tmp_path / f"rows_per_city_{point}") for point in ("before", "after"))
     assert before.equals(after)
     assert after["row_count"].is_monotonic_decreasing
-    assert after["row_count"].sum() == len(read_folder(tmp_path / "train")) + len(read_folder(tmp_path / "test"))
-    assert read_folder(tmp_path / "first_rows_after")[list(NUMBERS)].notna().all(axis=None)
+    assert after["row_count"].sum() == sum(len(read_csv_folder(tmp_path / side)) for side in ("train", "test"))
+    assert read_csv_folder(tmp_path / "first_rows_after")[list(NUMBERS)].notna().all(axis=None)
 
 
 def test_the_model_study_scores_every_model_and_writes_its_reports(spark, small_dir, tmp_path):
@@ -138,10 +132,10 @@ def test_the_model_study_scores_every_model_and_writes_its_reports(spark, small_
     tested = {(name, "test") for name in [*QUICK_LEARNERS, "tuned"]}
     assert set(scores) == tested | {("boosting_default", "train"), ("tuned", "cv")}
     assert scores["boosting_default", "train"] > scores["boosting_default", "test"] > 0.7
-    assert read_folder(tmp_path / "best_setting")[["tree_depth", "tree_count"]].to_numpy().tolist() == [[4, 12]]
-    assert len(read_folder(tmp_path / "correlations")) == len(NUMBERS) ** 2
-    assert read_folder(tmp_path / "feature_importances")["importance"].is_monotonic_decreasing
-    histogram = read_folder(tmp_path / "residual_histogram")
+    assert read_csv_folder(tmp_path / "best_setting")[["tree_depth", "tree_count"]].to_numpy().tolist() == [[4, 12]]
+    assert len(read_csv_folder(tmp_path / "correlations")) == len(NUMBERS) ** 2
+    assert read_csv_folder(tmp_path / "feature_importances")["importance"].is_monotonic_decreasing
+    histogram = read_csv_folder(tmp_path / "residual_histogram")
     assert (len(histogram), histogram["row_count"].sum()) == (30, test.count())
 
     ranking = compare_models(train, test, QUICK_LEARNERS).orderBy("place").collect()
@@ -179,14 +173,14 @@ def test_a_refresh_rewrites_only_touched_cities_and_never_builds_on_fills(spark,
         interpolated.refresh(table_of(spark, "late_readings", rows))
         table = interpolated.read().orderBy("city", "observed_at").select("refreshed", "aqi").collect()
         assert table == [(True, 10), (True, 30), (True, 50), (True, 90), (False, 5)]
-    assert set(pd.read_parquet(max(tmp_path.iterdir()))["city"]) == {"A"}
+    assert set(pd.concat(map(pd.read_parquet, max(tmp_path.iterdir()).rglob("*.parquet")))["city"]) == {"A"}
 
 
 def test_the_command_line_ingests_cleans_and_scores(spark, small_dir, tmp_path):
     collection, model = f"{tmp_path}/store/air/readings", f"{tmp_path}/model"
     cli.main(["ingest", storage.land_uploads(spark, small_dir), collection])
     cli.main(["etl", collection, f"{tmp_path}/artifacts"])
-    assert read_folder(tmp_path / "artifacts" / "train").notna().all(axis=None)
+    assert read_csv_folder(tmp_path / "artifacts" / "train").notna().all(axis=None)
     splits = storage.land_splits(spark, small_dir)
     cli.main(["import-model", f"{small_dir}/deployed_trees.parquet", splits.train, model])
     cli.main(["score", f"{small_dir}/form_requests.parquet", model, f"{tmp_path}/results"])
