@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.llm import exact_dedup, queries, queries_sql
+from hazeline.session import configured
 from tests.llm.support import corpus, sql_result
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows
 
 
 def test_the_query_matches_sql(spark, corpus_dir, documents):

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hazeline import settings
 from hazeline.llm import mixing, queries
 from hazeline.llm.mixing import Recipe, Tempered, Weights
+from hazeline.session import configured
 from tests.llm.support import by_id, corpus, words_in
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows
 
 TARGETS = {
     "source": Weights({"hot": 2, "cold": 2, None: 1}),

@@ -9,9 +9,9 @@ import xxhash
 from hazeline.llm import queries, simhash
 from hazeline.llm.anchors import spanning_links
 from hazeline.llm.components import connected_components
-from hazeline.session import small_table
+from hazeline.session import configured, small_table
 from tests.llm.support import by_id, corpus, lowered, prose, words_in
-from tests.support import TINY_LIMITS, configured
+from tests.support import TINY_LIMITS
 
 
 def plain_fingerprint(text):

@@ -7,8 +7,9 @@ import pytest
 from hazeline.llm import queries, queries_sql, substring_dedup
 from hazeline.llm.repeated_windows import FAN_OUT
 from hazeline.llm.suffix_automaton import SuffixAutomaton
+from hazeline.session import configured
 from tests.llm.support import by_id, corpus, prose, sql_result, words_in
-from tests.support import TINY_LIMITS, assert_same_rows, configured
+from tests.support import TINY_LIMITS, assert_same_rows
 
 AS_IF_LARGE = {**TINY_LIMITS, substring_dedup.BROADCAST_REFERENCES.key: 2, FAN_OUT.key: 4}
 
