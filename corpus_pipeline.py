@@ -5,6 +5,8 @@ with all their columns. Each result is written as Parquet in the shared folder a
 costs more than a part of one stage. An empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from hazeline.llm.language_id import LanguageProfiles
 from hazeline.llm.queries import RANK_FILE
 from hazeline.llm.simhash import drop_near_copies
 from hazeline.llm.vocabulary import tokenizer_file
+from hazeline.session import build_session
 from hazeline.workspace import stored
 
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to a tokenised training mixture.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenised documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
