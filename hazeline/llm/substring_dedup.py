@@ -27,9 +27,10 @@ from hazeline.workspace import materialize, stored
 
 WINDOW_WORDS = 13
 
-# How many references are broadcast. None is longer than a tile and a window, which bounds their automata.
+# How many references are broadcast, if their bytes allow. None has more words than a tile and a window.
 BROADCAST_REFERENCES = settings.Limit("spark.hazeline.broadcastReferences", 512)
 
+_AUTOMATON_BYTES_PER_BYTE = 8
 _REFERENCES_PER_SHARD = 128
 _SHARDS_PER_PARTITION = 16
 _SPANS_PER_BATCH = 10_000
@@ -47,7 +48,9 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, keep: Kept
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")
     passages = stored(_passages(docs, materialize(propose_sources(docs, window_words)), window_words))
-    is_broadcast = F.col("shard") < 0
+    most_wanted_bytes = passages.where("is_reference and shard < 0").agg(F.sum(F.length("passage"))).first()[0]
+    fits = _AUTOMATON_BYTES_PER_BYTE * (most_wanted_bytes or 0) <= settings.BROADCAST_BYTES.of(docs.sparkSession)
+    is_broadcast = (F.col("shard") < 0) & fits
     matched = _match_by_broadcast(passages.where(is_broadcast), window_words)
     matched = matched.unionByName(_match_by_shuffle(passages.where(~is_broadcast), window_words))
 

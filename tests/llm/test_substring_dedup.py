@@ -11,7 +11,7 @@ from hazeline.session import configured
 from tests.llm.support import by_id, corpus, prose, sql_result, words_in
 from tests.support import TINY_LIMITS, assert_same_rows
 
-AS_IF_LARGE = {**TINY_LIMITS, substring_dedup.BROADCAST_REFERENCES.key: 2, FAN_OUT.key: 4}
+FEW_BROADCAST = {substring_dedup.BROADCAST_REFERENCES.key: 2, FAN_OUT.key: 4}
 
 
 def plain_kept_texts(rows, width):
@@ -34,7 +34,7 @@ def test_the_query_matches_sql(spark, corpus_dir, documents):
     assert_same_rows(found, sql_result(queries_sql.REPEATED_PASSAGES, documents))
 
 
-@pytest.mark.parametrize("limits", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("limits", [{}, FEW_BROADCAST, TINY_LIMITS], ids=["broadcast", "both", "shuffled"])
 def test_tangled_repeats_match_plain_windows(spark, limits):
     chance, pool = random.Random(2), prose(0, 4_000).split()
     rows = [(doc_id, prose(doc_id, chance.randrange(90), vocabulary=4)) for doc_id in range(-20, 40)]
