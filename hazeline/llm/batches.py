@@ -14,6 +14,9 @@ from hazeline.llm.corpus import Kept
 
 ArrayFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
+# Work that is done once for each different word of a slice is cheaper in large slices.
+WORD_SLICE_MEGABYTES = 20
+
 # What a remembered result takes in memory, roughly: a fixed part, and a part for each element of its key.
 _ENTRY_BYTES = 160
 _ELEMENT_BYTES = 6

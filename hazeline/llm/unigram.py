@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import settings
-from hazeline.llm.batches import lowered_words, map_arrays, slices, sums_between
+from hazeline.llm.batches import WORD_SLICE_MEGABYTES, lowered_words, map_arrays, slices, sums_between
 from hazeline.llm.corpus import ID_ONLY, Kept, whole_text
 from hazeline.workspace import stored
 
@@ -25,8 +25,6 @@ from hazeline.workspace import stored
 BROADCAST_WORDS = settings.Limit("spark.hazeline.broadcastWords", 500_000)
 _LONGEST_BROADCAST_BYTES = 48
 
-_SLICE_MEGABYTES = 8
-
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -43,7 +41,7 @@ class UnigramModel:
         """Count every word of every row, with A to Z lower-cased. Repeated rows count again; null is an empty text."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, _SLICE_MEGABYTES):
+            for batch in slices(batches, WORD_SLICE_MEGABYTES):
                 yield pa.record_batch(lowered_words(batch[0])[0].value_counts().flatten(), ["word", "count"])
 
         partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, count long")
@@ -77,7 +75,7 @@ class UnigramModel:
             return [pa.array(np.diff(offsets), pa.int64()), pa.array(sums_between(logs[places], offsets)), rare_words]
 
         kept, schema = [F.struct(*keep).alias("kept")], "n_words long, common_logs double, rare_words array<string>"
-        looked_up = map_arrays(docs, whole_text(), kept, schema, lambda: look_up, _SLICE_MEGABYTES)
+        looked_up = map_arrays(docs, whole_text(), kept, schema, lambda: look_up, WORD_SLICE_MEGABYTES)
         rows = stored(looked_up.withColumn("row_no", F.monotonically_increasing_id()))
         rare = rows.select("row_no", F.explode("rare_words").alias("word")).join(self.counts.where(~is_common), "word")
         rare_sums = rare.groupBy("row_no").agg(
