@@ -52,8 +52,8 @@ class _Search(NamedTuple):
     borders: np.ndarray
     count: int
 
-    def nodes(self) -> int:
-        return 1 << len(self.columns)
+    def cost(self, rows: int) -> int:
+        return rows + (_ROWS_PER_NODE << len(self.columns))
 
     def ask(self, bins: np.ndarray, residuals: np.ndarray) -> Histogram:
         return histogram_of(bins, residuals, *leaf_numbers(bins, self.columns[None], self.borders[None]))
@@ -71,8 +71,8 @@ class _Leaves(NamedTuple):
     splits: np.ndarray
     learning_rate: float
 
-    def nodes(self) -> int:
-        return 1 << self.splits.shape[2]
+    def cost(self, rows: int) -> int:
+        return rows * self.splits.shape[1]
 
     def ask(self, bins: np.ndarray, residuals: np.ndarray) -> Tally:
         return tally_rows(bins, residuals, self.splits)
@@ -97,7 +97,8 @@ def run_pass(blocks: DataFrame, assignments: Mapping[int, Assignment], layout: L
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in unpack(batches):
-            costs = np.array([block.bins.shape[1] + _ROWS_PER_NODE * question.nodes() for question in questions])
+            costs = np.array([question.cost(block.bins.shape[1]) for question in questions])
+            # Each lane takes a stretch of the questions, so it needs the residuals of few models.
             own = np.flatnonzero((costs.cumsum() - costs // 2) * layout.lanes // (costs.sum() + 1) == block.lane)
             for number, residuals in zip(own, _residuals(block, assignments, [askers[number] for number in own])):
                 answer = questions[number].ask(block.bins, np.rint(residuals / layout.quantum) * layout.quantum)

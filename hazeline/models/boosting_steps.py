@@ -114,7 +114,7 @@ def fit_leaves(tally: Tally, learning_rate: float) -> np.ndarray:
 
 def _sparse_counts(cells: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells and their total weights, in the narrowest types that hold them."""
-    if weights is None and len(cells) < cells.max(initial=0):
+    if weights is None and 4 * len(cells) < cells.max(initial=0):
         distinct, counts = np.unique(cells, return_counts=True)
     else:
         dense = np.bincount(cells, weights)
