@@ -29,7 +29,8 @@ TOPIC_WORDS = {
 }
 NO_TOPIC = "general"
 
-_SWEEPS_PER_CHECK = 6
+# Every step of a sweep holds a sort buffer until the cells are next written, so they are written often.
+_SWEEPS_PER_CHECK = 2
 
 
 @dataclass(frozen=True)
@@ -126,14 +127,12 @@ def rake(profiles: DataFrame, recipe: Recipe) -> DataFrame:
     goals = {name: f"_goal{number}" for number, name in enumerate(recipe.targets)}
     for name, target in recipe.targets.items():
         cells = _with_goal(cells, name, target, goals[name], recipe.token_share * (all_tokens or 0.0), few)
-    cells = cells.withColumn("rate", F.lit(float(recipe.token_share)))
+    cells = materialize(cells.withColumn("rate", F.lit(float(recipe.token_share))))
 
     for sweep in range(1, recipe.most_sweeps + 1):
         cells = cells.withColumn("_before", F.col("rate"))
         for name in reversed(goals):
-            cells = _with_total(cells, [name], F.col("tokens") * F.col("rate"), few)
-            factor = F.coalesce(F.try_divide(goals[name], "_total"), F.lit(1.0))
-            cells = cells.withColumn("rate", F.least(F.col("rate") * factor, F.lit(float(recipe.most_rate))))
+            cells = _scaled_to_goal(cells, name, goals[name], float(recipe.most_rate), few)
         if sweep % _SWEEPS_PER_CHECK == 0 or sweep == recipe.most_sweeps:
             cells = materialize(cells)
             if cells.where(F.abs(F.col("rate") - F.col("_before")) > recipe.tolerance * recipe.token_share).isEmpty():
@@ -148,19 +147,29 @@ def _with_goal(
 ) -> DataFrame:
     """Add the column ``goal``: the part of the budget that falls to the cell's value of the dimension ``name``."""
     supply = F.col("_total")
-    weighted = _with_total(cells, [name], F.col("tokens"), few).withColumns(
+    weighted = _with_totals(cells, [name], {"_total": F.col("tokens")}, few).withColumns(
         {goal: F.when(supply > 0, target.of(F.col(name), supply)), "_part": F.try_divide("tokens", supply)}
     )
-    summed = _with_total(weighted, [], F.col(goal) * F.col("_part"), few)
+    summed = _with_totals(weighted, [], {"_total": F.col(goal) * F.col("_part")}, few)
     return summed.withColumn(goal, F.coalesce(F.try_divide(goal, "_total") * budget, F.lit(0.0))).drop("_part")
 
 
-def _with_total(cells: DataFrame, keys: Sequence[str], value: Column, few: bool) -> DataFrame:
-    """Set ``_total`` to the sum of ``value`` over the cells with the same keys. Few cells need no shuffle for it."""
+def _scaled_to_goal(cells: DataFrame, name: str, goal: str, most_rate: float, few: bool) -> DataFrame:
+    """One step of raking. Tokens that a value lacks must come from those of its cells that can still give more."""
+    rate, expected = F.col("rate"), F.col("tokens") * F.col("rate")
+    summed = _with_totals(cells, [name], {"_total": expected, "_open": F.when(rate < most_rate, expected)}, few)
+    lacking = F.col(goal) - F.col("_total")
+    growth = F.try_divide(lacking, F.when(lacking > 0, F.col("_open")).otherwise(F.col("_total")))
+    return summed.withColumn("rate", F.least(rate * (1 + F.zeroifnull(growth)), F.lit(most_rate)))
+
+
+def _with_totals(cells: DataFrame, keys: Sequence[str], values: Mapping[str, Column], few: bool) -> DataFrame:
+    """Set each named column to its value's sum over the cells with the same keys. Few cells need no shuffle for it."""
     if few:
-        return cells.coalesce(1).withColumn("_total", F.sum(value).over(Window.partitionBy(*keys)))
-    cells = materialize(cells.drop("_total"))
-    return lookup(cells, cells.groupBy(*keys).agg(F.sum(value).alias("_total")), keys)
+        same_keys = Window.partitionBy(*keys)
+        return cells.coalesce(1).withColumns({name: F.sum(value).over(same_keys) for name, value in values.items()})
+    cells = materialize(cells.drop(*values))
+    return lookup(cells, cells.groupBy(*keys).agg(*[F.sum(value).alias(name) for name, value in values.items()]), keys)
 
 
 def mixture_report(mixed: DataFrame, dimensions: Sequence[str]) -> DataFrame:
