@@ -1,7 +1,8 @@
 """Helpers that the tests share: small tables, data folders, and comparison with DuckDB."""
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,11 +10,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline import settings
+from hazeline.models import boosting, selection
 from hazeline.schema import TABLE_SCHEMAS
 
 # Limits so low that a few hundred rows take the routes meant for hot keys and large lookup tables.
@@ -24,6 +28,29 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def sharing_fits() -> Iterator[None]:
+    """Within the block, a learner is fitted only once on the same rows."""
+    fitted = {}
+
+    def once(name, fit):
+        def fit_once(*arguments):
+            *settings, rows, features, label = arguments
+            content = rows.agg(F.count("*"), F.sum(F.hash(*features, label))).first()
+            if (key := (name, repr(settings), content)) not in fitted:
+                fitted[key] = fit(*arguments)
+            return fitted[key]
+
+        return fit_once
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name, learner in selection.LEARNERS.items():
+            patch.setitem(selection.LEARNERS, name, once(name, learner))
+        for module in (boosting, selection):
+            patch.setattr(module, "fit_together", once("booster", module.fit_together))
+        yield
+
+
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows in the layout of a named table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name])))
@@ -48,10 +75,9 @@ def column_of(rows: DataFrame, name: str, order: str) -> list:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
