@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,8 +81,25 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.add.reduceat(np.append(values, 0), offsets)[:-1] * (np.diff(offsets) > 0)
 
 
+def once_per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:
+    """A function that gives tasks ``build(data)``. A Python worker keeps it, memos and all, for its next tasks."""
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> Any:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["data"])
+        return shared.value["built"]
+
+    return built
+
+
 class Memo(dict):
-    """Remembers the results of ``compute``, and starts afresh whenever they outgrow about ``megabytes``."""
+    """Remembers the results of ``compute`` in about ``megabytes``.
+
+    When full it forgets its newer half: the keys that were met first are mostly the frequent ones.
+    """
+
+    __slots__ = ("compute", "capacity", "used")
 
     def __init__(self, compute: Callable[[Any], Any], megabytes: int):
         super().__init__()
@@ -91,8 +108,8 @@ class Memo(dict):
     def __missing__(self, key: Sized) -> Any:
         value = self.compute(key)
         if self.used > self.capacity:
-            self.clear()
-            self.used = 0
+            while self.used > self.capacity // 2:
+                self.used -= _ENTRY_BYTES + _ELEMENT_BYTES * len(self.popitem()[0])
         self.used += _ENTRY_BYTES + _ELEMENT_BYTES * len(key)
         self[key] = value
         return value

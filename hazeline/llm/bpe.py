@@ -11,28 +11,29 @@ outside can change. Until then it doubles towards the side that disagrees.
 
 import heapq
 import struct
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import Memo, map_values
+from hazeline.llm.batches import Memo, map_values, once_per_worker
 from hazeline.llm.corpus import ID_ONLY, Kept, valid_text
 from hazeline.llm.vocabulary import CHUNK, piece_splitter, read_ranks
 
 Tokens = tuple[int, ...]
 
 _PACKED_ID = "<u4"
-_IDS_PER_LEAF = 512
+_IDS_PER_LEAF = 2_048
 
 
 class ByteBpe:
     """Encodes and decodes tables by the rank file at ``path``. Only the vocabulary is broadcast; no row is shuffled."""
 
     def __init__(self, spark: SparkSession, path: str | Path):
-        self._ranks = spark.sparkContext.broadcast(read_ranks(path))
+        self._coder = once_per_worker(spark, read_ranks(path), TreeCoder)
 
     def encode(self, docs: DataFrame, packed: bool = False, keep: Kept = ID_ONLY) -> DataFrame:
         """Each whole text's ``token_ids``: an array or, if ``packed``, little-endian unsigned 32-bit integers.
@@ -40,42 +41,26 @@ class ByteBpe:
         There are no special tokens. A null or empty text has no ids, repeated rows get the same ones, and an empty
         table gives an empty result.
         """
-        ranks = self._ranks
+        coder = self._coder
 
         def prepare() -> Callable[[str], bytes | np.ndarray]:
-            encode = TreeEncoder(ranks.value).encode
+            encode = coder().encode
             return encode if packed else lambda text: np.frombuffer(encode(text), _PACKED_ID).astype(np.int32)
 
         return map_values(docs, valid_text(), keep, f"token_ids {'binary' if packed else 'array<int>'}", prepare)
 
     def decode(self, rows: DataFrame, keep: Kept = ID_ONLY) -> DataFrame:
         """The bytes, ``decoded``, of ``token_ids`` in either layout. Null gives no bytes; an unknown id is an error."""
-        ranks = self._ranks
+        coder = self._coder
+        return map_values(rows, F.col("token_ids"), keep, "decoded binary", lambda: coder().decode)
 
-        def prepare() -> Callable[[bytes | list[int] | None], bytes]:
-            spellings = {rank: token for token, rank in ranks.value.items()}
-            return lambda ids: concatenate(_unpacked(ids), spellings)
 
-        return map_values(rows, F.col("token_ids"), keep, "decoded binary", prepare)
-
-
-def _unpacked(ids: bytes | list[int] | None) -> list[int]:
-    return np.frombuffer(ids, _PACKED_ID).tolist() if isinstance(ids, bytes) else ids or []
-
-
-def concatenate(ids: Sequence[int], spellings: Mapping[int, bytes]) -> bytes:
-    """The bytes of some tokens, put together up a tree of halves."""
-    if len(ids) <= _IDS_PER_LEAF:
-        return b"".join(map(spellings.__getitem__, ids))
-    middle = len(ids) // 2
-    return concatenate(ids[:middle], spellings) + concatenate(ids[middle:], spellings)
-
-
-class TreeEncoder:
-    """The encoder inside one task. It remembers the chunks, halves and windows that it has met."""
+class TreeCoder:
+    """The encoder and decoder inside a task. It remembers the chunks, halves and windows that it has met."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks, self.spellings = ranks, {rank: token for token, rank in ranks.items()}
+        self.by_rank = pa.array(map(self.spellings.get, range(max(self.spellings) + 1)), pa.binary())
         self.pieces = piece_splitter()
         self.chunks = Memo(self._encode_chunk, megabytes=64)
         self.halves = Memo(self._reduce, megabytes=16)
@@ -85,6 +70,10 @@ class TreeEncoder:
         """Packed ids. No merge crosses from one piece into the next, so pieces join by plain concatenation."""
         return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text)))
 
+    def decode(self, ids: bytes | list[int] | None) -> bytes:
+        unpacked = np.frombuffer(ids, _PACKED_ID) if isinstance(ids, bytes) else ids or []
+        return self._concatenate(pa.array(unpacked, pa.uint32()))
+
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of the bytes of two encodings."""
         if not (left and right):
@@ -99,6 +88,16 @@ class TreeEncoder:
             else:
                 return before + window + after
 
+    def _concatenate(self, ids: pa.Array) -> bytes:
+        """The bytes of some tokens, put together up a tree of halves."""
+        if len(ids) > _IDS_PER_LEAF:
+            return self._concatenate(ids[: len(ids) // 2]) + self._concatenate(ids[len(ids) // 2 :])
+        tokens = self.by_rank.take(ids)
+        if tokens.null_count:
+            raise IndexError("an id is not in the vocabulary")
+        _, offsets, data = tokens.buffers()
+        return data[: np.frombuffer(offsets, np.int32)[len(tokens)]].to_pybytes()
+
     def _encode_chunk(self, chunk: str) -> bytes:
         pieces = self.pieces(chunk)
         if len(pieces) > 1:
@@ -115,7 +114,7 @@ class TreeEncoder:
 
     def _re_encode(self, window: Tokens) -> Tokens:
         """Start again from the window's bytes, and always merge the leftmost neighbours of the lowest rank."""
-        data, rank_of = concatenate(window, self.spellings), self.ranks.get
+        data, rank_of = b"".join(map(self.spellings.get, window)), self.ranks.get
         size = len(data)
         end_of, start_of = list(range(1, size + 2)), list(range(-1, size))
         pairs = ((rank_of(data[start : start + 2]), start, start + 2) for start in range(size - 1))

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.batches import Memo, map_values
+from hazeline.llm.batches import Memo, map_values, once_per_worker
 from hazeline.llm.corpus import ID_ONLY, Kept, valid_text
 from hazeline.llm.vocabulary import CHUNK, LEADING_SPACE, piece_splitter
 
@@ -42,9 +42,8 @@ def count_prefixes(docs: DataFrame, path: str | Path, keep: Kept = ID_ONLY) -> D
     special token counts as one, and none is added. A null or empty text gives ``[0]``, repeated rows get the same
     counts, and an empty table gives an empty result. Only the merges are broadcast; no row is shuffled.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_merges(path))
-    schema = "prefix_tokens array<int>"
-    return map_values(docs, valid_text(), keep, schema, lambda: PrefixCounter(*tokenizer.value).count)
+    counter = once_per_worker(docs.sparkSession, read_merges(path), lambda merges: PrefixCounter(*merges))
+    return map_values(docs, valid_text(), keep, "prefix_tokens array<int>", lambda: counter().count)
 
 
 def total_tokens(prefix_tokens: Column) -> Column:
