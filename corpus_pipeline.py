@@ -15,7 +15,7 @@ from hazeline.llm.bpe import ByteBpe
 from hazeline.llm.corpus import read_documents, text_bytes, whole_row
 from hazeline.llm.exact_dedup import drop_copies
 from hazeline.llm.language_id import LanguageProfiles
-from hazeline.llm.queries import RANK_FILE
+from hazeline.llm.queries import RANK_FILE, round_trip_digests
 from hazeline.llm.simhash import drop_near_copies
 from hazeline.llm.vocabulary import tokenizer_file
 from hazeline.session import build_session
@@ -45,15 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed ``token_ids``, none for a null text, and whether they decode to the text again."""
     bpe, labels = ByteBpe(spark, tokenizer_file(RANK_FILE)), ["doc_id", "lang", "source"]
-    encoded = bpe.encode(docs, packed=True, keep=[*labels, F.sha2(text_bytes(), 256).alias("text_sha256")])
-    return bpe.decode(encoded, encoded.columns).select(
-        *labels,
-        "token_ids",
-        F.expr("length(token_ids) div 4 as n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("decodes_to_text"),
-    )
+    coded = bpe.round_trip(docs, [*labels, F.sha2(text_bytes(), 256).alias("text_sha256")])
+    described = coded.select(*labels, "text_sha256", "token_ids", *round_trip_digests())
+    return described.withColumn("decodes_to_text", F.col("decoded_sha256") == F.col("text_sha256")).drop("text_sha256")
 
 
 STAGES = [

@@ -54,6 +54,16 @@ class ByteBpe:
         coder = self._coder
         return map_values(rows, F.col("token_ids"), keep, "decoded binary", lambda: coder().decode)
 
+    def round_trip(self, docs: DataFrame, keep: Kept = ID_ONLY) -> DataFrame:
+        """Packed ``token_ids`` and what they are ``decoded`` to, with one Python worker per task instead of two."""
+        coder = self._coder
+
+        def prepare() -> Callable[[str], tuple[bytes, bytes]]:
+            encode, decode = coder().encode, coder().decode
+            return lambda text: (ids := encode(text), decode(ids))
+
+        return map_values(docs, valid_text(), keep, "token_ids binary, decoded binary", prepare)
+
 
 class TreeCoder:
     """The encoder and decoder inside a task. It remembers the chunks, halves and windows that it has met."""

@@ -108,12 +108,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def round_trip_digests() -> list[Column]:
+    """Of a BPE round trip: the number of tokens, the digest of their ids, and the digest of what those decode to."""
+    return [
+        F.expr("length(token_ids) div 4 as n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's number of tokens, the digest of their ids, and the digest of what those decode to."""
-    bpe = ByteBpe(spark, tokenizer_file(RANK_FILE))
-    encoded = bpe.encode(read_documents(spark, data_dir), packed=True)
-    keep = ["doc_id", F.expr("length(token_ids) div 4 as n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256")]
-    return bpe.decode(encoded, keep).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    """The ``round_trip_digests`` of each text."""
+    coded = ByteBpe(spark, tokenizer_file(RANK_FILE)).round_trip(read_documents(spark, data_dir))
+    return coded.select("doc_id", *round_trip_digests())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
