@@ -3,9 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,9 +12,6 @@ from hazeline.llm.corpus import Kept
 
 ArrayFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
-# Work that is done once for each different word of a slice is cheaper in large slices.
-WORD_SLICE_MEGABYTES = 20
-
 # What a remembered result takes in memory, roughly: a fixed part, and a part for each element of its key.
 _ENTRY_BYTES = 160
 _ELEMENT_BYTES = 6
@@ -68,19 +63,6 @@ def map_values(rows: DataFrame, source: Column, keep: Kept, schema: str, prepare
     return map_arrays(rows, source, keep, schema, prepare_for_arrays)
 
 
-def lowered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in a row, with A to Z lower-cased, and the offsets at which each text's begin and end."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.binary_length(split.values).to_numpy() > 0
-    offsets = split.offsets.to_numpy()
-    return split.values.filter(is_word), offsets - np.flatnonzero(~is_word).searchsorted(offsets)
-
-
-def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sum of ``values`` from each offset to the next."""
-    return np.add.reduceat(np.append(values, 0), offsets)[:-1] * (np.diff(offsets) > 0)
-
-
 def once_per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Any]) -> Callable[[], Any]:
     """A function that gives tasks ``build(data)``. A Python worker keeps it, memos and all, for its next tasks."""
     shared = spark.sparkContext.broadcast({"data": data})

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from hazeline.llm import mixing, pii, token_counts
 from hazeline.llm.bpe import ByteBpe
-from hazeline.llm.corpus import in_fold, read_documents, text_bytes, text_hash
+from hazeline.llm.corpus import in_fold, read_documents, text_bytes
 from hazeline.llm.exact_dedup import find_copies
 from hazeline.llm.language_id import LanguageProfiles
-from hazeline.llm.language_model import AttentionModel, Subwords
+from hazeline.llm.language_model import Subwords
+from hazeline.llm.lm_scoring import score_documents
 from hazeline.llm.quality import judge_quality
 from hazeline.llm.simhash import find_near_copies
 from hazeline.llm.substring_dedup import remove_repeats
-from hazeline.llm.unigram import UnigramModel
 from hazeline.llm.vocabulary import tokenizer_file
-from hazeline.operators.joins import lookup
 from hazeline.workspace import stored
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -79,21 +78,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's log10 probability under a unigram and an attention model, which learn from six sevenths of them."""
-    docs, held_out, identity = read_documents(spark, data_dir), in_fold(7, 2), ["doc_id", text_hash()]
-    by_words = UnigramModel.fit(docs.where(~held_out))
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
     subwords = Subwords(tokenizer_file(MULTILINGUAL_RANK_FILE))
-    encoded = stored(subwords.encode(docs, identity))
-    scores = AttentionModel.fit(encoded.where(~held_out), subwords).score(encoded, ["doc_id", "text_hash"])
-    once_each = scores.groupBy("doc_id", "text_hash").agg(F.max("score").alias("score"))
-    return lookup(by_words.score(docs, identity), once_each, ["doc_id", "text_hash"]).select(
-        "doc_id",
-        held_out.alias("held_out"),
-        "n_tokens",
-        "n_known",
-        F.lit(by_words.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-    )
+    return score_documents(docs, ~held_out, subwords, keep=["doc_id", held_out.alias("held_out")])
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

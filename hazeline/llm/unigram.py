@@ -12,13 +12,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import settings
-from hazeline.llm.batches import WORD_SLICE_MEGABYTES, lowered_words, map_arrays, slices, sums_between
-from hazeline.llm.corpus import ID_ONLY, Kept, whole_text
+from hazeline.llm.batches import slices
+from hazeline.llm.corpus import valid_text
+from hazeline.llm.word_numbers import SLICE_MEGABYTES, NumberedWords, WordColumns, lowered_words, sums_between
 from hazeline.workspace import stored
 
 # How many of the commonest words are broadcast. Longer ones than these never are, which bounds the bytes too.
@@ -26,25 +26,29 @@ BROADCAST_WORDS = settings.Limit("spark.hazeline.broadcastWords", 500_000)
 _LONGEST_BROADCAST_BYTES = 48
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class UnigramModel:
-    """The ``count`` of every ``word``. Each training row also adds one end token."""
+    """The common words with log10 of their counts plus one, and the ``count`` of every other ``word``.
 
-    counts: DataFrame
+    Each training row also adds one end token.
+    """
+
+    common_words: pa.Array
+    common_logs: np.ndarray
+    rare_counts: DataFrame
     end_count: int
     tokens: int
     distinct_tokens: int
-    least_broadcast_count: float
 
     @classmethod
     def fit(cls, docs: DataFrame) -> Self:
         """Count every word of every row, with A to Z lower-cased. Repeated rows count again; null is an empty text."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, WORD_SLICE_MEGABYTES):
+            for batch in slices(batches, SLICE_MEGABYTES):
                 yield pa.record_batch(lowered_words(batch[0])[0].value_counts().flatten(), ["word", "count"])
 
-        partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, count long")
+        partial_counts = docs.select(valid_text().alias("text")).mapInArrow(count, "word string, count long")
         counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
 
         # A few hundred bands of similar counts, from the highest down, show how many words fit the broadcast.
@@ -53,31 +57,27 @@ class UnigramModel:
         bands = sorted(bands.collect(), reverse=True)
         most, words_so_far = BROADCAST_WORDS.of(docs.sparkSession), accumulate(band.words for band in bands)
         least = min((band.least for band, words in zip(bands, words_so_far) if words <= most), default=math.inf)
-        rows = docs.count()
+        is_common = (F.col("count") >= least) & (F.octet_length("word") <= _LONGEST_BROADCAST_BYTES)
+        words, logs = counts.where(is_common).select("word", F.log10(F.col("count") + 1)).toArrow().columns
+
+        rows, commonest_first = docs.count(), np.argsort(-logs.to_numpy())
         tokens, distinct = rows + sum(band.tokens for band in bands), (rows > 0) + sum(band.words for band in bands)
-        return cls(counts, rows, tokens, distinct, least)
-
-    def score(self, docs: DataFrame, keep: Kept = ID_ONLY) -> DataFrame:
-        """Each row's ``n_tokens``, the ``n_known`` of them seen in training, and its log10 probability ``base_score``.
-
-        A null or empty text is just the end token. Repeated rows get the same score, and an empty table gives none.
-        """
-        is_short = F.octet_length("word") <= _LONGEST_BROADCAST_BYTES
-        is_common = is_short & (F.col("count") >= self.least_broadcast_count)
-        table = self.counts.where(is_common).select("word", F.log10(F.col("count") + 1)).toArrow()
-        common = docs.sparkSession.sparkContext.broadcast((table[0].combine_chunks(), np.append(table[1], 0.0)))
-
-        def look_up(texts: pa.Array) -> list[pa.Array]:
-            (words, offsets), (common_words, logs) = lowered_words(texts), common.value
-            places = pc.index_in(words, common_words).fill_null(-1).to_numpy()
-            rare = np.flatnonzero(places < 0)
-            rare_words = pa.ListArray.from_arrays(rare.searchsorted(offsets), words.take(rare))
-            return [pa.array(np.diff(offsets), pa.int64()), pa.array(sums_between(logs[places], offsets)), rare_words]
-
-        kept, schema = [F.struct(*keep).alias("kept")], "n_words long, common_logs double, rare_words array<string>"
-        looked_up = map_arrays(docs, whole_text(), kept, schema, lambda: look_up, WORD_SLICE_MEGABYTES)
-        rows = stored(looked_up.withColumn("row_no", F.monotonically_increasing_id()))
-        rare = rows.select("row_no", F.explode("rare_words").alias("word")).join(self.counts.where(~is_common), "word")
+        words, logs = words.combine_chunks().take(commonest_first), logs.to_numpy()[commonest_first]
+        return cls(words, logs, counts.where(~is_common), rows, tokens, distinct)
+
+    def columns(self) -> WordColumns:
+        """What ``score`` needs of each text, from words that were numbered by ``common_words``."""
+        shared = self.rare_counts.sparkSession.sparkContext.broadcast(np.append(self.common_logs, 0.0))
+
+        def look_up(words: NumberedWords) -> list[pa.Array]:
+            logs = sums_between(shared.value.take(words.numbers, mode="clip"), words.offsets)
+            return [pa.array(np.diff(words.offsets), pa.int64()), pa.array(logs), words.rare]
+
+        return WordColumns("n_words long, common_logs double, rare_words array<string>", look_up)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the counts of tokens and ``base_score`` to stored rows that have ``columns`` and a unique ``row_no``."""
+        rare = rows.select("row_no", F.explode("rare_words").alias("word")).join(self.rare_counts, "word")
         rare_sums = rare.groupBy("row_no").agg(
             F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
         )
@@ -86,4 +86,5 @@ class UnigramModel:
         known = F.col("n_words") - F.col("n_rare") + F.zeroifnull("rare_known") + int(self.end_count > 0)
         logs = F.col("common_logs") + F.zeroifnull("rare_logs") + math.log10(self.end_count + 1)
         score = logs - tokens * math.log10(self.tokens + self.distinct_tokens + 1)
-        return summed.select("kept.*", tokens.alias("n_tokens"), known.alias("n_known"), score.alias("base_score"))
+        total = F.lit(self.tokens).cast("long")
+        return summed.withColumns({"n_tokens": tokens, "n_known": known, "train_tokens": total, "base_score": score})
