@@ -7,6 +7,10 @@ that near, and every anchor compares the fingerprints that are at home there wit
 On all 64 bits, any code would need thousands of copies of a fingerprint. It is therefore applied to blocks of bits,
 so many that two close fingerprints differ by at most one bit in some block. Nothing is missed.
 
+Anchors are finite, so a large corpus crowds them all. Close fingerprints also agree wholly on one of ``t + 1`` parts of
+the bits outside the block. A crowded anchor is therefore divided by each part and its value, which takes ``t + 1``
+copies however large the crowd is. Only what is still crowded then is cut into slices that meet in turn.
+
 The code is a lengthened Hamming code of covering radius 1. Bit ``i`` adds ``i mod 15 + 1`` to a word's four-bit
 syndrome, and the anchors are the words whose syndrome is zero.
 """
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 
 from hazeline import settings
 from hazeline.llm.components import contracted
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import join_on, measured
 
 MOST_DISTANCE = 7
 
@@ -33,35 +37,64 @@ _COVERING_RADIUS = 1
 _BLOCK_DISTANCE = 1
 _PAIRS_PER_STEP = 1 << 20
 
+# A scope numbers the bits on which an anchor's visitors were gathered: a block, or a block and one part of the rest.
+_ANCHOR = ["scope", "anchor"]
+
 
 def spanning_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Rows of ``one`` and ``other`` that connect exactly the fingerprints that chains of close ones connect.
 
-    ``fingerprints`` holds each ``fingerprint`` once and is read twice. Tasks contract the close pairs that they find,
-    so a dense cluster gives about as many rows as it has members.
+    ``fingerprints`` holds each ``fingerprint`` once and is read several times. Tasks contract the close pairs that they
+    find, so a dense cluster gives about as many rows as it has members.
     """
     if not 0 <= distance <= MOST_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MOST_DISTANCE} bits, not {distance}")
-    blocks = [block.tolist() for block in np.array_split(range(64), max(distance // (_BLOCK_DISTANCE + 1) + 1, 2))]
-    visits = fingerprints.select("fingerprint", F.inline(F.concat(*map(_visits, range(len(blocks)), blocks))))
-
-    # Close fingerprints also agree wholly on one of these parts of the other bits, which spares most comparisons.
-    others = [np.array_split(sorted(set(range(64)) - set(block)), distance + 1) for block in blocks]
-    masks = np.array([[_mask(part.tolist()) for part in parts] for parts in others], np.uint64)
+    masks = _part_masks(distance)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles, block_numbers, is_home, prints in _whole_tiles(batches):
+        for tiles, scopes, is_home, prints in _whole_tiles(batches):
             links = np.zeros((2, 0), np.uint64)
             for part in masks.T:
-                shared = prints & part[block_numbers]
+                shared = prints & part[scopes]
                 for close in _close_pairs(tiles, shared, is_home, prints, distance):
                     links = contracted(np.hstack([links, close]))
             yield pa.record_batch(list(links.view(np.int64)), ["one", "other"])
 
-    tiled = _in_tiles(visits).repartition("tile").sortWithinPartitions("tile")
+    tiled = tiled_visits(fingerprints, distance).repartition("tile").sortWithinPartitions("tile")
     return tiled.mapInArrow(compare, "one long, other long")
 
 
+def tiled_visits(fingerprints: DataFrame, distance: int) -> DataFrame:
+    """Copies of the fingerprints in tiles of bounded size. Two close ones share a ``tile`` where one ``is_home``."""
+    blocks = _blocks(distance)
+    visits = fingerprints.select("fingerprint", F.inline(F.concat(*map(_visits, range(len(blocks)), blocks))))
+    crowded = _crowded(visits)
+    worth_dividing = crowded.where(F.col("slices") > distance + 1)
+    if not worth_dividing.isEmpty():
+        visits = _divided(visits, worth_dividing, _part_masks(distance)[: len(blocks)])
+        crowded = _crowded(visits)
+    return _in_tiles(visits, crowded)
+
+
+def _blocks(distance: int) -> list[list[int]]:
+    return _cut(range(64), max(distance // (_BLOCK_DISTANCE + 1) + 1, 2))
+
+
+def _part_masks(distance: int) -> np.ndarray:
+    """For each scope, the parts of its other bits. Only fingerprints that agree on one of them need comparing."""
+
+    def parts(gathered: list[int]) -> list[list[int]]:
+        return _cut(set(range(64)) - set(gathered), distance + 1)
+
+    blocks = _blocks(distance)
+    scopes = blocks + [block + part for block in blocks for part in parts(block)]
+    return np.array([list(map(_mask, parts(scope))) for scope in scopes], np.uint64)
+
+
+def _cut(bits: Iterable[int], pieces: int) -> list[list[int]]:
+    return [piece.tolist() for piece in np.array_split(sorted(bits), pieces)]
+
+
 def _mask(bits: Iterable[int]) -> int:
     return sum(1 << bit for bit in bits)
 
@@ -80,21 +113,41 @@ def _visits(block_no: int, block: list[int]) -> Column:
 
     def visit(flip: Column, place: Column) -> Column:
         anchor = word.bitwiseXOR(flip)
-        return F.struct(F.lit(block_no).alias("block"), anchor.alias("anchor"), (place == 0).alias("is_home"))
+        return F.struct(F.lit(block_no).alias("scope"), anchor.alias("anchor"), (place == 0).alias("is_home"))
 
     return F.transform(F.from_json(F.lit(str(flips)), "array<array<long>>")[syndrome], visit)
 
 
-def _in_tiles(visits: DataFrame) -> DataFrame:
+def _crowded(visits: DataFrame) -> DataFrame:
+    """The anchors whose visitors would fill several ``slices``."""
+    slices = F.ceil(F.count("*") / settings.SLICE_ROWS.of(visits.sparkSession)).alias("slices")
+    return measured(visits.groupBy(*_ANCHOR).agg(slices).where("slices > 1"))
+
+
+def _divided(visits: DataFrame, crowded: DataFrame, masks: np.ndarray) -> DataFrame:
+    """Replace each visit to a crowded anchor by one for every part of the other bits, to those who share its value."""
+    blocks, parts = masks.shape
+    part, scope, anchor = F.col("part"), F.col("scope"), F.col("anchor")
+    of_block = F.from_json(F.lit(str(masks.view(np.int64).tolist())), "array<array<long>>")[scope]
+    by_part = F.posexplode_outer(F.when(F.isnotnull("slices"), of_block)).alias("part", "mask")
+    narrower = F.xxhash64(anchor, F.col("fingerprint").bitwiseAND(F.col("mask")))
+    copies = join_on(visits, crowded, _ANCHOR).select("*", by_part)
+    return copies.select(
+        "fingerprint",
+        F.coalesce(blocks + scope * parts + part, scope).alias("scope"),
+        F.when(part.isNull(), anchor).otherwise(narrower).alias("anchor"),
+        "is_home",
+    )
+
+
+def _in_tiles(visits: DataFrame, crowded: DataFrame) -> DataFrame:
     """Give each visit its ``tile``. A crowded anchor is cut into slices, and every two slices make a tile."""
-    most_rows = settings.SLICE_ROWS.of(visits.sparkSession)
-    crowded = visits.groupBy("block", "anchor").agg(F.ceil(F.count("*") / most_rows).alias("slices"))
     slices = F.coalesce("slices", F.lit(1))
-    sliced = lookup(visits, crowded.where("slices > 1"), ["block", "anchor"]).withColumns(
+    sliced = join_on(visits, crowded, _ANCHOR).withColumns(
         {"own": F.pmod(F.xxhash64("fingerprint"), slices), "met": F.explode(F.sequence(F.lit(0), slices - 1))}
     )
-    tile = F.xxhash64("block", "anchor", F.least("own", "met"), F.greatest("own", "met"))
-    return sliced.select(tile.alias("tile"), "block", "is_home", "fingerprint")
+    tile = F.xxhash64(*_ANCHOR, F.least("own", "met"), F.greatest("own", "met"))
+    return sliced.select(tile.alias("tile"), "scope", "is_home", "fingerprint")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 import xxhash
 
+from hazeline import settings
 from hazeline.llm import queries, simhash
-from hazeline.llm.anchors import spanning_links
+from hazeline.llm.anchors import spanning_links, tiled_visits
 from hazeline.llm.components import connected_components
 from hazeline.session import configured, small_table
 from tests.llm.support import by_id, corpus, lowered, prose, words_in
@@ -55,6 +56,30 @@ def test_anchors_lose_no_link_and_invent_none(spark, distance, limits):
     assert found == {node: root for node, root in smallest.items() if node != root}
 
 
+def crowd(size):
+    """Fingerprints with the same first block, in pairs that only that block's anchors can bring together."""
+    chance, prints = random.Random(size), []
+    for _ in range(size // 2):
+        origin, flips = chance.getrandbits(42) << 22, chance.sample(range(22, 43), 2) + chance.sample(range(43, 64), 2)
+        prints += [origin, origin ^ sum(1 << bit for bit in flips)]
+    return np.array(prints, np.uint64).view(np.int64).tolist()
+
+
+def test_a_crowded_anchor_keeps_its_links_and_needs_no_more_copies_as_it_grows(spark):
+    copies = []
+    with configured(spark, {settings.SLICE_ROWS.key: 50}):
+        for prints in (crowd(4_000), crowd(500)):
+            table = small_table(spark, zip(prints), "fingerprint long")
+            sizes = tiled_visits(table, 4).groupBy("tile").count()
+            total, largest = sizes.selectExpr("sum(count)", "max(count)").first()
+            copies.append(total / len(prints))
+            assert largest <= 100
+        found = dict(connected_components(spanning_links(table, 4)).collect())
+    smallest = plain_components(prints, lambda one, other: ((one ^ other) % 2**64).bit_count() <= 4)
+    assert found == {node: root for node, root in smallest.items() if node != root}
+    assert copies[0] == pytest.approx(copies[1], rel=0.02)
+
+
 def test_a_long_chain_and_a_hub_become_stars(spark):
     chain = random.Random(1).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 900)), (7, 7), (2_000, 2_000)]
