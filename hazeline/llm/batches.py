@@ -1,6 +1,7 @@
 """Running Python on one column of a table, over Arrow and in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.llm.corpus import Kept
+from hazeline.session import configured
 
 ArrayFunction = Callable[[pa.Array], Sequence[pa.Array]]
 
@@ -17,6 +19,14 @@ _ENTRY_BYTES = 160
 _ELEMENT_BYTES = 6
 
 
+def small_batches(spark: SparkSession, megabytes: int = 2) -> AbstractContextManager[None]:
+    """Have the jobs of a block send Python about ``megabytes`` at a time.
+
+    A task holds its batch several times over, in the JVM and in Python, and all of that lies outside the heap's limit.
+    """
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": megabytes << 20})
+
+
 def slices(batches: Iterable[pa.RecordBatch], megabytes: int = 1) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``megabytes``. A row that is larger comes whole, in a batch of its own."""
     for batch in batches:

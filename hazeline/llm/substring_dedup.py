@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline import settings
-from hazeline.llm.batches import slices
+from hazeline.llm.batches import slices, small_batches
 from hazeline.llm.corpus import ID_ONLY, Kept, let, text_hash, whole_text, words_of
 from hazeline.llm.repeated_windows import propose_sources
 from hazeline.llm.suffix_automaton import SuffixAutomaton
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import join_on, lookup, measured
 from hazeline.workspace import materialize, stored
 
 WINDOW_WORDS = 13
@@ -47,17 +47,22 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, keep: Kept
     """
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")
+    with small_batches(docs.sparkSession):
+        spans = measured(_maximal(_matched_spans(docs, window_words)))
+    rows = join_on(_identified(docs, F.struct(*keep).alias("kept")), spans, ["doc_id", "text_hash"])
+    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
+    cleaned = rows.select("kept", "spans", let(words_of(F.col("text")), _without_spans).alias("cleaned"))
+    return cleaned.select("kept.*", "cleaned.n_words", "spans", "cleaned.n_removed", "cleaned.kept_text")
+
+
+def _matched_spans(docs: DataFrame, window_words: int) -> DataFrame:
+    """The spans, which may overlap, that the automata find in an earlier document."""
     passages = stored(_passages(docs, materialize(propose_sources(docs, window_words)), window_words))
     most_wanted_bytes = passages.where("is_reference and shard < 0").agg(F.sum(F.length("passage"))).first()[0]
     fits = _AUTOMATON_BYTES_PER_BYTE * (most_wanted_bytes or 0) <= settings.BROADCAST_BYTES.of(docs.sparkSession)
     is_broadcast = (F.col("shard") < 0) & fits
     matched = _match_by_broadcast(passages.where(is_broadcast), window_words)
-    matched = matched.unionByName(_match_by_shuffle(passages.where(~is_broadcast), window_words))
-
-    rows = lookup(_identified(docs, F.struct(*keep).alias("kept")), _maximal(matched), ["doc_id", "text_hash"])
-    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
-    cleaned = rows.select("kept", "spans", let(words_of(F.col("text")), _without_spans).alias("cleaned"))
-    return cleaned.select("kept.*", "cleaned.n_words", "spans", "cleaned.n_removed", "cleaned.kept_text")
+    return matched.unionByName(_match_by_shuffle(passages.where(~is_broadcast), window_words))
 
 
 def _identified(docs: DataFrame, *more: Column) -> DataFrame:
