@@ -39,11 +39,13 @@ class Tally(NamedTuple):
 def histogram_of(bins: np.ndarray, residuals: np.ndarray, node: np.ndarray) -> Histogram:
     """Count a block of binned rows, each of which lies in a ``node`` of the tree so far."""
     is_occupied = np.bincount(node) > 0
-    first_cells = ((is_occupied.cumsum() - 1) * BINS).take(node)
+    cells = ((is_occupied.cumsum() - 1) * BINS).astype("<i8").take(node)
+    # The lowest byte of a cell's number is its bin, so going on to the next feature only replaces that byte.
+    bin_bytes = cells.view(np.uint8)[:: cells.itemsize]
     size = is_occupied.sum() * BINS
     row_counts, residual_sums = np.empty((len(bins), size), np.uint32), np.empty((len(bins), size))
     for feature, of_feature in enumerate(bins):
-        cells = first_cells + of_feature
+        bin_bytes[:] = of_feature
         row_counts[feature] = np.bincount(cells, minlength=size)
         residual_sums[feature] = np.bincount(cells, residuals, size)
     shape = (len(bins), -1, BINS)
@@ -67,10 +69,10 @@ def best_splits(histogram: Histogram, level: int, count: int) -> list[tuple[int,
     """
     nodes, found = histogram.nodes, []
     for column, (counts, sums) in enumerate(zip(histogram.row_counts, histogram.residual_sums)):
-        left_counts, left_sums = counts.cumsum(axis=1, dtype=float), sums.cumsum(axis=1)
-        right_sums = left_sums[:, -1:] - left_sums
-        left = left_sums / (left_counts + LEAF_PENALTY)
-        right = right_sums / (left_counts[:, -1:] + LEAF_PENALTY - left_counts)
+        left_weights, left_sums = counts.cumsum(axis=1, dtype=counts.dtype) + LEAF_PENALTY, sums.cumsum(axis=1)
+        right_weights, right_sums = left_weights[:, -1:] + LEAF_PENALTY - left_weights, left_sums[:, -1:] - left_sums
+        left = np.divide(left_sums, left_weights, out=left_weights)
+        right = np.divide(right_sums, right_weights, out=right_weights)
         explained = np.einsum("nb,nb->b", left, left_sums) + np.einsum("nb,nb->b", right, right_sums)
         border, means = int(explained.argmax()), np.zeros((2, 1 << level))
         means[:, nodes] = left[:, border], right[:, border]
