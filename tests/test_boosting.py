@@ -6,9 +6,9 @@ import pytest
 from hazeline import settings
 from hazeline.models import boosting
 from hazeline.models.boosting import Boosting, fit_together
-from hazeline.models.boosting_blocks import bin_borders
+from hazeline.models.boosting_blocks import bin_borders, choose_layout
 from hazeline.models.boosting_passes import run_pass
-from hazeline.models.boosting_steps import LEAF_PENALTY, add_tallies, fit_leaves, tally_rows
+from hazeline.models.boosting_steps import LEAF_PENALTY, Rows, add_tallies, fit_leaves, histogram_of, tally_rows
 from hazeline.models.diagnostics import importances
 from hazeline.models.predictor import Predictor
 from hazeline.models.selection import GRID, grid_search
@@ -16,6 +16,7 @@ from hazeline.models.symmetric_trees import SymmetricTrees
 from hazeline.operators.metrics import error_summary
 from hazeline.queries import training
 from hazeline.session import configured, small_table
+from hazeline.workspace import matching_paths, materialize
 from tests.support import assert_same_rows, column_of, data_folder, table_of
 
 FEATURES = ("x", "z", "noise")
@@ -231,3 +232,41 @@ def test_the_city_model_scores_unseen_and_missing_cities(spark, small_dir):
     assert set(scored["city_seen"]) == {True, False}
     assert np.isfinite(scored["prediction"]).all()
     assert scored["test_r2"].iloc[0] > 0.5
+
+
+def test_many_models_divide_among_the_cores_before_their_rows_do(spark):
+    cores = spark.sparkContext.defaultParallelism
+    layout = choose_layout(spark, 4_000_000, 500.0, 12, [1] * 2 * cores)
+    assert (layout.blocks, layout.lanes) == (1, 1)
+    assert sorted(model for team in layout.teams for model in team) == list(range(2 * cores))
+    assert {len(team) for team in layout.teams} == {2}
+    assert choose_layout(spark, 10**10, 500.0, 12, [1]).block_rows <= settings.BLOCK_ROWS.default
+
+
+def test_a_fit_keeps_one_checkpoint_at_a_time_and_leaves_none(spark, curved, monkeypatch):
+    materialize(spark.range(1))
+    pattern, held = f"{spark.sparkContext.getCheckpointDir()}/*", []
+    before = set(matching_paths(spark, pattern))
+
+    def counting_checkpoints(*arguments):
+        held.append(set(matching_paths(spark, pattern)) - before)
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(boosting, "_worth_a_checkpoint", lambda *_: True)
+    monkeypatch.setattr(boosting, "run_pass", counting_checkpoints)
+    targets = [Boosting(1, 3 + number % 4, 0.5) for number in range(spark.sparkContext.defaultParallelism + 2)]
+    for model, setting in zip(fit_together(targets, curved, FEATURES, "y"), targets, strict=True):
+        assert_leaves_were_fitted_on_all_rows(model, curved, setting)
+    assert {len(checkpoints) for checkpoints in held} == {1}
+    assert set(matching_paths(spark, pattern)) <= before
+
+
+@pytest.mark.parametrize("largest", [5, 2**38])
+def test_counts_and_sums_that_share_a_word_never_overflow(largest):
+    chance = np.random.default_rng(0)
+    bins, residuals = chance.integers(2, size=(2, 30_000), dtype=np.uint8), chance.integers(-largest, 3, 30_000) / 4
+    rows = Rows(np.array_split(bins, 3, axis=1), np.array_split(residuals, 3), 0.25)
+    histogram = histogram_of(rows, np.array([0]), np.array([0]))
+    cells = 2 * bins[0] + bins[1]
+    np.testing.assert_array_equal(histogram.row_counts[1, :, :2].ravel(), np.bincount(cells))
+    np.testing.assert_array_equal(histogram.residual_sums[1, :, :2].ravel(), np.bincount(cells, residuals))
