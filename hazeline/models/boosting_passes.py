@@ -20,11 +20,13 @@ from hazeline.models.boosting_blocks import Layout, Piece, unpack
 from hazeline.models.boosting_steps import (
     Histogram,
     Rows,
+    SentHistogram,
     Tally,
     add_histograms,
     add_tallies,
     best_splits,
     fit_leaves,
+    for_sending,
     histogram_of,
     tally_rows,
 )
@@ -64,8 +66,11 @@ class _Search(NamedTuple):
     def ask(self, rows: Rows) -> Histogram:
         return histogram_of(rows, self.columns, self.borders)
 
-    def add(self, answers: Sequence[Histogram]) -> Histogram:
-        return add_histograms(answers)
+    def send(self, answer: Histogram) -> tuple:
+        return tuple(for_sending(answer))
+
+    def add(self, answers: Sequence[tuple]) -> Histogram:
+        return add_histograms([SentHistogram(*sent) for sent in answers])
 
     def conclude(self, total: Histogram) -> list[tuple]:
         return best_splits(total, len(self.columns), self.count)
@@ -84,6 +89,9 @@ class _Leaves(NamedTuple):
         tallies = [tally_rows(bins, quanta * rows.quantum, self.splits) for bins, quanta in rows.pieces()]
         return add_tallies(tallies) if len(tallies) > 1 else tallies[0]
 
+    def send(self, answer: Tally) -> tuple:
+        return tuple(answer)
+
     def add(self, answers: Sequence[Tally]) -> Tally:
         return add_tallies(answers)
 
@@ -102,6 +110,10 @@ def run_pass(blocks: DataFrame, assignments: Mapping[int, Assignment], layout: L
         )
     )
 
+    def reply(number: int, block: int, answer: Any, is_total: bool) -> pa.Table:
+        question = questions[number]
+        return _message(number, block, question.conclude(answer) if is_total else question.send(answer))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = list(unpack(batches))
         if not pieces:
@@ -115,18 +127,18 @@ def run_pass(blocks: DataFrame, assignments: Mapping[int, Assignment], layout: L
         for numbers, residuals in zip(by_cohort.values(), _residuals(pieces, team, assignments, list(by_cohort))):
             rows = Rows([piece.bins for piece in pieces], residuals, layout.quantum)
             for number in numbers:
-                answer = questions[number].ask(rows)
-                payload = questions[number].conclude(answer) if layout.blocks == 1 else tuple(answer)
-                yield from _message(number, block, payload).to_batches()
+                yield from reply(number, block, questions[number].ask(rows), layout.blocks == 1).to_batches()
 
     def merge(messages: pa.Table, is_total: bool) -> pa.Table:
         number, block = (messages[name][0].as_py() for name in ("question", "block"))
         answer = questions[number].add([pickle.loads(payload.as_buffer()) for payload in messages["payload"]])
-        return _message(number, block, questions[number].conclude(answer) if is_total else tuple(answer))
+        return reply(number, block, answer, is_total)
 
     def merged(messages: DataFrame, parts: int) -> DataFrame:
-        regrouped = messages.withColumn("block", F.col("block") % parts).groupBy("question", "block")
-        return regrouped.applyInArrow(lambda group: merge(group, parts == 1), _SCHEMA)
+        # Messages are small for the work in them, so Spark would merge the partitions until most cores are idle.
+        tasks = min(len(questions) * parts, 2 * blocks.sparkSession.sparkContext.defaultParallelism)
+        regrouped = messages.withColumn("block", F.col("block") % parts).repartition(tasks, "question", "block")
+        return regrouped.groupBy("question", "block").applyInArrow(lambda group: merge(group, parts == 1), _SCHEMA)
 
     messages, parts = blocks.mapInArrow(read, _SCHEMA), layout.blocks
     while parts > 1:

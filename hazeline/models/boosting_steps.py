@@ -24,6 +24,18 @@ class Histogram(NamedTuple):
     residual_sums: np.ndarray
 
 
+class SentHistogram(NamedTuple):
+    """A histogram on its way between tasks: one bit per cell, and the figures of the ``occupied`` cells only.
+
+    The figures lie byte by byte, all first bytes before all second ones, so that a shuffle compresses the unused ones.
+    """
+
+    nodes: np.ndarray
+    occupied: np.ndarray
+    count_bytes: np.ndarray
+    sum_bytes: np.ndarray
+
+
 class Tally(NamedTuple):
     """What some rows say about a group of trees. Its size is bounded by the trees, and tallies add up.
 
@@ -100,13 +112,28 @@ def histogram_of(rows: Rows, columns: np.ndarray, borders: np.ndarray) -> Histog
     return Histogram(np.flatnonzero(is_occupied), row_counts, residual_sums)
 
 
-def add_histograms(histograms: Sequence[Histogram]) -> Histogram:
+def for_sending(histogram: Histogram) -> SentHistogram:
+    """The same histogram in a fraction of the bytes."""
+    is_occupied = histogram.row_counts > 0
+    cells = np.flatnonzero(is_occupied)
+    counts = histogram.row_counts.take(cells)
+    figures = counts.astype(np.min_scalar_type(int(counts.max()))), histogram.residual_sums.take(cells)
+    by_byte = (values.view(np.uint8).reshape(len(cells), -1).T.copy() for values in figures)
+    return SentHistogram(histogram.nodes, np.packbits(is_occupied, axis=-1), *by_byte)
+
+
+def add_histograms(histograms: Sequence[SentHistogram]) -> Histogram:
     """The histogram of all their rows together."""
-    nodes = np.unique(np.concatenate([of_block for of_block, _, _ in histograms]))
-    row_counts, residual_sums = np.zeros((2, len(histograms[0][1]), len(nodes), BINS))
-    for of_block, counts, sums in histograms:
-        row_counts[:, nodes.searchsorted(of_block)] += counts
-        residual_sums[:, nodes.searchsorted(of_block)] += sums
+    nodes, features = np.unique(np.concatenate([sent.nodes for sent in histograms])), len(histograms[0].occupied)
+    row_counts, residual_sums = np.zeros((2, features, len(nodes), BINS))
+    for sent in histograms:
+        cells = np.flatnonzero(np.unpackbits(sent.occupied).view(bool))
+        if len(sent.nodes) < len(nodes):
+            places = (np.arange(features)[:, None] * len(nodes) + nodes.searchsorted(sent.nodes)).ravel()
+            cells += ((places - np.arange(len(places))) * BINS).take(cells // BINS)
+        counts = np.stack(sent.count_bytes, axis=1).view(f"u{len(sent.count_bytes)}")
+        np.add.at(row_counts.ravel(), cells, counts.ravel().astype(float))
+        np.add.at(residual_sums.ravel(), cells, np.stack(sent.sum_bytes, axis=1).view(float).ravel())
     return Histogram(nodes, row_counts, residual_sums)
 
 

@@ -8,7 +8,16 @@ from hazeline.models import boosting
 from hazeline.models.boosting import Boosting, fit_together
 from hazeline.models.boosting_blocks import bin_borders, choose_layout
 from hazeline.models.boosting_passes import run_pass
-from hazeline.models.boosting_steps import LEAF_PENALTY, Rows, add_tallies, fit_leaves, histogram_of, tally_rows
+from hazeline.models.boosting_steps import (
+    LEAF_PENALTY,
+    Rows,
+    add_histograms,
+    add_tallies,
+    fit_leaves,
+    for_sending,
+    histogram_of,
+    tally_rows,
+)
 from hazeline.models.diagnostics import importances
 from hazeline.models.predictor import Predictor
 from hazeline.models.selection import GRID, grid_search
@@ -270,3 +279,22 @@ def test_counts_and_sums_that_share_a_word_never_overflow(largest):
     cells = 2 * bins[0] + bins[1]
     np.testing.assert_array_equal(histogram.row_counts[1, :, :2].ravel(), np.bincount(cells))
     np.testing.assert_array_equal(histogram.residual_sums[1, :, :2].ravel(), np.bincount(cells, residuals))
+
+
+def test_histograms_are_sent_without_their_empty_cells_and_add_up_exactly():
+    chance = np.random.default_rng(1)
+    bins, residuals = chance.integers(256, size=(3, 2_000), dtype=np.uint8), chance.integers(-99, 99, 2_000) / 4
+    bins[:, :700] = 9
+    splits = np.array([0, 1, 2, 0]), np.array([50, 100, 150, 200])
+    whole, *parts = (
+        histogram_of(Rows([bins[:, part]], [residuals[part]], 0.25), *splits)
+        for part in (slice(None), slice(600), slice(600, None))
+    )
+    assert sum(array.nbytes for array in for_sending(whole)) < whole.residual_sums.nbytes / 2
+    total = add_histograms([for_sending(part) for part in parts])
+    np.testing.assert_equal(add_histograms([for_sending(total)]), whole)
+
+
+def test_more_rows_send_no_more_histograms_until_the_blocks_are_full(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert {choose_layout(spark, cores * rows, 500.0, 12, [1]).blocks for rows in (10**6, 6 * 10**6)} == {cores}
