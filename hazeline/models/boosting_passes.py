@@ -27,7 +27,7 @@ from hazeline.models.boosting_steps import (
     best_splits,
     fit_leaves,
     for_sending,
-    histogram_of,
+    histograms_of,
     tally_rows,
 )
 from hazeline.models.tree_arrays import TreeArrays, summed_outputs
@@ -38,6 +38,10 @@ _ANSWERS_PER_MERGE = 16
 # Scoring the borders of one node takes about as long as counting this many rows.
 _ROWS_PER_NODE = 500
 
+# Shallow trees share one count while their joint histogram fits a core's cache and has enough rows for each node.
+_MOST_JOINT_SPLITS = 9
+_ROWS_PER_JOINT_NODE = 2_000
+
 
 def search_cost(rows: int, level: int) -> int:
     """About how long the search for one split at this level takes, in rows counted."""
@@ -54,26 +58,26 @@ class Assignment(NamedTuple):
 
 
 class _Search(NamedTuple):
-    """The next split of ``count`` trees that have these splits so far."""
+    """The ``count`` best next splits of each tree that has an array row of these splits so far."""
 
     columns: np.ndarray
     borders: np.ndarray
     count: int
 
     def cost(self, rows: int) -> int:
-        return search_cost(rows, len(self.columns))
+        return search_cost(rows, self.columns.size)
 
-    def ask(self, rows: Rows) -> Histogram:
-        return histogram_of(rows, self.columns, self.borders)
+    def ask(self, rows: Rows) -> list[Histogram]:
+        return histograms_of(rows, self.columns, self.borders)
 
-    def send(self, answer: Histogram) -> tuple:
-        return tuple(for_sending(answer))
+    def send(self, answer: list[Histogram]) -> list[tuple]:
+        return [tuple(for_sending(histogram)) for histogram in answer]
 
-    def add(self, answers: Sequence[tuple]) -> Histogram:
-        return add_histograms([SentHistogram(*sent) for sent in answers])
+    def add(self, answers: Sequence[list[tuple]]) -> list[Histogram]:
+        return [add_histograms([SentHistogram(*sent) for sent in of_tree]) for of_tree in zip(*answers)]
 
-    def conclude(self, total: Histogram) -> list[tuple]:
-        return best_splits(total, len(self.columns), self.count)
+    def conclude(self, total: list[Histogram]) -> list[tuple]:
+        return [split for histogram in total for split in best_splits(histogram, self.columns.shape[1], self.count)]
 
 
 class _Leaves(NamedTuple):
@@ -83,7 +87,7 @@ class _Leaves(NamedTuple):
     learning_rate: float
 
     def cost(self, rows: int) -> int:
-        return rows * self.splits.shape[1]
+        return rows * self.splits.shape[1] // 2
 
     def ask(self, rows: Rows) -> Tally:
         tallies = [tally_rows(bins, quanta * rows.quantum, self.splits) for bins, quanta in rows.pieces()]
@@ -106,7 +110,7 @@ def run_pass(blocks: DataFrame, assignments: Mapping[int, Assignment], layout: L
             ((model, place), question)
             for model, assignment in assignments.items()
             for place, cohort in enumerate(assignment.growing)
-            for question in _questions(assignment, cohort)
+            for question in _questions(assignment, cohort, layout.block_rows)
         )
     )
 
@@ -153,12 +157,15 @@ def run_pass(blocks: DataFrame, assignments: Mapping[int, Assignment], layout: L
     return grown
 
 
-def _questions(assignment: Assignment, cohort: TreeArrays) -> list[_Search | _Leaves]:
+def _questions(assignment: Assignment, cohort: TreeArrays, block_rows: int) -> list[_Search | _Leaves]:
     if cohort.depth == assignment.tree_depth:
         return [_Leaves(np.array([cohort.columns, cohort.borders]), assignment.learning_rate)]
     if cohort.depth == 0:
-        return [_Search(cohort.columns[0], cohort.borders[0], len(cohort.leaves))]
-    return [_Search(columns, borders, 1) for columns, borders in zip(cohort.columns, cohort.borders)]
+        return [_Search(cohort.columns[:1], cohort.borders[:1], len(cohort.leaves))]
+    joint_splits = min((block_rows // _ROWS_PER_JOINT_NODE).bit_length() - 1, _MOST_JOINT_SPLITS)
+    searches = math.ceil(len(cohort.leaves) / max(joint_splits // cohort.depth, 1))
+    groups = zip(np.array_split(cohort.columns, searches), np.array_split(cohort.borders, searches))
+    return [_Search(columns, borders, 1) for columns, borders in groups]
 
 
 def _residuals(

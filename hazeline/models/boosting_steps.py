@@ -112,6 +112,20 @@ def histogram_of(rows: Rows, columns: np.ndarray, borders: np.ndarray) -> Histog
     return Histogram(np.flatnonzero(is_occupied), row_counts, residual_sums)
 
 
+def histograms_of(rows: Rows, columns: np.ndarray, borders: np.ndarray) -> list[Histogram]:
+    """The histogram of each tree with these splits, from one count of the rows in the nodes of all splits together."""
+    joint, (tree_count, level) = histogram_of(rows, columns.ravel(), borders.ravel()), columns.shape
+    if tree_count == 1:
+        return [joint]
+    histograms = []
+    for tree in range(tree_count):
+        own_node = (joint.nodes >> tree * level) & ((1 << level) - 1)
+        nodes = np.unique(own_node)
+        totals = ([cells[:, own_node == node].sum(axis=1, dtype=cells.dtype) for node in nodes] for cells in joint[1:])
+        histograms.append(Histogram(nodes, *(np.stack(by_node, axis=1) for by_node in totals)))
+    return histograms
+
+
 def for_sending(histogram: Histogram) -> SentHistogram:
     """The same histogram in a fraction of the bytes."""
     is_occupied = histogram.row_counts > 0

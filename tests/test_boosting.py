@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from hazeline import settings
-from hazeline.models import boosting
+from hazeline.models import boosting, boosting_passes
 from hazeline.models.boosting import Boosting, fit_together
 from hazeline.models.boosting_blocks import bin_borders, choose_layout
 from hazeline.models.boosting_passes import run_pass
@@ -298,3 +298,11 @@ def test_histograms_are_sent_without_their_empty_cells_and_add_up_exactly():
 def test_more_rows_send_no_more_histograms_until_the_blocks_are_full(spark):
     cores = spark.sparkContext.defaultParallelism
     assert {choose_layout(spark, cores * rows, 500.0, 12, [1]).blocks for rows in (10**6, 6 * 10**6)} == {cores}
+
+
+def test_trees_that_share_one_count_of_the_rows_come_out_as_if_counted_apart(spark, curved, monkeypatch):
+    setting = Boosting(5, 6, 0.3)
+    apart = setting.fit(curved, FEATURES, "y")
+    monkeypatch.setattr(boosting_passes, "_ROWS_PER_JOINT_NODE", 1)
+    with configured(spark, {settings.BLOCK_ROWS.key: 1_500}):
+        np.testing.assert_equal(setting.fit(curved, FEATURES, "y").arrays, apart.arrays)
