@@ -181,3 +181,23 @@ def test_each_request_is_scored_once_across_restarts(spark, awkward_dir, landing
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert_same_rows(spark.read.parquet(results), run_sql(streams_sql.SCORE_STREAM, awkward_dir))
+
+
+def test_a_backlog_costs_neither_a_task_per_file_nor_a_listing_per_batch(spark, landing, tmp_path, monkeypatch):
+    for number in range(3):
+        (landing / f"{number}.csv").write_text(f"AQI\n{number}\n")
+    listings, lookup_tasks, load_scan = [], [], loading.load_scan
+
+    def load_noting_tasks(batch, *arguments):
+        lookup_tasks.append(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
+        return load_scan(batch, *arguments)
+
+    monkeypatch.setattr(loading, "load_scan", load_noting_tasks)
+    monkeypatch.setattr(loading, "hidden_entries", lambda _, folder: listings.append(folder))
+    monkeypatch.setattr(loading, "monotonic", lambda: len(listings))
+    collection = Collection(spark, str(tmp_path), "air", "readings")
+    with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": 1}):
+        spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+        drain(loading.ingest_arrivals(str(landing), collection, files_per_batch=1), str(tmp_path / "checkpoint"))
+    assert (collection.read().count(), len(listings)) == (3, 1)
+    assert lookup_tasks == [str(2 * spark.sparkContext.defaultParallelism)] * 3
