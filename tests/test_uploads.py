@@ -19,9 +19,11 @@ from hazeline.queries import jobs, storage, storage_sql
 from hazeline.queries.common_sql import CLEANED
 from hazeline.schema import NUMBERS, SOURCE_NAMES
 from hazeline.session import configured
+from hazeline.sources import upload_files
 from hazeline.sources.collection import Collection
 from hazeline.sources.csv_tables import read_split
 from hazeline.sources.upload_files import parse_scan, scan_uploads
+from hazeline.workspace import materialize
 from tests.support import assert_same_rows, column_of, read_csv_folder, run_sql
 
 IN_SPLITS = {
@@ -136,3 +138,17 @@ def test_day_first_dates_and_a_text_column_reach_the_model_comparison(spark, upl
     scores = dict(scored.where("feature_count = 3").select("model", "test_r2").collect())
     assert scores["linear"] == pytest.approx(1)
     assert scores["tree"] > 0.95
+
+
+def test_many_small_uploads_share_few_tasks(spark, upload, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def counting_tasks(rows):
+        kept = materialize(rows)
+        tasks.append(kept.rdd.getNumPartitions())
+        return kept
+
+    monkeypatch.setattr(upload_files, "materialize", counting_tasks)
+    folder = upload({f"{number}.csv": "AQI\n1\n" for number in range(100 * cores)})
+    assert parse_scan(scan_uploads(spark, folder)).count() == 100 * cores
+    assert max(tasks) <= 2 * cores
