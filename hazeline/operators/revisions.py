@@ -14,6 +14,9 @@ from hazeline.workspace import materialize
 
 _FLAG_BITS = 63
 
+# The 64-bit words of a bitmap of repeated keys. As a table, this many are small enough to be broadcast.
+_BITMAP_WORDS = 1 << 20
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``precedence``, null being least. Each task passes on one row per key."""
@@ -22,6 +25,21 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return winners.select(*keys, "_winner.*")
 
 
+def without_superseded(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` for wide rows whose keys seldom repeat. ``rows`` is read three times.
+
+    Only hashes are shuffled to find the repeated keys, which are noted in a bitmap of bounded size. A row whose bit is
+    clear has no rival and stays where it is. The others compete by their full keys, so a collision changes no result.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    place = {"_word": F.expr(f"pmod(shiftright(_hash, 6), {_BITMAP_WORDS})"), "_bit": F.expr("int(_hash & 63)")}
+    repeated = hashed.groupBy("_hash").count().where("count > 1").withColumns(place)
+    bitmap = aggregate(repeated, ["_word"], {"_bits": "bit_or(shiftleft(1L, _bit))"})
+    marked = lookup(hashed.withColumns(place), bitmap, ["_word"])
+    alone, rivals = (marked.where(f"getbit(coalesce(_bits, 0L), _bit) = {bit}").select(*rows.columns) for bit in (0, 1))
+    return alone.unionByName(latest_per_key(rivals, keys, precedence))
+
+
 def superseding(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """The arrivals that bring a new key or beat the stored row; ``is_update`` tells which. Both have one row per key.
 

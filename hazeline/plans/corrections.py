@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.joins import rows_sharing
 from hazeline.operators.panel import Panel, timed
-from hazeline.operators.revisions import interpolate_reversibly, latest_per_key, superseding, without_fills
+from hazeline.operators.revisions import (
+    interpolate_reversibly,
+    latest_per_key,
+    superseding,
+    without_fills,
+    without_superseded,
+)
 from hazeline.schema import NUMBERS
 from hazeline.session import all_at_once
 from hazeline.sources.keyed_table import KeyedTable
@@ -40,8 +46,12 @@ def _late_versions(delivery: DataFrame) -> DataFrame:
     return timed(delivery).withColumnRenamed("update_id", "source_id").withColumn("origin", F.lit("late"))
 
 
+def _candidates(versions: DataFrame, *columns: str) -> DataFrame:
+    return versions.where(_SERIES.placed).select(*_KEYS, *_PRECEDENCE, *columns)
+
+
 def _winners(versions: DataFrame, *columns: str) -> DataFrame:
-    return latest_per_key(versions.where(_SERIES.placed).select(*_KEYS, *_PRECEDENCE, *columns), _KEYS, _PRECEDENCE)
+    return latest_per_key(_candidates(versions, *columns), _KEYS, _PRECEDENCE)
 
 
 class CurrentReadings:
@@ -89,17 +99,18 @@ class InterpolatedReadings:
     def create(self, readings: DataFrame) -> None:
         """Start the table from the stored readings, unless it has been started already."""
         if not self.table.exists():
-            self._put(_winners(_stored_versions(readings), *NUMBERS), refreshed=False)
+            self._put(_stored_versions(readings), refreshed=False)
 
     def refresh(self, delivery: DataFrame) -> None:
         """Recompute the cities that the delivery has usable rows for. No other city is shuffled or rewritten."""
         late = _late_versions(delivery).where(_SERIES.placed)
         nearby = self.table.read(near=late.select(_SERIES.entity))
         stored = without_fills(rows_sharing(nearby, late, _SERIES.entity), _SERIES)
-        self._put(_winners(stored.unionByName(late, allowMissingColumns=True), *NUMBERS), refreshed=True)
+        self._put(stored.unionByName(late, allowMissingColumns=True), refreshed=True)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*_KEYS, "refreshed", *NUMBERS)
 
-    def _put(self, winners: DataFrame, refreshed: bool) -> None:
+    def _put(self, versions: DataFrame, refreshed: bool) -> None:
+        winners = without_superseded(_candidates(versions, *NUMBERS), _KEYS, _PRECEDENCE)
         self.table.put(interpolate_reversibly(materialize(winners), _SERIES).withColumn("refreshed", F.lit(refreshed)))
