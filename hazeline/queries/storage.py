@@ -31,7 +31,9 @@ def land_uploads(spark: SparkSession, data_dir: str) -> str:
 
 def landed_file_id() -> Column:
     """The ``file_id`` of a ``file`` that ``land_uploads`` wrote."""
-    return F.regexp_extract("file", r"(-?\d+)\.csv\z", 1).cast("bigint").alias("file_id")
+    # A regular expression would be tried at every digit of the whole path, for every row.
+    name = F.substring_index("file", "/", -1)
+    return F.substring_index(F.substring_index(name, "_", -1), ".", 1).cast("bigint").alias("file_id")
 
 
 def uploaded_records(collection: Collection) -> DataFrame:
