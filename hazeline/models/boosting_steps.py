@@ -1,12 +1,13 @@
 """The arithmetic that one task does for a boosting pass. ``hazeline.models.boosting`` explains the whole."""
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 
-from hazeline.models.regions import Regions, one_place_of_each, regions_of, renumbered
+from hazeline.models.regions import Regions, one_place_of_each, regions_of, renumbered, united
 from hazeline.models.tree_arrays import leaf_numbers
 
 BINS = 256
@@ -16,6 +17,12 @@ LEAF_PENALTY = 3.0
 
 _REGIONS_PER_TALLY = 200_000
 
+# The cell numbers of so few rows leave room in the cache for the cells.
+_ROWS_PER_SWEEP = 32_768
+
+# Counting up to this many rows again costs less than keeping their region's sums.
+_ROWS_OF_A_CROWD = 200
+
 
 class Histogram(NamedTuple):
     """What some rows say about a tree's next split. Its size is bounded by the tree, and histograms add up.
@@ -106,11 +113,15 @@ def histograms_of(
 
     Trees share one count of the rows for as long as the rows occupy no more than ``most_nodes`` of their joint nodes.
     """
-    leaves = np.hstack([list(leaf_numbers(found.examples, columns, borders)) for found in regions])
-    firsts = np.cumsum([0] + [found.examples.shape[1] for found in regions])
-    for joint, nodes in _joint_nodes(leaves, columns.shape[1], most_nodes // len(rows.stretches)):
-        routes = np.concatenate([joint[first:].take(found.of_rows) for first, found in zip(firsts, regions)])
-        yield from _counted_together(rows, routes, nodes)
+    of_rows, examples = united(regions, columns, borders)
+    leaves, total = np.array(list(leaf_numbers(examples, columns, borders))), None
+    most_nodes //= len(rows.stretches)
+    runs = list(_joint_nodes(leaves, columns.shape[1], most_nodes))
+    for count_bits, pieces in rows.stretches:
+        routes, of_rows = np.split(of_rows, [sum(len(words) for _, words in pieces)])
+        found = starmap(partial(_unpacked, count_bits, rows.quantum), _words_by_tree(pieces, routes, runs, most_nodes))
+        total = found if total is None else list(map(_added_in_place, total, found))
+    return iter(total)
 
 
 def _joint_nodes(leaves: np.ndarray, level: int, most_nodes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -125,32 +136,84 @@ def _joint_nodes(leaves: np.ndarray, level: int, most_nodes: int) -> Iterator[tu
     yield joint, leaves[first:, one_place_of_each(joint, count)]
 
 
-def _counted_together(rows: Rows, routes: np.ndarray, nodes: np.ndarray) -> list[Histogram]:
-    features, histograms = len(rows.bins[0]), []
-    for occupied in map(np.unique, nodes):
-        shape = (features, len(occupied), BINS)
-        histograms.append(Histogram(occupied.astype(np.intp), np.zeros(shape, np.uint32), np.zeros(shape)))
-    # With room for an even number of features, those of all nodes would compete for the same few sets of the cache.
-    totals = np.empty((nodes.shape[1], features | 1, BINS), np.int64)
-    for count_bits, pieces in rows.stretches:
-        totals[:] = 0
-        for bins, words in pieces:
-            _add_words(totals, routes[: len(words)], bins, words)
-            routes = routes[len(words) :]
-        for (_, counts, sums), total in zip(histograms, _by_tree(totals[:, :features], nodes)):
-            counts += (total.astype(np.uint32) & ((1 << count_bits) - 1)).swapaxes(0, 1)
-            sums += ((total >> count_bits) * rows.quantum).swapaxes(0, 1)
-    return histograms
-
-
-def _add_words(totals: np.ndarray, routes: np.ndarray, bins: np.ndarray, words: np.ndarray) -> None:
-    cells = routes.astype("<i8")
-    cells *= totals[0].size
-    # The lowest byte of a cell's number is its bin, so going on to the next feature only replaces that byte.
-    bin_bytes = cells.view(np.uint8)[:: cells.itemsize]
-    for feature, of_feature in enumerate(bins):
-        bin_bytes[:] = of_feature
-        np.add.at(totals.ravel()[feature * BINS :], cells, words)
+def _words_by_tree(
+    pieces: Sequence[tuple[np.ndarray, np.ndarray]],
+    regions: np.ndarray,
+    runs: Sequence[tuple[np.ndarray, np.ndarray]],
+    most_nodes: int,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each tree's nodes, and the sum of the words per node, feature and bin.
+
+    Most rows crowd into a few regions. The first count sums each of those apart, so later runs count only the rest.
+    """
+    crowded = _crowded(regions, most_nodes) if len(runs) > 1 else np.zeros(0, np.intp)
+    of_crowded = ()
+    for number, (joint, nodes) in enumerate(runs):
+        node_count = nodes.shape[1]
+        if number == 0 and len(crowded):
+            places = joint.astype(np.intp)
+            places[crowded] = node_count + np.arange(len(crowded))
+            totals, of_crowded = np.split(_counted(pieces, regions, places, node_count + len(crowded)), [node_count])
+            pieces, regions = _rows_in(pieces, regions, places < node_count)
+        else:
+            totals = _counted(pieces, regions, joint, node_count)
+        for node, total in zip(joint[crowded].tolist(), of_crowded):
+            totals[node] += total
+        yield from zip(map(np.unique, nodes), _by_tree(totals, nodes))
+
+
+def _crowded(regions: np.ndarray, most: int) -> np.ndarray:
+    """The fullest of these rows' regions: at most so many, and never all."""
+    sizes = np.bincount(regions)
+    rank = len(sizes) - min(most + 1, np.count_nonzero(sizes))
+    return np.flatnonzero(sizes > max(np.partition(sizes, rank)[rank], _ROWS_OF_A_CROWD))
+
+
+def _rows_in(
+    pieces: Sequence[tuple[np.ndarray, np.ndarray]], regions: np.ndarray, is_wanted: np.ndarray
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    kept_pieces, kept_regions = [], []
+    for bins, words in pieces:
+        of_piece, regions = np.split(regions, [len(words)])
+        kept = np.flatnonzero(is_wanted.take(of_piece))
+        kept_pieces.append((bins.take(kept, axis=1), words.take(kept)))
+        kept_regions.append(of_piece.take(kept))
+    return kept_pieces, np.concatenate(kept_regions)
+
+
+def _counted(
+    pieces: Sequence[tuple[np.ndarray, np.ndarray]], regions: np.ndarray, places: np.ndarray, place_count: int
+) -> np.ndarray:
+    totals = np.empty((place_count, len(pieces[0][0]), BINS), np.int64)
+    _add_words(totals, (places.astype(np.uint32) * BINS).take(regions), pieces)
+    return totals
+
+
+def _unpacked(count_bits: int, quantum: float, nodes: np.ndarray, words: np.ndarray) -> Histogram:
+    words = words.swapaxes(0, 1)
+    counts = words.astype(np.uint32, order="C") & ((1 << count_bits) - 1)
+    return Histogram(nodes.astype(np.intp), counts, np.multiply(words >> count_bits, quantum, order="C"))
+
+
+def _added_in_place(total: Histogram, more: Histogram) -> Histogram:
+    np.add(total.row_counts, more.row_counts, out=total.row_counts)
+    np.add(total.residual_sums, more.residual_sums, out=total.residual_sums)
+    return total
+
+
+def _add_words(totals: np.ndarray, first_cells: np.ndarray, pieces: Sequence[tuple[np.ndarray, np.ndarray]]) -> None:
+    """Fill the totals feature by feature. One feature's cells stay in a core's cache while all rows go by."""
+    sweeps, room = [], np.empty(_ROWS_PER_SWEEP, np.intp)
+    for bins, words in pieces:
+        of_piece, first_cells = np.split(first_cells, [len(words)])
+        for first in range(0, len(words), _ROWS_PER_SWEEP):
+            part = slice(first, first + _ROWS_PER_SWEEP)
+            sweeps.append((of_piece[part], bins[:, part], words[part]))
+    for feature in range(totals.shape[1]):
+        of_feature = np.zeros(len(totals) * BINS, np.int64)
+        for firsts, bins, words in sweeps:
+            np.add.at(of_feature, np.add(firsts, bins[feature], out=room[: len(words)]), words)
+        totals[:, feature] = of_feature.reshape(-1, BINS)
 
 
 def _by_tree(totals: np.ndarray, nodes: np.ndarray) -> Iterator[np.ndarray]:

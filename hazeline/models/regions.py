@@ -4,7 +4,7 @@ The rows of one region share a leaf in every tree. Trees that grow on the same r
 there are usually far fewer regions than rows, and what is done tree by tree need only be done once per region.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +41,13 @@ def regions_of(bins: np.ndarray, columns: np.ndarray, borders: np.ndarray) -> Re
     return Regions(numbers, bins.take(one_place_of_each(numbers, len(used)), axis=1))
 
 
+def united(parts: Sequence[Regions], columns: np.ndarray, borders: np.ndarray) -> Regions:
+    """The regions of the rows of all parts, by some of the splits that the parts were made for."""
+    of_examples, examples = regions_of(np.hstack([part.examples for part in parts]), columns, borders)
+    firsts = np.cumsum([0] + [part.examples.shape[1] for part in parts])
+    return Regions(np.hstack([of_examples[first:].take(part.of_rows) for first, part in zip(firsts, parts)]), examples)
+
+
 def renumbered(numbers: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Numbers below ``count`` as their ranks among those that are used, and the used ones. Nothing is sorted."""
     is_used = np.zeros(count, bool)

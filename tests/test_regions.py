@@ -48,3 +48,27 @@ def test_deep_trees_that_repeat_each_others_splits_count_the_rows_once(monkeypat
     regions = [regions_of(piece, columns, borders) for piece in rows.bins]
     assert len(list(histograms_of(rows, regions, columns, borders, 256))) == 6
     assert sum(counted) == bins.shape[1]
+
+
+def watch_counts(monkeypatch):
+    counted, add_words = [], boosting_steps._add_words
+
+    def watched(totals, first_cells, *rows):
+        counted.append(len(first_cells))
+        add_words(totals, first_cells, *rows)
+
+    monkeypatch.setattr(boosting_steps, "_add_words", watched)
+    return counted
+
+
+@pytest.mark.parametrize("largest", [99, 2**40])
+@pytest.mark.parametrize("scattered", [0, 600])
+def test_rows_of_crowded_regions_are_counted_once_however_the_trees_differ(scattered, largest, monkeypatch):
+    bins, _, rows, (columns, borders, _) = block_and_trees(4, largest)
+    borders, chance = borders // 2 + 64, np.random.default_rng(1)
+    crowd = chance.permutation(6_000)[scattered:]
+    bins[:, crowd] = bins[:, crowd] // 4 + 192 * (chance.random(len(crowd)) < 0.1)
+    apart = [boosting_steps.histogram_of(rows, *splits) for splits in zip(columns, borders)]
+    counted, regions = watch_counts(monkeypatch), [regions_of(piece, columns, borders) for piece in rows.bins]
+    np.testing.assert_equal(list(histograms_of(rows, regions, columns, borders, 8)), apart)
+    assert sum(counted) < 2.2 * bins.shape[1]
