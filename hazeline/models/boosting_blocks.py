@@ -25,9 +25,11 @@ from hazeline.operators.columns import aggregate, as_doubles
 _SCHEMA = "block bigint, lane bigint, size bigint, bins binary, residuals binary"
 
 _BLOCK_BYTES = 256 * 1024 * 1024
-_PIECE_ROWS = 200_000
 _BUCKETS_PER_DOUBLING = 128
 
+# Trees are applied once per region and piece, and a large piece has few more regions than a small one.
+_PIECE_ROWS = 750_000
+
 # Up to this many rows, copying a block to another lane costs less than sending the histograms of another block.
 _ROWS_WORTH_A_BLOCK = 1_000_000
 

@@ -29,15 +29,18 @@ class Regions(NamedTuple):
 def regions_of(bins: np.ndarray, columns: np.ndarray, borders: np.ndarray) -> Regions:
     """The regions that these splits give. One column may have up to 254 different borders among them."""
     row_count = bins.shape[1]
-    numbers, count = np.zeros(row_count, np.intp), 1
+    numbers, count = np.zeros(row_count, np.uint8), 1
     for digits, base in _digits(bins, columns, borders):
         if count > 1 and count * base > _NUMBERS_PER_ROW * row_count:
-            numbers, used = renumbered(numbers, count)
-            numbers, count = numbers.astype(np.intp), len(used)
+            numbers, used = renumbered(numbers.astype(np.intp), count)
+            count = len(used)
+        count *= base
+        numbers = numbers.astype(np.min_scalar_type(count), copy=False)
         numbers *= base
         numbers += digits
-        count *= base
-    numbers, used = renumbered(numbers, count)
+    if count == 1:
+        return Regions(numbers, bins[:, :1])
+    numbers, used = renumbered(numbers.astype(np.intp), count)
     return Regions(numbers, bins.take(one_place_of_each(numbers, len(used)), axis=1))
 
 

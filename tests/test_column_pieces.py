@@ -42,3 +42,9 @@ def test_lopsided_partitions_give_even_blocks_that_hold_every_row_once(spark, mo
     (labels,) = np.hstack(labels)
     assert sorted(labels) == [*range(990), *range(3_990, 4_000)]
     np.testing.assert_array_equal(np.hstack(bins), [labels % 10, 0 * labels])
+
+
+def test_the_parts_of_a_block_are_joined_so_that_their_rows_share_regions(spark):
+    with ColumnPieces(spark.range(0, 600_000, 1, 6).selectExpr("double(id % 3) as x", "double(id) as y")) as columns:
+        blocks = pack(columns, np.array([[0.0, 1.0]]), 0.0, Layout(1, 600_000, [[0]], 2, 1.0))
+        assert sorted(blocks.select("lane", "size").collect()) == [(0, 600_000), (1, 600_000)]
