@@ -40,7 +40,7 @@ _ANSWERS_PER_MERGE = 16
 _ROWS_PER_NODE = 500
 
 # Trees share one count while their joint histogram stays small and has enough rows for each occupied node.
-_MOST_JOINT_NODES = 400
+_MOST_JOINT_NODES = 200
 _ROWS_PER_JOINT_NODE = 1_000
 
 
@@ -109,7 +109,7 @@ def run_pass(blocks: DataFrame, assignments: Mapping[int, Assignment], layout: L
             for question in _questions(assignment, cohort)
         )
     )
-    joint_nodes = min(layout.block_rows // _ROWS_PER_JOINT_NODE, _MOST_JOINT_NODES)
+    joint_nodes = layout.block_rows // _ROWS_PER_JOINT_NODE
 
     def reply(number: int, block: int, answer: Any, is_total: bool) -> pa.Table:
         question = questions[number]
@@ -172,7 +172,8 @@ def _answers(
         yield tally_regions(rows, regions, questions[0].splits)
     else:
         columns, borders, _ = map(np.array, zip(*questions))
-        yield from histograms_of(rows, regions, columns, borders, joint_nodes)
+        most_nodes = min(joint_nodes // len(rows.stretches), _MOST_JOINT_NODES)
+        yield from histograms_of(rows, regions, columns, borders, most_nodes)
 
 
 def _residuals_and_regions(

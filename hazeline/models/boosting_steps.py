@@ -115,7 +115,6 @@ def histograms_of(
     """
     of_rows, examples = united(regions, columns, borders)
     leaves, total = np.array(list(leaf_numbers(examples, columns, borders))), None
-    most_nodes //= len(rows.stretches)
     runs = list(_joint_nodes(leaves, columns.shape[1], most_nodes))
     for count_bits, pieces in rows.stretches:
         routes, of_rows = np.split(of_rows, [sum(len(words) for _, words in pieces)])

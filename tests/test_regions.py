@@ -72,3 +72,11 @@ def test_rows_of_crowded_regions_are_counted_once_however_the_trees_differ(scatt
     counted, regions = watch_counts(monkeypatch), [regions_of(piece, columns, borders) for piece in rows.bins]
     np.testing.assert_equal(list(histograms_of(rows, regions, columns, borders, 8)), apart)
     assert sum(counted) < 2.2 * bins.shape[1]
+
+
+def test_a_block_whose_sums_need_several_words_shares_as_many_counts_as_any(monkeypatch):
+    bins, _, rows, (columns, borders, _) = block_and_trees(1, 2**45)
+    counted, regions = watch_counts(monkeypatch), [regions_of(piece, columns, borders) for piece in rows.bins]
+    assert len(rows.stretches) > 4
+    assert len(list(histograms_of(rows, regions, columns, borders, 64))) == 6
+    assert sum(counted) == bins.shape[1]
